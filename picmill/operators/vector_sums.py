@@ -1,0 +1,57 @@
+"""Adds up vectors by key."""
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from picmill.arrays import from_matrix, sum_by_code, to_matrix, unit_rows
+from picmill.runtime import map_batches
+
+# Non-null keys, and a matrix with one row for each of them.
+Keyed = tuple[pa.Array, np.ndarray]
+
+
+def _add_by_key(parts: Iterable[Keyed]) -> Iterator[Keyed]:
+    """Add up each part by key. A key that ends one part is carried into the next."""
+    carried = None
+    for keys, matrix in parts:
+        if carried:
+            keys, matrix = pa.concat_arrays([carried[0], keys]), np.vstack([carried[1], matrix])
+        coded = keys.dictionary_encode()
+        sums = sum_by_code(matrix, coded.indices.to_numpy(), len(coded.dictionary))
+        carried = coded.dictionary[-1:], sums[-1:]
+        if len(sums) > 1:
+            yield coded.dictionary[:-1], sums[:-1]
+    if carried:
+        yield carried
+
+
+def sum_vectors(
+    df: DataFrame,
+    key_type: str,
+    terms: Callable[[Iterator[pa.RecordBatch]], Iterable[Keyed]],
+    unit_length: bool = False,
+) -> DataFrame:
+    """One row of ``key`` and ``vector`` per key: the sum of its terms, in double precision.
+
+    ``terms`` turns a task's batches of ``df`` into keyed vectors. Sums are formed before the
+    shuffle and streamed after it, so a key with very many terms is never held in memory. With
+    ``unit_length``, each sum is scaled to length 1 and returned in single precision.
+    """
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, sums in _add_by_key(terms(batch for batch in batches if len(batch))):
+            yield pa.record_batch({"key": keys, "vector": from_matrix(sums)})
+
+    def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = ((batch["key"], to_matrix(batch["vector"])) for batch in batches if len(batch))
+        for keys, sums in _add_by_key(parts):
+            vectors = unit_rows(sums).astype(np.float32) if unit_length else sums
+            yield pa.record_batch({"key": keys, "vector": from_matrix(vectors)})
+
+    sums = map_batches(df, partial, f"key {key_type}, vector array<double>")
+    ordered = sums.repartition("key").sortWithinPartitions("key")
+    element_type = "float" if unit_length else "double"
+    return map_batches(ordered, final, f"key {key_type}, vector array<{element_type}>")
