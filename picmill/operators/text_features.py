@@ -22,6 +22,7 @@ from picmill.models.base import (
 from picmill.models.word_vectors import JoinedWordVectors
 from picmill.operators import pixels
 from picmill.operators.ocr import read_text
+from picmill.operators.records import select_present
 from picmill.operators.skew import lookup
 from picmill.operators.vector_sums import sum_vectors
 from picmill.operators.visual import describe_objects
@@ -160,4 +161,4 @@ def all_features(images: DataFrame, visual: VisualModels, text: TextModels) -> D
         }
     )
     embedded = embed_text(with_texts, first_text("ocr_text", "ocr_global_text"), text.encoder)
-    return embedded.select(*INDEXED_RECORDS.names, "failed").drop("crop_path", "status", "yolo_error")
+    return select_present(embedded.drop("status", "yolo_error"), [*INDEXED_RECORDS.names, "failed"])

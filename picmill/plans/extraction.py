@@ -22,7 +22,7 @@ from picmill.schema import STAGE_A_FIELDS, STAGE_A_RECORDS, STRING, struct
 from picmill.sources.crops import read_crops, write_crops
 from picmill.sources.files import list_tree, read_crop_files, read_files, tree_root
 from picmill.sources.stages import read_stage
-from picmill.sources.tables import read_partitioned, read_table, write_partitioned
+from picmill.sources.tables import read_partitioned, read_table, save_partitioned
 
 DEFAULT_PARALLELISM = 16
 
@@ -53,8 +53,8 @@ def visual_stage_job(
     """Stage A: write each image's detections with colours, emotions and status, and their crops."""
     storage.require_apart(spark, [images], [output, crops])
     found = visual.visual_records(spread(read_images(spark, images)), models, crop_root)
-    rows = write_partitioned(write_crops(found, crops), output)
-    return finished("visual stage", read_partitioned(spark, output, STAGE_A_RECORDS), rows=rows)
+    table = save_partitioned(write_crops(found, crops), output)
+    return finished("visual stage", table, output=output, crops=crops)
 
 
 def crop_job(
@@ -67,7 +67,7 @@ def crop_job(
     """Replace the crop store with the crop of every detected object."""
     storage.require_apart(spark, [images], [crops])
     write_crops(visual.crop_regions(spread(read_images(spark, images)), detection, crop_root), crops)
-    return finished("crops", read_crops(spark, crops), store=crops)
+    return finished("crops", read_crops(spark, crops), crops=crops)
 
 
 def text_stage_job(
@@ -99,8 +99,7 @@ def text_stage_job(
     records = read_stage(spark, stage_a, STAGE_A_FIELDS)
     pictures = spread(pictures, parallelism)
     enriched = text_features.add_text_features(records, pictures, crop_sources, models)
-    rows = write_partitioned(enriched, output)
-    return finished("text stage", read_partitioned(spark, output, enriched.schema), rows=rows)
+    return finished("text stage", save_partitioned(enriched, output), output=output)
 
 
 def two_stage_job(
@@ -178,8 +177,7 @@ def single_pass_job(
     storage.require_apart(spark, [images], [output])
     pictures = spread(read_images(spark, images))
     records = text_features.all_features(pictures, visual_models, text_models)
-    rows = write_partitioned(records, output)
-    return finished("single pass", read_partitioned(spark, output, records.schema), rows=rows)
+    return finished("single pass", save_partitioned(records, output), output=output)
 
 
 def trial_job(
@@ -208,5 +206,4 @@ def image_embeddings_job(
     storage.require_apart(spark, [images], [output])
     pictures = read_images(spark, images).select("path", "subreddit", "filename", "content")
     embedded = ocr.embed_images(spread(pictures), encoder, reader)
-    rows = write_partitioned(embedded, output)
-    return finished("image embeddings", read_partitioned(spark, output, embedded.schema), rows=rows)
+    return finished("image embeddings", save_partitioned(embedded, output), output=output)

@@ -9,15 +9,8 @@ from picmill.operators.sampling import RECORD_KEY, annotation_sample
 from picmill.operators.virality import image_features
 from picmill.plans.result import JobResult, finished
 from picmill.runtime import checkpoint, spread
-from picmill.schema import MAPPED_RECORDS
 from picmill.sources.stages import read_as_json, read_stage
-from picmill.sources.tables import (
-    read_partitioned,
-    read_table,
-    write_csv,
-    write_partitioned,
-    write_table,
-)
+from picmill.sources.tables import save_partitioned, save_table, write_csv
 
 ANNOTATION_COLUMNS = ("filename", "label", "ocr_text", "ocr_global_text")
 
@@ -25,31 +18,24 @@ ANNOTATION_COLUMNS = ("filename", "label", "ocr_text", "ocr_global_text")
 def normalize_features_job(spark: SparkSession, source: str, output: str) -> JobResult:
     """Write stage B's output as the final table: typed, wide and with one row per record."""
     storage.require_apart(spark, [source], [output])
-    records = read_stage(spark, source)
-    rows = write_partitioned(records, output)
-    table = read_partitioned(spark, output, records.schema)
-    return finished("final table", table, rows=rows, columns=table.columns)
+    table = save_partitioned(read_stage(spark, source), output)
+    return finished("final table", table, rows=table.count(), columns=table.columns)
 
 
 def normalize_to_maps_job(spark: SparkSession, source: str, output: str) -> JobResult:
     """Write stage B's JSON as a schema-free final table, which keeps fields that we don't know."""
     storage.require_apart(spark, [source], [output])
-    images = read_as_json(spark, source)
-    rows = write_partitioned(explode_as_maps(spread(images), "features_json"), output)
-    return finished("final map table", read_partitioned(spark, output, MAPPED_RECORDS), rows=rows)
+    maps = explode_as_maps(spread(read_as_json(spark, source)), "features_json")
+    return finished("final map table", save_partitioned(maps, output), output=output)
 
 
 def write_split_embeddings(records: DataFrame, features: str, embeddings: str) -> JobResult:
     """Store records and their bulky embeddings apart; the result links them again by record key."""
-    spark = records.sparkSession
-    storage.require_apart(spark, [], [features, embeddings])
-    slim = records.drop("embedding")
+    storage.require_apart(records.sparkSession, [], [features, embeddings])
+    slim = save_table(records.drop("embedding"), features)
     vectors = records.select(*RECORD_KEY, "embedding").where(F.isnotnull("embedding"))
-    counts = {"rows": write_table(slim, features), "vectors": write_table(vectors, embeddings)}
-    linked = attach_embeddings(
-        read_table(spark, features, slim.schema), read_table(spark, embeddings, vectors.schema)
-    )
-    return finished("split embeddings", linked, **counts)
+    linked = attach_embeddings(slim, save_table(vectors, embeddings))
+    return finished("split embeddings", linked, features=features, embeddings=embeddings)
 
 
 def attach_embeddings(features: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -67,13 +53,12 @@ def annotation_export_job(records: DataFrame, output: str, size: int = 500) -> J
     if "ocr_text" not in present.columns:
         return finished("annotation export", present.limit(0), rows=0)
     sample = checkpoint(annotation_sample(present, size))
-    rows = 0 if sample.isEmpty() else write_csv(select_present(sample, ANNOTATION_COLUMNS), output)
+    if rows := sample.count():
+        write_csv(select_present(sample, ANNOTATION_COLUMNS), output)
     return finished("annotation export", sample, rows=rows)
 
 
 def image_table_job(records: DataFrame, posts: DataFrame, output: str) -> JobResult:
     """Write the modelling table: one row per image, with its features and its post's outcome."""
-    images = image_features(records, posts)
-    rows = write_partitioned(images, output)
-    table = read_partitioned(records.sparkSession, output, images.schema)
-    return finished("image table", table, rows=rows)
+    table = save_partitioned(image_features(records, posts), output)
+    return finished("image table", table, output=output)

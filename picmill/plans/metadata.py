@@ -14,7 +14,7 @@ from picmill.operators.posts import join_metadata
 from picmill.plans.result import JobResult, finished, log
 from picmill.runtime import checkpoint, spread
 from picmill.sources import metadata
-from picmill.sources.tables import read_csv, read_partitioned, write_csv, write_partitioned
+from picmill.sources.tables import read_csv, save_partitioned, write_csv
 
 # The types of the usual metadata columns; any other column stays text.
 POST_COLUMN_TYPES = {
@@ -48,6 +48,7 @@ def consolidate_metadata_job(
     accepted = F.col("verdict") != "error"
     no_subreddit = accepted & ~F.array_contains("column_names", "subreddit")
     checks = verdicts.agg(
+        F.zeroifnull(F.sum(F.when(accepted, F.col("data_rows")))).alias("rows"),
         F.count_if(accepted).alias("accepted_files"),
         F.count_if(~accepted).alias("files_without_filename"),
         F.count_if(no_subreddit).alias("files_without_subreddit"),
@@ -60,13 +61,11 @@ def consolidate_metadata_job(
     usable = _joinable(files)
     columns = metadata.value_columns(_names(usable, ["filename"]), reserved=["source_path"])
     table = metadata.metadata_rows(usable).select(F.col("path").alias("source_path"), *columns)
-    rows = 0
     if checks.accepted_files:
-        rows = write_csv(table, target)
+        write_csv(table, target)
         table = read_csv(spark, target, table.schema)
     reports = {"rejected files": verdicts.where(~accepted).select("path", "column_names")}
-    facts = {"rows": rows, "columns": table.columns, **checks.asDict()}
-    return finished("consolidated metadata", table, reports, **facts)
+    return finished("metadata", table, reports, columns=table.columns, **checks.asDict())
 
 
 def union_metadata_job(
@@ -78,9 +77,10 @@ def union_metadata_job(
     origin = F.replace(file_name("path"), F.lit(".csv")).alias("subreddit_source")
     columns = metadata.value_columns(_names(files, ["filename"]), reserved=["subreddit_source"])
     appended = metadata.metadata_rows(files).select(origin, *columns)
-    rows = write_csv(appended, target)
+    write_csv(appended, target)
     table = read_csv(spark, target, appended.schema).fillna("", ["subreddit_source"])
-    return finished("appended metadata", table, files=files.where("piece = 0").count(), rows=rows)
+    counts = {"files": files.where("piece = 0").count(), "rows": table.count()}
+    return finished("appended metadata", table, **counts)
 
 
 def ocr_metadata_job(
@@ -100,5 +100,5 @@ def ocr_metadata_job(
     own_columns = texts.drop("subreddit", "filename").columns
     columns = metadata.value_columns(_names(files, ["filename", *types]), own_columns, types)
     joined = join_metadata(texts, metadata.metadata_rows(files).select(*columns))
-    rows = write_partitioned(joined, output)
-    return finished("text with metadata", read_partitioned(spark, output, joined.schema), rows=rows)
+    table = save_partitioned(joined, output)
+    return finished("text with metadata", table, rows=table.count())

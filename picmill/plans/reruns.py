@@ -17,7 +17,7 @@ from picmill.runtime import spread
 from picmill.schema import INDEXED_RECORDS, STAGE_A_RECORDS
 from picmill.sources.crops import write_crops
 from picmill.sources.stages import as_records, json_column, read_stage, stored_layout
-from picmill.sources.tables import read_partitioned, write_partitioned
+from picmill.sources.tables import read_partitioned, save_partitioned, write_partitioned
 
 
 def _finished_images(checkpoint: DataFrame) -> DataFrame:
@@ -67,9 +67,9 @@ def resume_visual_stage_job(
     records = write_crops(visual_records(spread(pending), models, crop_root), crops, append=True)
     column = json_column(before)
     newer = pack_records(records, column).drop("records") if column else records
-    rows = write_partitioned(replace_images(before, newer, records), output)
+    write_partitioned(replace_images(before, newer, records), output)
     summary = _merge_summary(before, records, read_partitioned(spark, output, layout))
-    return finished("resumed visual stage", summary, rows=rows)
+    return finished("resumed visual stage", summary, output=output, crops=crops)
 
 
 def merge_rerun_job(spark: SparkSession, final: str, rerun: str, output: str) -> JobResult:
@@ -82,5 +82,4 @@ def merge_rerun_job(spark: SparkSession, final: str, rerun: str, output: str) ->
     rerun_rows = read_partitioned(spark, rerun, stored_layout(spark, rerun))
     newer = as_records(rerun_rows).withColumn("origin", F.lit("rerun"))
     merged = replace_images(stored, newer, as_records(rerun_rows, fields=[]))
-    rows = write_partitioned(merged, output)
-    return finished("merged rerun", read_partitioned(spark, output, merged.schema), rows=rows)
+    return finished("merged rerun", save_partitioned(merged, output), output=output)

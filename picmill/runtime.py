@@ -13,14 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Spark deletes a checkpoint once no DataFrame uses it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every expression is most of the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _BYTES_PER_SCAN_TASK = 128 * 2**20
 _shipped_to: set[str] = set()
 
 
 def build_session(name: str = "picmill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; master and resources come from ``spark-submit`` or ``settings``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return SparkSession.builder.appName(name).config(map=defaults | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map=_SESSION_SETTINGS | dict(settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -83,11 +83,20 @@ def _files_in(archive: ZipFile) -> list[ZipInfo]:
     return sorted(by_name.values(), key=lambda info: info.header_offset)
 
 
+def _open(split: dict, span: range) -> io.BytesIO | pa.NativeFile:
+    if split["content"] is not None:
+        return io.BytesIO(split["content"])
+    file = storage.open_file(split["location"])
+    if file.size() > len(span):
+        return file
+    with file:
+        return io.BytesIO(file.read())
+
+
 def members_of(split: dict) -> Iterator[Member]:
     """The files that start in one row of ``read_archives``."""
     span = range(split["split_start"], split["split_end"])
-    is_stored = split["content"] is None
-    with storage.open_file(split["location"]) if is_stored else io.BytesIO(split["content"]) as file:
+    with _open(split, span) as file:
         try:
             outer = ZipFile(file)
             entries = _files_in(outer)

@@ -14,6 +14,7 @@ from picmill.schema import STRING
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -39,19 +40,15 @@ def arrange_by(df: DataFrame, by: str = "subreddit") -> DataFrame:
     return df.withColumns(columns).hint("rebalance", by)
 
 
-def write_table(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> int:
-    """Replace a Parquet table, whatever the session's overwrite mode, and count its rows."""
-    written = Observation()
-    writer = df.observe(written, F.count("*").alias("rows")).write
-    writer.option("partitionOverwriteMode", "static").parquet(
-        location, mode="overwrite", partitionBy=list(partition_by)
-    )
-    return written.get["rows"]
+def write_table(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace a Parquet table whole, whatever the session's overwrite mode."""
+    writer = df.write.option("partitionOverwriteMode", "static")
+    writer.parquet(location, mode="overwrite", partitionBy=list(partition_by))
 
 
-def write_partitioned(df: DataFrame, location: str, by: str = "subreddit") -> int:
-    """Replace a Parquet table that has one folder per value of ``by``, and count its rows."""
-    return write_table(arrange_by(df, by), location, [by])
+def write_partitioned(df: DataFrame, location: str, by: str = "subreddit") -> None:
+    """Replace a Parquet table that has one folder per value of ``by``."""
+    write_table(arrange_by(df, by), location, [by])
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -89,12 +86,21 @@ def read_partitioned(
     return restore_group(rows, by).select(*map(named, schema.names))
 
 
-def write_csv(df: DataFrame, location: str) -> int:
-    """Replace a CSV dataset with a header, and count its rows."""
-    written = Observation()
-    writer = df.observe(written, F.count("*").alias("rows")).write
-    writer.csv(location, mode="overwrite", lineSep="\n", **_CSV_DIALECT)
-    return written.get["rows"]
+def save_table(df: DataFrame, location: str) -> DataFrame:
+    """``write_table``, returning the table as it was written."""
+    write_table(df, location)
+    return read_table(df.sparkSession, location, df.schema)
+
+
+def save_partitioned(df: DataFrame, location: str, by: str = "subreddit") -> DataFrame:
+    """``write_partitioned``, returning the table as it was written."""
+    write_partitioned(df, location, by)
+    return read_partitioned(df.sparkSession, location, df.schema, by=by)
+
+
+def write_csv(df: DataFrame, location: str) -> None:
+    """Replace a CSV dataset with a header."""
+    df.write.csv(location, mode="overwrite", lineSep="\n", **_CSV_DIALECT)
 
 
 def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:

@@ -23,6 +23,10 @@ from tests.support.compare import read_rows, run_sql
 from tests.support.pictures import predict
 
 
+def md5(text):
+    return hashlib.md5(text.encode()).hexdigest()
+
+
 def decode_png(content):
     """Rows of (red, green, blue) for a complete 8-bit PNG, otherwise None."""
     if not content or content[:4] != b"\x89PNG" or content[-8:-4] != b"IEND":
@@ -111,6 +115,16 @@ def colors(rows):
     return dict(zip(COLORS, map(float, values)))
 
 
+def color_layout(rows, grid):
+    def parts(length):
+        starts = [number * length // grid for number in range(grid + 1)]
+        return [slice(start, max(end, start + 1)) for start, end in zip(starts, starts[1:])]
+
+    pixels = np.array(rows) - 127.5
+    means = [pixels[y, x].mean(axis=(0, 1)) for y in parts(len(rows)) for x in parts(len(rows[0]))]
+    return (np.ravel(means) / np.linalg.norm(means)).tolist()
+
+
 def emotions(rows):
     face = next(runs(rows, [252]), None)
     if face is None or len(face) != 7:
