@@ -20,7 +20,7 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
 
 def squared_norms(matrix: np.ndarray) -> np.ndarray:
     """The squared length of each row."""
-    return (matrix * matrix).sum(axis=1)
+    return np.einsum("ij,ij->i", matrix, matrix)
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:

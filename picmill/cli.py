@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from picmill import schema
 from picmill.learning import density, index, neighbors, pca, prediction, tsne
-from picmill.learning.points import image_vectors, with_subreddit
+from picmill.learning.points import community_vectors, image_vectors
 from picmill.learning.search import batch_search, semantic_search
 from picmill.models.choice import ModelChoice
 from picmill.operators import catalog, ocr, reports, sentiment
 from picmill.plans import clusters, extraction, final_tables, image_tree, metadata, reruns, virality
 from picmill.plans.result import JobResult, finished, log
 from picmill.runtime import build_session, checkpoint
-from picmill.sources.files import list_tree, tree_root
+from picmill.sources.files import list_tree, pack_folder, tree_root
 from picmill.sources.stages import load_best_available, read_stage
 from picmill.sources.tables import read_table, save_table
 from picmill.streaming import extraction as streams
@@ -57,6 +57,12 @@ def flatten(
     return image_tree.flatten_layout_job(spark, source, target, json.loads(corrections), root)
 
 
+@command
+def pack(spark: SparkSession, images: str, output: str):
+    """Pack an image tree into a Parquet table, which is far quicker to list and read."""
+    pack_folder(spark, images, output)
+
+
 @command
 def inventory(spark: SparkSession, images: str, root: str | None = None):
     """Count the images of a tree and check that their paths yield a subreddit and a file name."""
@@ -273,8 +279,7 @@ def dense_groups(
     spark: SparkSession, features: str, output: str, min_cosine: float = 0.75, dimension: int = 384
 ):
     """Find dense groups of images with similar text within each community."""
-    records = read_stage(spark, features)
-    vectors = with_subreddit(image_vectors(records, dimension), records)
+    vectors = community_vectors(read_stage(spark, features), dimension)
     return _saved("dense groups", density.density_clusters(vectors, min_cosine), output)
 
 

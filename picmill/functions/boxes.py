@@ -13,13 +13,13 @@ _CORNERS = ("x1", "y1", "x2", "y2")
 _LABEL_HEIGHT = 6
 
 
-def is_confident(box: Column, min_conf: float = DEFAULT_MIN_CONF) -> Column:
+def is_confident(box: Column, min_conf: Column | float = DEFAULT_MIN_CONF) -> Column:
     """Whether a box counts: its score is unknown, or a number above ``min_conf``."""
     conf = box["conf"]
     return box.isNotNull() & (conf.isNull() | ((conf > min_conf) & ~F.isnan(conf)))
 
 
-def confident_boxes(boxes: Column | str, min_conf: float = DEFAULT_MIN_CONF) -> Column:
+def confident_boxes(boxes: Column | str, min_conf: Column | float = DEFAULT_MIN_CONF) -> Column:
     """The boxes that count, in the detector's order."""
     return F.filter(boxes, lambda box: is_confident(box, min_conf))
 

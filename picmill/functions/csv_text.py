@@ -9,7 +9,7 @@ are ordinary, and lines end in LF or CRLF.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from picmill.functions.text import strip
+from picmill.functions.text import lower_case, strip
 from picmill.functions.values import column
 
 _BYTE_ORDER_MARK = chr(0xFEFF)
@@ -46,7 +46,7 @@ def _unquote(field: Column) -> Column:
 
 def clean_column_name(name: Column) -> Column:
     """The name lower-cased and stripped, with an underscore for each space."""
-    return F.replace(strip(F.lower(name)), F.lit(" "), F.lit("_"))
+    return F.replace(strip(lower_case(name)), F.lit(" "), F.lit("_"))
 
 
 def column_names(header: Column) -> Column:

@@ -12,59 +12,63 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
-from picmill.functions.values import bind, column, finite, is_finite
-from picmill.schema import BOOLEAN, DOUBLE, STRING, STRING_MAP, VECTOR, struct
+from picmill.functions.values import bind, column, finite, is_finite, quoted
+from picmill.schema import DOUBLE, STRING, STRING_MAP, VECTOR, struct
 
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"}
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 
 
-def _parse_exactly(text: Column | str, kind: DataType) -> Column:
-    """A list of the one value of type ``kind`` that the text spells, or null on any mismatch."""
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    schema = struct(values=ArrayType(kind), closed=BOOLEAN, damage=STRING)
-    return bind(
-        F.from_json(envelope, schema, _OPTIONS),
-        lambda parsed: F.when(
-            parsed["closed"] & parsed["damage"].isNull() & (F.array_size(parsed["values"]) == 1),
-            parsed["values"],
-        ),
-    )
+def _parse_exactly(text: str, kind: DataType) -> str:
+    """SQL for a list of the one value of type ``kind`` that ``text`` spells; null on any mismatch.
+
+    The text is parsed inside an envelope, whose end is only reached if nothing trails the value.
+    """
+    return f"""
+        transform(
+            array(from_json(
+                concat('{{"found":[', {text}, '],"closed":true}}'),
+                'found array<{kind.simpleString()}>, closed boolean, damage string',
+                map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damage'))),
+            parsed -> if(parsed.closed AND parsed.damage IS NULL AND array_size(parsed.found) = 1,
+                         parsed.found, NULL)
+        )[0]"""
 
 
-def _parse_list(text: Column | str, element: DataType) -> Column:
-    return _parse_exactly(text, ArrayType(element))[0]
+def _parse_list(text: str, element: DataType) -> Column:
+    return F.expr(f"{_parse_exactly(text, ArrayType(element))}[0]")
 
 
-def is_json(text: Column | str) -> Column:
-    """Whether the text is one complete JSON value."""
-    return _parse_exactly(text, STRING).isNotNull()
+def is_json(name: str) -> Column:
+    """Whether the column holds one complete JSON value."""
+    return F.expr(f"{_parse_exactly(quoted(name), STRING)} IS NOT NULL")
 
 
-def object_flags(text: Column | str) -> Column:
-    """For each element of a JSON list, whether it is an object; null if the text is no list."""
+def _flags_of_mixed_list(name: str) -> Column:
     # Elements read as text lose their quotes, so strings are emptied lest they pass for objects.
-    elements = _parse_list(F.regexp_replace(text, _JSON_STRING, '""'), STRING)
-    return F.coalesce(
-        F.transform(_parse_list(text, struct()), lambda element: element.isNotNull()),
-        F.transform(elements, lambda element: F.coalesce(element.startswith("{"), F.lit(False))),
-    )
+    elements = _parse_list(f"""regexp_replace({quoted(name)}, r'{_JSON_STRING}', '""')""", STRING)
+    return F.transform(elements, lambda element: F.coalesce(element.startswith("{"), F.lit(False)))
+
+
+def object_flags(name: str) -> Column:
+    """For each element of a column's JSON list, whether it is an object; null if there is no list."""
+    clean = F.transform(_parse_list(quoted(name), struct()), lambda element: element.isNotNull())
+    return F.coalesce(clean, _flags_of_mixed_list(name))
 
 
-def _objects(text: Column | str, kind: DataType) -> Column:
+def _objects(name: str, kind: DataType) -> Column:
     """The elements of a JSON list as ``kind``, with null in place of those that are no objects."""
     one_by_one = F.zip_with(
-        _parse_list(text, STRING),
-        object_flags(text),
+        _parse_list(quoted(name), STRING),
+        _flags_of_mixed_list(name),
         lambda element, is_object: F.when(is_object, F.from_json(element, kind)),
     )
-    return F.coalesce(_parse_list(text, kind), one_by_one)
+    return F.coalesce(_parse_list(quoted(name), kind), one_by_one)
 
 
-def parse_records(text: Column | str, fields: Mapping[str, DataType]) -> Column:
+def parse_records(name: str, fields: Mapping[str, DataType]) -> Column:
     """One struct per list element, null for non-objects. Read its fields with ``record_field``."""
-    kinds = {name: VariantType() if kind == STRING else kind for name, kind in fields.items()}
-    return _objects(text, struct(**kinds))
+    kinds = {field: VariantType() if kind == STRING else kind for field, kind in fields.items()}
+    return _objects(name, struct(**kinds))
 
 
 def record_field(record: Column, name: str, kind: DataType) -> Column:
@@ -75,9 +79,9 @@ def record_field(record: Column, name: str, kind: DataType) -> Column:
     return value if kind == VECTOR else json_safe(value, kind)
 
 
-def parse_string_maps(text: Column | str) -> Column:
+def parse_string_maps(name: str) -> Column:
     """One map per list element, null for non-objects; nested values stay JSON text."""
-    return F.transform(_objects(text, STRING_MAP), _last_of_repeated_keys)
+    return F.transform(_objects(name, STRING_MAP), _last_of_repeated_keys)
 
 
 def _last_of_repeated_keys(entries: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import functools
 import operator
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -19,7 +20,9 @@ _FILTERED_MARK = "_fil"
 
 def has_image_extension(path: Column | str, any_case: bool = False) -> Column:
     """Whether the path ends in .jpg, .jpeg or .png."""
-    text = F.lower(path) if any_case else column(path)
+    text = column(path)
+    if any_case:
+        return text.rlike(rf"(?i)({'|'.join(map(re.escape, IMAGE_EXTENSIONS))})\z")
     return functools.reduce(operator.or_, (text.endswith(ending) for ending in IMAGE_EXTENSIONS))
 
 

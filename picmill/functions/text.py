@@ -1,5 +1,7 @@
 """Expressions on recognised text. White space always means Unicode white space."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,12 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def lower_case(text: Column | str) -> Column:
+    """The text in lower case. ASCII avoids ``lower``, whose first use loads tables for seconds."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(text))
+
+
 def has_text(text: Column | str) -> Column:
     """Whether the text holds anything but white space; null for null."""
     return column(text).rlike(r"(?U)\S")

@@ -22,9 +22,9 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name, even if that holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column's name in a form that selects exactly it, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from picmill.functions.values import is_finite
+from picmill.functions.values import bind, is_finite
 
 
 def is_nonzero(vector: Column | str) -> Column:
@@ -21,24 +21,15 @@ def is_usable(vector: Column | str, length: int | None = None) -> Column:
     return usable & is_nonzero(vector)
 
 
-def _add_square(total: Column, value: Column) -> Column:
-    return total + value.cast("double") * value
-
-
 def norm(vector: Column | str) -> Column:
     """The Euclidean length."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), _add_square))
-
-
-def with_unit_length(vector: Column | str) -> Column:
-    """A struct of the vector's ``norm`` and the ``unit`` vector; a zero vector stays zero."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value.cast("double") * value))
 
-    def scale(squares: Column) -> Column:
-        divisor = F.when(squares > 0, F.sqrt(squares)).otherwise(1.0)
-        unit = F.transform(vector, lambda value: value / divisor)
-        return F.struct(F.sqrt(squares).alias("norm"), unit.alias("unit"))
 
-    return F.aggregate(vector, F.lit(0.0), _add_square, scale)
+def unit_length(vector: Column | str) -> Column:
+    """The vector scaled to length 1; a zero vector stays zero."""
+    divisor = F.coalesce(F.nullifzero(norm(vector)), F.lit(1.0))
+    return bind(divisor, lambda length: F.transform(vector, lambda value: value / length))
 
 
 def dot(left: Column | str, right: Column | str) -> Column:

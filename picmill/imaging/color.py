@@ -1,5 +1,7 @@
 """Colour statistics and resizing of RGB pictures."""
 
+import math
+
 import numpy as np
 
 
@@ -26,8 +28,11 @@ def color_stats(picture: np.ndarray) -> tuple[float, ...]:
     )
     hue = (60 * sixths + chroma) // np.maximum(2 * chroma, 1) % 180
     saturation = (510 * chroma + value) // np.maximum(2 * value, 1)
-    hsv_means = (int(plane.sum()) / len(plane) for plane in (hue, saturation, value))
-    return (*channels.mean(axis=1).tolist(), *channels.std(axis=1).tolist(), *hsv_means)
+    count = len(value)
+    sums = np.vstack([channels, hue, saturation, value]).sum(axis=1).tolist()
+    squares = (channels * channels).sum(axis=1).tolist()
+    deviations = (math.sqrt(count * square - total**2) for total, square in zip(sums, squares))
+    return tuple(amount / count for amount in (*sums[:3], *deviations, *sums[3:]))
 
 
 def resize(picture: np.ndarray, side: int) -> np.ndarray:

@@ -33,6 +33,9 @@ def decode_picture(content: bytes | None) -> np.ndarray:
         if codec is png:
             # Pillow accepts a PNG that is cut off after its last row.
             png.read_chunks(content)
-        return np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))
+        image = Image.open(io.BytesIO(content))
+        # Pillow clips 16-bit grey instead of scaling it.
+        is_deep_grey = image.mode.startswith("I")
+        return codec.decode(content, MAX_PIXELS) if is_deep_grey else np.asarray(image.convert("RGB"))
     except Exception as error:
         raise UnreadableImage(f"unreadable image: {error}") from error

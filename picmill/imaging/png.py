@@ -1,14 +1,17 @@
 """PNG to and from arrays of height x width x RGB, following the PNG specification."""
 
+import functools
 import struct
 import zlib
 
 import numpy as np
+from numpy.lib.stride_tricks import as_strided
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _GREY, _RGB, _PALETTE, _GREY_ALPHA, _RGBA = 0, 2, 3, 4, 6
 _CHANNELS = {_GREY: 1, _RGB: 3, _PALETTE: 1, _GREY_ALPHA: 2, _RGBA: 4}
 _NONE, _SUB, _UP = 0, 1, 2
+_BAND_ROWS = 1024
 
 # First column, first row, column step and row step of each pass of an interlaced picture.
 _INTERLACE_PASSES = (
@@ -82,24 +85,41 @@ def _unfilter(lines: np.ndarray, pixel_bytes: int) -> np.ndarray:
     if used in ({_SUB}, {_UP}):
         return residuals.cumsum(axis=1 if used == {_SUB} else 0, dtype=np.uint8)
 
+    pixels = residuals.copy()
+    for top in range(0, len(lines), _BAND_ROWS):
+        # A band starts with the last row of the one before, which is already plain.
+        band = slice(max(top - 1, 0), top + _BAND_ROWS)
+        kinds = np.append(_NONE, filters[top : band.stop]) if top else filters[band]
+        pixels[band] = _unfilter_band(pixels[band], kinds)
+    return pixels
+
+
+@functools.cache
+def _predictions() -> np.ndarray:
+    """By filter, left and upper byte: the predicted byte. All are relative to the upper left one."""
+    left, up = np.mgrid[-255:256, -255:256].astype(np.int16)
+    up_or_corner = np.where(abs(left) <= abs(left + up), up, 0)
+    paeth = np.where(abs(up) <= np.minimum(abs(left), abs(left + up)), left, up_or_corner)
+    return np.stack([left, left, up, (left + up) >> 1, paeth])
+
+
+def _unfilter_band(residuals: np.ndarray, filters: np.ndarray) -> np.ndarray:
     # A pixel depends on those to its left and above, so each anti-diagonal is one vector step.
-    height, width = residuals.shape[:2]
-    padded = np.zeros((height + 1, width + 1, pixel_bytes), np.int16)
-    padded[1:, 1:] = residuals
-    flat = padded.reshape(-1, pixel_bytes)
-    for diagonal in range(height + width - 1):
-        top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
-        start = (top + 1) * width + diagonal + 2
-        stop = start + (bottom - top - 1) * width + 1
-        pixel, left, up, corner = (
-            flat[start - back : stop - back : width] for back in (0, 1, width + 1, width + 2)
-        )
-        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-        nearest = np.where(to_up <= to_corner, up, corner)
-        paeth = np.where(to_left <= np.minimum(to_up, to_corner), left, nearest)
-        pixel += filters[top:bottom, None].choose((0, left, up, (left + up) >> 1, paeth))
+    height, width, depth = residuals.shape
+    diagonals = np.zeros((height + width + 1, (height + 1) * depth), np.int32)
+    lower, upper = diagonals[:, depth:], diagonals[:, :-depth]
+    across, within = diagonals.strides
+    picture = as_strided(lower[2:], residuals.shape, (across + depth * within, across, within))
+    picture[:] = residuals
+    # An unfiltered row is restated as differences from the left, to be treated like any other.
+    picture[filters == _NONE, 1:] -= residuals[filters == _NONE, :-1]
+
+    predictions = _predictions()
+    origins = np.ravel_multi_index((filters.repeat(depth), 255, 255), predictions.shape)
+    for pixel, left, up, corner in zip(lower[2:], lower[1:], upper[1:], upper):
+        pixel += corner + predictions.take(511 * (left - corner) + (up - corner) + origins)
         pixel &= 255
-    return padded[1:, 1:].astype(np.uint8)
+    return picture
 
 
 def encode(picture: np.ndarray) -> bytes:

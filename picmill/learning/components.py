@@ -41,7 +41,7 @@ def _to_stars(limit: int):
         nodes, roots = stars(edges["node"].to_numpy(), edges["other"].to_numpy())
         return pa.record_batch({"node": nodes[nodes != roots], "other": roots[nodes != roots]})
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
@@ -51,7 +51,7 @@ def _to_stars(limit: int):
         if held:
             yield flush(held)
 
-    return contract
+    return shrink
 
 
 def _renamed(df: DataFrame, column: str, names: DataFrame) -> DataFrame:

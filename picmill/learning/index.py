@@ -8,27 +8,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from picmill.arrays import from_matrix, to_matrix, unit_rows
-from picmill.learning.cells import closest_centres, closest_cells, probes_needed, random_points, train_centres
-from picmill.learning.search import best_matches, encode_queries, searchable
+from picmill.learning.cells import probes_needed, train_centres, trial_searches, with_closest_cells
+from picmill.learning.search import MAX_BROADCAST_QUERIES, best_matches, encode_queries, searchable
 from picmill.models.base import TextEncoder
 from picmill.operators.sampling import RECORD_KEY
-from picmill.runtime import checkpoint, map_batches
+from picmill.operators.vector_math import map_vectors
+from picmill.runtime import checkpoint
 from picmill.schema import INT, LONG, STRING, VECTOR, struct
 from picmill.sources.tables import read_table, write_table
 
 _CELLS = struct(cell=LONG, centre=VECTOR, records=LONG, probes=INT)
 _ENTRIES = struct(path=STRING, detection_id=INT, vector=VECTOR, cell=LONG, shelf=LONG)
 _CELLS_PER_SHELF = 64
-_TRIALS = 512
+_ENTRIES_PER_FILE = 50_000
 
 # Scoring this many records costs less than starting the tasks, so a search never scores fewer.
 _MIN_SCORED = 2000
 
 
-def _scale_to_unit(batches):
-    for batch in batches:
-        vectors = from_matrix(unit_rows(to_matrix(batch["vector"])).astype(np.float32))
-        yield batch.drop_columns("vector").append_column("vector", vectors)
+def _unit(rows: DataFrame) -> DataFrame:
+    return map_vectors(rows, "vector", "vector", lambda m: unit_rows(m).astype(np.float32), "array<float>")
 
 
 def build_index(records: DataFrame, location: str, dimension: int, recall: float = 0.98) -> None:
@@ -38,25 +37,25 @@ def build_index(records: DataFrame, location: str, dimension: int, recall: float
     folders by name and most of the rest by Parquet statistics.
     """
     spark = records.sparkSession
-    entries = searchable(records, dimension)
-    entries = checkpoint(map_batches(entries, _scale_to_unit, entries.schema))
-    as_points = {"id": F.xxhash64(*RECORD_KEY), "group": F.lit(0)}
+    entries = checkpoint(_unit(searchable(records, dimension)))
     total = entries.count()
     if not total:
         write_table(spark.createDataFrame([], _ENTRIES), f"{location}/entries", ["shelf"])
         write_table(spark.createDataFrame([], _CELLS), f"{location}/cells")
         return
 
-    centres = train_centres(entries.withColumns(as_points), total, math.isqrt(total) // 2 + 1)
-    placed = entries.withColumn("cell", closest_cells(spark, centres)[0]).hint("rebalance", "cell")
-    shelved = placed.withColumn("shelf", F.floor(F.col("cell") / _CELLS_PER_SHELF))
+    points = entries.withColumns({"id": F.xxhash64(*RECORD_KEY), "group": F.lit(0)})
+    centres = train_centres(points, total, math.isqrt(total) // 2 + 1)
+    homed = checkpoint(with_closest_cells(points, centres, 1).withColumn("home", F.col("cells")[0]))
+    shelf = F.floor(F.col("home") / _CELLS_PER_SHELF).alias("shelf")
+    # Ranges of equal row counts split a cell that is crowded with copies of one vector.
+    files = max(spark.sparkContext.defaultParallelism, total // _ENTRIES_PER_FILE)
+    dealt = homed.repartitionByRange(files, "home", "id")
+    shelved = dealt.select(*RECORD_KEY, "vector", F.col("home").alias("cell"), shelf)
     write_table(shelved.sortWithinPartitions("shelf", "cell"), f"{location}/entries", ["shelf"])
 
-    stored = read_table(spark, f"{location}/entries", _ENTRIES)
-    points = stored.withColumns(as_points).withColumnRenamed("cell", "home")
-    trials = _mixtures(random_points(entries.withColumns(as_points), 2 * _TRIALS, seed=3))
-    probes = probes_needed(trials, points, centres, 5, recall)
-    sizes = dict(stored.groupBy("cell").count().collect())
+    probes = probes_needed(_blended(trial_searches(homed, total)), homed, centres, 5, recall)
+    sizes = dict(homed.groupBy("home").count().collect())
     cells = {
         "cell": np.arange(len(centres)),
         "centre": from_matrix(centres),
@@ -66,13 +65,11 @@ def build_index(records: DataFrame, location: str, dimension: int, recall: float
     write_table(spark.createDataFrame(pa.table(cells)).coalesce(1), f"{location}/cells")
 
 
-def _mixtures(sample: DataFrame) -> DataFrame:
-    """Trial searches that blend two stored vectors, as search texts rarely equal a stored one."""
-    vectors = np.unique(to_matrix(sample.select("vector").toArrow()["vector"]), axis=0)
-    partners = np.random.default_rng(0).permutation(vectors)
-    blends = unit_rows(vectors + 0.7 * partners)[:: max(1, len(vectors) // _TRIALS)]
-    trials = {"id": np.arange(len(blends)), "vector": from_matrix(blends.astype(np.float32))}
-    return sample.sparkSession.createDataFrame(pa.table(trials)).withColumn("group", F.lit(0))
+def _blended(trials: pa.Table) -> pa.Table:
+    """Mix each trial with another, as a search text rarely equals a stored one."""
+    vectors = to_matrix(trials["vector"])
+    blends = unit_rows(vectors + 0.7 * np.roll(vectors, 1, axis=0))
+    return trials.drop_columns("vector").append_column("vector", from_matrix(blends))
 
 
 def search_index(
@@ -85,20 +82,21 @@ def search_index(
 ) -> DataFrame:
     """The best records for each ``query_text`` among the cells closest to it, with true cosines."""
     cells = read_table(spark, f"{location}/cells", _CELLS).toArrow().sort_by("cell")
-    visited = F.array().cast("array<long>")
+    asking = _unit(encode_queries(queries, encoder)).withColumn("cells", F.array().cast("array<long>"))
+    probes = 0
     if len(cells):
         # Even the smallest cells must together hold a full page of results.
         held = np.sort(cells["records"].to_numpy()).cumsum()
         for_a_page = int(np.searchsorted(held, size)) + 1
         for_min_scored = math.ceil(min_scored * len(cells) / held[-1])
         probes = min(len(cells), max(cells["probes"][0].as_py(), for_a_page, for_min_scored))
-        visited = closest_cells(spark, to_matrix(cells["centre"], np.float32), probes)
+        asking = with_closest_cells(asking, to_matrix(cells["centre"], np.float32), probes)
 
     def in_cells(numbers: list[int]) -> Column:
         shelves = sorted({number // _CELLS_PER_SHELF for number in numbers})
         return F.col("shelf").isin(shelves) & F.col("cell").isin(numbers)
 
-    encoded = encode_queries(queries, encoder)
-    asking = map_batches(encoded, _scale_to_unit, encoded.schema).withColumn("cells", visited)
     entries = read_table(spark, f"{location}/entries", _ENTRIES)
-    return best_matches(asking, entries, size, in_cells=in_cells)
+    # Each query carries its list of cells, so fewer queries fit a broadcast if the lists are long.
+    max_broadcast = MAX_BROADCAST_QUERIES // (1 + probes // 256)
+    return best_matches(asking, entries, size, in_cells=in_cells, max_broadcast=max_broadcast)

@@ -1,7 +1,6 @@
 """Classifiers that predict, from the rows of ``image_features``, whether an image goes viral."""
 
-import contextlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -60,8 +59,8 @@ class ViralityModel:
         return dict(zip(names, values.toArray().tolist()))
 
     def save(self, location: str) -> None:
-        """Store the model so that ``load`` can score new images with it."""
-        self.pipeline.write().overwrite().save(f"{location}/pipeline")
+        """Store the model in a new place, so that ``load`` can score new images with it."""
+        self.pipeline.save(f"{location}/pipeline")
         if self.communities is not None:
             write_table(self.communities, f"{location}/communities")
 
@@ -118,7 +117,7 @@ def fit_logistic(
         mean, deviation = summary[name]
         inputs[name] = f"coalesce(({term} - {mean or 0.0:.17e}) / {deviation or 1.0:.17e}, 0)"
     regression = LogisticRegression(
-        regParam=2 / summary.images, standardization=False, maxIter=50, tol=1e-4
+        regParam=2 / summary.images, standardization=False, maxIter=50, tol=1e-3
     )
     return ViralityModel(_fit(training, inputs, ["text"] * with_text, regression))
 
@@ -128,7 +127,7 @@ def _with_context(images: DataFrame, communities: DataFrame) -> DataFrame:
     return rated.withColumn("utc_hour", utc_hour("posted_at"))
 
 
-def fit_boosted(training: DataFrame, summary: Row, trees: int = 20, seed: int = 42) -> ViralityModel:
+def fit_boosted(training: DataFrame, summary: Row, trees: int = 12, seed: int = 42) -> ViralityModel:
     """Boosted trees on the features, the community and the UTC hour of posting.
 
     A community enters as its viral rate in training, drawn toward the overall rate, so there can
@@ -148,7 +147,7 @@ def fit_boosted(training: DataFrame, summary: Row, trees: int = 20, seed: int =
     boosting = GBTClassifier(
         maxIter=trees,
         maxDepth=3,
-        stepSize=0.2,
+        stepSize=0.25,
         minInstancesPerNode=min(30, 1 + summary.images // 20),
         seed=seed,
     )

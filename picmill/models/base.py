@@ -125,8 +125,8 @@ def loaded(model: Model) -> BatchFunction:
 def call_isolated(function: BatchFunction, inputs: Sequence) -> list[Outcome]:
     """Call ``function`` on a batch so that a failing input affects no other.
 
-    A batch that fails is repeated input by input. Inputs that are None are left out of the call
-    and get an empty outcome.
+    A batch that fails is halved until the failure is pinned to one input. Inputs that are None are
+    left out of the call and get an empty outcome.
     """
     outcomes = iter(_attempt(function, [item for item in inputs if item is not None]))
     return [Outcome() if item is None else next(outcomes) for item in inputs]
@@ -143,7 +143,8 @@ def _attempt(function: BatchFunction, inputs: list) -> list[Outcome]:
         if len(inputs) == 1:
             return [_failure(error)]
     # Outside the handler, so that the memory which the failed call held is free again.
-    return [outcome for item in inputs for outcome in _attempt(function, [item])]
+    middle = len(inputs) // 2
+    return _attempt(function, inputs[:middle]) + _attempt(function, inputs[middle:])
 
 
 def _failure(error: Exception) -> Outcome:

@@ -4,6 +4,7 @@ Three of them read marks that were painted into the red channel of a picture. Th
 decoding, cropping, batching and failure handling, and say nothing about real pictures.
 """
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,19 +15,22 @@ from picmill.schema import EMOTIONS
 
 # The red values that mark an object, a face and a character.
 OBJECT_RED = 254
-FACE_RED = 252
+FACE_REDS = range(252, 253)
 TEXT_REDS = range(240, 250)
 
 _BOX_MARGIN = 2
 
 
-def _runs(picture: np.ndarray, marked: np.ndarray) -> list[np.ndarray]:
-    """The pixels of each horizontal run of marked pixels, in reading order."""
-    rows, columns = np.divmod(np.flatnonzero(marked), marked.shape[1])
-    if not len(rows):
+def _runs(picture: np.ndarray, reds: range) -> list[np.ndarray]:
+    """The pixels of each horizontal run with a red among ``reds``, in reading order."""
+    # Bytes wrap around, so this one comparison tests both ends of the range.
+    places = np.flatnonzero(picture[..., 0] - np.uint8(reds.start) < len(reds))
+    if not len(places):
         return []
-    breaks = (rows[1:] != rows[:-1]) | (columns[1:] != columns[:-1] + 1)
-    return np.split(picture[rows, columns].astype(np.int32), np.flatnonzero(breaks) + 1)
+    rows, columns = np.divmod(places, picture.shape[1])
+    pixels, spaced = picture[rows, columns], places + rows
+    bounds = [0, *(np.flatnonzero(spaced[1:] > spaced[:-1] + 1) + 1).tolist(), len(places)]
+    return [pixels[start:end] for start, end in itertools.pairwise(bounds)]
 
 
 @dataclass(frozen=True)
@@ -47,11 +51,12 @@ class MarkDetector:
         height, width = picture.shape[:2]
         if self.max_pixels is not None and height * width > self.max_pixels:
             raise MemoryError(f"{self.device} is out of memory at {width} x {height} pixels")
-        rows, columns = np.divmod(np.flatnonzero(picture[..., 0] == OBJECT_RED), width)
-        shades = picture[rows, columns, 1].astype(np.int32) * 256 + picture[rows, columns, 2]
+        places = np.flatnonzero(picture[..., 0] == OBJECT_RED)
+        marks = picture.reshape(-1, 3).take(places, axis=0)
+        shades = marks[:, 1] * np.int32(256) + marks[:, 2]
         boxes = []
         for shade in np.unique(shades).tolist():
-            ys, xs = rows[shades == shade], columns[shades == shade]
+            ys, xs = np.divmod(places[shades == shade], width)
             x1, y1, x2, y2 = int(xs.min()), int(ys[0]), int(xs.max()) + 1, int(ys[-1]) + 1
             corners = x1 - _BOX_MARGIN, y1 - _BOX_MARGIN, x2 + _BOX_MARGIN, y2 + _BOX_MARGIN
             boxes.append(Box(*corners, len(xs) / ((x2 - x1) * (y2 - y1)), shade // 256))
@@ -67,7 +72,7 @@ class MarkEmotions:
 
     @staticmethod
     def _faces(picture: np.ndarray) -> list[Face]:
-        runs = _runs(picture, picture[..., 0] == FACE_RED)
+        runs = _runs(picture, FACE_REDS)
         if runs and len(runs[0]) != len(EMOTIONS):
             raise ValueError(f"a face of {len(runs[0])} pixels cannot be scored")
         return [dict(zip(EMOTIONS, (run[:, 1] / 100).tolist())) for run in runs[:1]]
@@ -82,12 +87,11 @@ class MarkReader:
 
     @staticmethod
     def _tokens(picture: np.ndarray) -> list[Token]:
-        red = picture[..., 0]
         tokens = []
-        for run in _runs(picture, (red >= TEXT_REDS.start) & (red < TEXT_REDS.stop)):
-            code_points = (run[:, 1] * 256 + run[:, 2]).astype("<u4")
+        for run in _runs(picture, TEXT_REDS):
+            code_points = np.frombuffer(run[:, 1:].tobytes(), ">u2").astype("<u4")
             text = code_points.tobytes().decode("utf-32-le", errors="replace")
-            steps = int(run[:, 0].sum()) - (TEXT_REDS.start - 1) * len(run)
+            steps = sum(run[:, 0].tolist()) - (TEXT_REDS.start - 1) * len(run)
             tokens.append(Token(text, steps / (len(TEXT_REDS) * len(run))))
         return tokens
 

@@ -125,19 +125,14 @@ def clamp_boxes(calls: DataFrame) -> DataFrame:
 
 def threshold_sweep(calls: DataFrame, percents: Sequence[int] = range(5, 100, 5)) -> DataFrame:
     """How many detections and images each confidence threshold would keep, from one pass."""
-    counts = [F.size(boxes.confident_boxes("boxes", percent / 100)) for percent in percents]
-    kept = (
-        resolve_calls(calls)
-        .where(F.isnotnull("used_attempt"))
-        .select(*(F.greatest(n, F.lit(0)).alias(f"kept_{p}") for p, n in zip(percents, counts)))
+    thresholds = F.explode(F.lit(list(percents))).alias("threshold_percent")
+    confident = boxes.confident_boxes("boxes", F.col("threshold_percent") / 100)
+    images = resolve_calls(calls).where(F.isnotnull("used_attempt")).select("boxes", thresholds)
+    kept = images.select("threshold_percent", F.zeroifnull(F.array_size(confident)).alias("kept"))
+    # Every threshold gets a row, even if there is no image.
+    unused = calls.sparkSession.range(1, numPartitions=1).select(thresholds, F.lit(None))
+    return kept.union(unused).groupBy("threshold_percent").agg(
+        F.zeroifnull(F.sum("kept")).alias("detections"),
+        F.count_if(F.col("kept") > 0).alias("images_with"),
+        F.count_if(F.col("kept") == 0).alias("images_without"),
     )
-    rows = [
-        F.struct(
-            F.lit(percent).alias("threshold_percent"),
-            F.zeroifnull(F.sum(f"kept_{percent}")).alias("detections"),
-            F.count_if(F.col(f"kept_{percent}") > 0).alias("images_with"),
-            F.count_if(F.col(f"kept_{percent}") == 0).alias("images_without"),
-        )
-        for percent in percents
-    ]
-    return kept.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

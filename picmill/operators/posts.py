@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from picmill.functions.text import strip
+from picmill.functions.text import WHITE_SPACE, lower_case, strip
 from picmill.functions.values import share_where
 from picmill.operators.skew import left_join, lookup
 
@@ -21,15 +21,27 @@ def latest_visits(visits: DataFrame) -> DataFrame:
     return newest_rows(visits, ["post_id"], "scraped_at")
 
 
+def normalize_columns(metadata: DataFrame) -> DataFrame:
+    """Clean the column names of a table as those of CSV files are cleaned; they must stay distinct."""
+    names = [name.lower().strip(WHITE_SPACE).replace(" ", "_") for name in metadata.columns]
+    if len(set(names)) < len(names):
+        raise ValueError(f"Some of these column names are equal once cleaned: {metadata.columns}")
+    return metadata.toDF(*names)
+
+
 def join_metadata(images: DataFrame, metadata: DataFrame, on: str = "filename") -> DataFrame:
-    """Attach every matching metadata row, or nulls. The metadata's own subreddit is dropped."""
+    """Attach every matching metadata row, or nulls.
+
+    The metadata's column names are cleaned, and its own subreddit is dropped.
+    """
+    metadata = normalize_columns(metadata).drop("subreddit")
     identity = [name for name in ("post_id", "scraped_at", "post_title") if name in metadata.columns]
-    return left_join(images, metadata.drop("subreddit"), on, ["path"], identity)
+    return left_join(images, metadata, on, ["path"], identity)
 
 
 def unmatched_images(images: DataFrame, metadata: DataFrame) -> DataFrame:
     """The images without metadata; ``near_match`` says if ignoring case and padding would find some."""
-    loose_name = F.lower(strip("filename")).alias("loose_name")
+    loose_name = strip(lower_case("filename")).alias("loose_name")
     keyed = images.select("path", "subreddit", "filename", loose_name)
     names = metadata.select("filename").distinct()
     loose_names = names.select(loose_name, F.lit(True).alias("found")).distinct()

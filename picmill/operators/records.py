@@ -44,7 +44,10 @@ def widen_string_maps(records: DataFrame) -> DataFrame:
 
 
 def pack_records(records: DataFrame, column: str = "features_json") -> DataFrame:
-    """One row per image, with the number of its ``records`` and their JSON list in ``column``."""
+    """One row per image, with the number of its ``records`` and their JSON list in ``column``.
+
+    Records are shuffled before they become JSON, which is several times larger.
+    """
     fields = [
         json_lists.json_safe(name, kind).alias(name)
         for name, kind in RECORD_FIELDS.items()
@@ -54,7 +57,8 @@ def pack_records(records: DataFrame, column: str = "features_json") -> DataFrame
     ordered = F.struct(F.isnull("detection_id"), "detection_id", as_json.alias("json"))
     objects = F.array_join(F.sort_array(F.collect_list("ordered"))["json"], ",")
     return (
-        records.select(*IMAGE_FIELDS, ordered.alias("ordered"))
+        records.repartition("path")
+        .select(*IMAGE_FIELDS, ordered.alias("ordered"))
         .groupBy("path")
         .agg(
             F.min("subreddit").alias("subreddit"),
@@ -120,13 +124,6 @@ def valid_embeddings(records: DataFrame, dimension: int | None = None) -> DataFr
     return records.where(vectors.is_usable("embedding", dimension))
 
 
-def unit_embeddings(records: DataFrame) -> DataFrame:
-    """Keep the rows with a valid embedding and add its ``norm`` and the ``unit_embedding``."""
-    scaled = valid_embeddings(records).withColumn("_scaled", vectors.with_unit_length("embedding"))
-    columns = {"norm": F.col("_scaled.norm"), "unit_embedding": F.col("_scaled.unit")}
-    return scaled.withColumns(columns).drop("_scaled")
-
-
 def select_present(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Select those of ``names`` that exist; earlier stages lack the later columns."""
     return df.select(*(name for name in names if name in df.columns))

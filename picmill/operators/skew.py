@@ -5,8 +5,6 @@ splits the right side of a left join. These joins do it themselves: they count t
 rows of each hot key over several salts and repeat its partners for each of them.
 """
 
-import functools
-import operator
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -15,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from picmill.runtime import ship_package
+from picmill.runtime import fits_broadcast, ship_package
 
 ROWS_PER_SALT = 200_000
 
@@ -30,26 +28,26 @@ def _hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str], row
     sides = left.select(*keys, F.lit(True).alias("_is_left"))
     if right is not None:
         sides = sides.union(right.select(*keys, F.lit(False)))
-    parts = sides.groupBy(*(F.col(key).alias(f"_hot_{key}") for key in keys)).agg(
-        F.ceil(F.count_if("_is_left") / rows).alias("_left_parts"),
-        F.ceil(F.count_if(~F.col("_is_left")) / rows).alias("_right_parts"),
+    names = [f"_hot_{key}" for key in keys]
+    parts = sides.groupBy(*keys).agg(
+        F.expr(f"ceil(count_if(_is_left) / {rows})"), F.expr(f"ceil(count_if(NOT _is_left) / {rows})")
     )
     most = F.greatest("_left_parts", "_right_parts")
-    order = [most.desc(), *(f"_hot_{key}" for key in keys)]
-    return parts.where(most > 1).orderBy(*order).limit(MAX_HOT_KEYS)
+    named = parts.toDF(*names, "_left_parts", "_right_parts")
+    return named.where(most > 1).orderBy(most.desc(), *names).limit(MAX_HOT_KEYS)
 
 
 def _salted(
     df: DataFrame, hot: DataFrame, keys: Sequence[str], own: str, other: str, scatter: Column
 ) -> DataFrame:
     """Give each row one salt of its own side and every salt of the other side."""
-    same_key = (F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys)
-    own_parts, other_parts = (F.greatest(f"_{side}_parts", F.lit(1)) for side in (own, other))
-    return df.join(F.broadcast(hot), functools.reduce(operator.and_, same_key), "left").select(
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `_hot_{key}`" for key in keys))
+    own_parts, other_parts = (f"greatest(_{side}_parts, 1)" for side in (own, other))
+    return df.join(F.broadcast(hot), same_key, "left").select(
         df["*"],
-        F.pmod(scatter, own_parts).alias(f"_{own}_salt"),
-        F.explode(F.sequence(F.lit(0).cast("long"), other_parts - 1)).alias(f"_{other}_salt"),
-        (other_parts > 1).alias(f"_{own}_repeated"),
+        F.pmod(scatter, F.expr(own_parts)).alias(f"_{own}_salt"),
+        F.expr(f"explode(sequence(0, {other_parts} - 1)) AS _{other}_salt"),
+        F.expr(f"{other_parts} > 1 AS _{own}_repeated"),
     )
 
 
@@ -72,6 +70,9 @@ def lookup(
     ``scatter_by`` names columns that tell a key's rows apart. ``keys_from`` is a cheaper DataFrame
     in which the same keys are hot, for when ``df`` is costly to compute twice.
     """
+    if fits_broadcast(table):
+        # Spark will send the table to the rows, so no key is shuffled.
+        return df.join(table, key, how)
     hot = _hot_keys(df if keys_from is None else keys_from, None, [key], rows_per_salt)
     left = _salted(df, hot, [key], "left", "right", _by_partition_and(scatter_by))
     right = _salted(table, hot, [key], "right", "left", F.lit(0))

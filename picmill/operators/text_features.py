@@ -24,7 +24,7 @@ from picmill.operators import pixels
 from picmill.operators.ocr import read_text
 from picmill.operators.records import select_present
 from picmill.operators.skew import lookup
-from picmill.operators.vector_sums import sum_vectors
+from picmill.operators.vector_math import sum_vectors
 from picmill.operators.visual import describe_objects
 from picmill.runtime import checkpoint, ship_package
 from picmill.schema import INDEXED_RECORDS, VECTOR

@@ -1,18 +1,37 @@
-"""Adds up vectors by key."""
+"""Arithmetic on long vectors.
+
+Spark interprets array lambdas value by value. For embeddings of hundreds of values, handing whole
+batches to NumPy is several times faster, transfer included.
+"""
 
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from picmill.arrays import from_matrix, sum_by_code, to_matrix, unit_rows
-from picmill.runtime import map_batches
+from picmill.runtime import map_batches, ship_package
 
 # Non-null keys, and a matrix with one row for each of them.
 Keyed = tuple[pa.Array, np.ndarray]
 
 
+def map_vectors(
+    df: DataFrame, source: str, output: str, function: Callable[[np.ndarray], np.ndarray], result_type: str
+) -> DataFrame:
+    """Add ``output``: ``function`` takes a matrix of ``source`` vectors and gives a number or vector each."""
+
+    def apply_to_matrix(vectors: pa.Array) -> pa.Array:
+        result = function(to_matrix(vectors))
+        return pa.array(result) if result.ndim == 1 else from_matrix(result)
+
+    ship_package(df.sparkSession)
+    # Spark may evaluate a deterministic function once for every use of its result.
+    return df.withColumn(output, F.arrow_udf(apply_to_matrix, result_type).asNondeterministic()(source))
+
+
 def _add_by_key(parts: Iterable[Keyed]) -> Iterator[Keyed]:
     """Add up each part by key. A key that ends one part is carried into the next."""
     carried = None

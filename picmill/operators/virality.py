@@ -46,25 +46,21 @@ def image_features(records: DataFrame, posts: DataFrame, *further: Column) -> Da
 
 def feature_correlations(images: DataFrame) -> DataFrame:
     """Per feature of ``image_features``: its mean by outcome and its correlation with going viral."""
-    viral = F.col("viral")
+    viral, value = F.col("viral"), F.col("value")
     outcome = viral.cast("double")
-
-    def describe(name: str) -> Column:
-        value = F.col(name).cast("double")
-        spread = F.sqrt(F.regr_sxx(outcome, value) * F.regr_syy(outcome, value))
-        correlation = F.try_divide(F.regr_sxy(outcome, value), spread)
-        return F.struct(
-            F.lit(name).alias("feature"),
-            F.count(value).alias("images"),
-            F.avg(F.when(viral, value)).alias("viral_mean"),
-            F.avg(F.when(~viral, value)).alias("other_mean"),
-            F.when(F.min(value) < F.max(value), correlation).alias("correlation"),
-        )
-
-    described = images.where(viral.isNotNull()).agg(F.array(*map(describe, FEATURES)).alias("rows"))
-    both_outcomes = F.isnotnull("viral_mean") & F.isnotnull("other_mean")
-    rows = described.select(F.inline("rows"))
-    return rows.withColumn("correlation", F.when(both_outcomes, F.col("correlation")))
+    measured = images.unpivot(["viral"], list(FEATURES), "feature", "value").dropna()
+    # Every feature gets a row, even if no image has it.
+    unmeasured = images.sparkSession.range(1, numPartitions=1).select(
+        F.lit(None), F.explode(F.lit(list(FEATURES))), F.lit(None)
+    )
+    both_vary = (F.min(value) < F.max(value)) & (F.min(viral) < F.max(viral))
+    correlation = F.try_divide(F.covar_pop(value, outcome), F.stddev_pop(value) * F.stddev_pop(outcome))
+    return measured.union(unmeasured).groupBy("feature").agg(
+        F.count(value).alias("images"),
+        F.avg(F.when(viral, value)).alias("viral_mean"),
+        F.avg(F.when(~viral, value)).alias("other_mean"),
+        F.when(both_vary, correlation).alias("correlation"),
+    )
 
 
 def _virality_by(scored: DataFrame, key: str, unit: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Visual features: pixels, crops, colours, facial emotions and picture embeddings."""
+"""Visual features: pixels, crops, colours and facial emotions."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from picmill.models.base import Detection, Model, VisualModels
 from picmill.operators import pixels
 from picmill.operators.detections import detect_objects
 from picmill.operators.records import real_detections
-from picmill.schema import COLORS, STAGE_A_RECORDS
+from picmill.schema import STAGE_A_RECORDS
 
 DEFAULT_CROP_ROOT = "/data/output/crops"
 
@@ -43,10 +43,6 @@ def _crop_columns(crop_root: str) -> dict[str, Column]:
     return {"crop": F.col("box.crop"), "crop_path": name}
 
 
-def _color_columns() -> dict[str, Column]:
-    return {name: F.col("box.colors")[name] for name in COLORS}
-
-
 def _emotion_columns() -> dict[str, Column]:
     first_face = F.get("box.faces.value", 0)
     return {
@@ -67,7 +63,7 @@ def crop_regions(
 def color_stats(images: DataFrame, detection: Detection) -> DataFrame:
     """Each detection with the nine colour statistics of its crop."""
     records = detect_objects(images, detection, {"colors": pixels.COLOR_STATISTICS})
-    return real_detections(records).withColumns(_color_columns()).drop("box")
+    return real_detections(records).select("*", "box.colors.*").drop("box")
 
 
 def face_emotions(images: DataFrame, detection: Detection, model: Model) -> DataFrame:
@@ -82,7 +78,7 @@ def describe_objects(
     """Detections with their colours and emotions, and the results of further steps in ``box``."""
     steps = {"colors": pixels.COLOR_STATISTICS, "faces": pixels.find_faces(models.emotions)}
     records = detect_objects(images, models.detection, steps | crop_steps, **options)
-    return records.withColumns(_color_columns() | _emotion_columns())
+    return records.select("*", "box.colors.*").withColumns(_emotion_columns())
 
 
 def visual_records(

@@ -1,6 +1,7 @@
 """Jobs that put image files in place. Spark decides what goes where, and tasks write the files."""
 
 import hashlib
+import time
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -10,12 +11,24 @@ from pyspark.sql import functions as F
 from picmill import storage
 from picmill.functions import paths
 from picmill.operators.catalog import flat_layout, images_per_subreddit
+from picmill.operators.posts import newest_rows
 from picmill.operators.skew import lookup
 from picmill.plans.result import JobResult, finished
 from picmill.runtime import checkpoint, map_batches, spread
-from picmill.sources.archives import expand_archives, members_of, read_archives, without_content
+from picmill.schema import BINARY, BOOLEAN, LONG, STRING, struct
+from picmill.sources.archives import (
+    deal_splits,
+    expand_archives,
+    in_batches,
+    members_of,
+    read_archives,
+    without_content,
+)
 from picmill.sources.files import list_tree, tree_root
-from picmill.sources.tables import read_table, write_table
+from picmill.sources.tables import read_table
+
+_PLANNED_FILES = struct(target=STRING, content_md5=STRING, keep_md5=STRING, content=BINARY)
+_JOURNAL = struct(subreddit=STRING, noted_at=LONG, is_done=BOOLEAN)
 
 
 def _stored_path() -> Column:
@@ -91,8 +104,25 @@ def plan_ingest(files: DataFrame, present: DataFrame) -> tuple[DataFrame, DataFr
     return winners, judged.where(~taken).select("subreddit", "archive_name", "entry").distinct()
 
 
-def _write_members(archives: DataFrame, plan: DataFrame, folder: str) -> int:
-    """Unpack the planned files into ``folder`` and count those that weren't there yet."""
+def _unpack_planned(archives: DataFrame, plan: DataFrame) -> DataFrame:
+    """The planned files with their bytes. The plan travels to the archives, so no picture is shuffled."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for split in (row for batch in batches for row in batch.to_pylist()):
+            wanted = {(file["entry"], file["member"]): file for file in split["files"]}
+            for member in members_of(split):
+                if file := wanted.get((member.entry, member.member)):
+                    yield file | {"content": member.content}
+
+    split_key = ["archive_name", "split_start"]
+    wanted_file = F.struct("entry", "member", "target", "content_md5", "keep_md5")
+    orders = plan.groupBy(*split_key).agg(F.collect_list(wanted_file).alias("files"))
+    work = deal_splits(archives.join(orders, split_key), archives)
+    return map_batches(work, lambda batches: in_batches(unpack(batches), _PLANNED_FILES), _PLANNED_FILES)
+
+
+def _write_files(files: DataFrame, folder: str) -> int:
+    """Write files to their ``target`` in ``folder`` and count those that weren't in place yet."""
 
     def is_in_place(location: str, file: dict) -> bool:
         try:
@@ -101,22 +131,32 @@ def _write_members(archives: DataFrame, plan: DataFrame, folder: str) -> int:
             return False
         return found in (file["content_md5"], file["keep_md5"])
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for split in (row for batch in batches for row in batch.to_pylist()):
-            wanted = {(file["entry"], file["member"]): file for file in split["files"]}
-            for member in members_of(split):
-                file = wanted.get((member.entry, member.member))
-                if file and not is_in_place(location := f"{folder}/{file['target']}", file):
-                    storage.write_file(location, member.content)
-                    written += 1
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            if not is_in_place(location := f"{folder}/{file['target']}", file):
+                storage.write_file(location, file["content"])
+                written += 1
         yield pa.record_batch({"written": [written]})
 
-    split_key = ["archive_name", "split_start"]
-    wanted_file = F.struct("entry", "member", "target", "content_md5", "keep_md5")
-    orders = plan.groupBy(*split_key).agg(F.collect_list(wanted_file).alias("files"))
-    work = spread(archives.join(orders, split_key), like=archives)
-    return map_batches(work, unpack, "written long").agg(F.zeroifnull(F.sum("written"))).first()[0]
+    return map_batches(files, write, "written long").agg(F.zeroifnull(F.sum("written"))).first()[0]
+
+
+def _note(subreddits: DataFrame, journal: str | None, is_done: bool) -> None:
+    if journal:
+        entries = subreddits.withColumns({"noted_at": F.lit(time.time_ns()), "is_done": F.lit(is_done)})
+        entries.write.parquet(journal, mode="append")
+
+
+def _complete_subreddits(existing: DataFrame, journal: str | None) -> DataFrame:
+    """The subreddits that directly hold a file, without those whose unpacking was cut short."""
+    direct_files = existing.where(F.col("target").rlike(r"\A[^/]*+/[^/]*+\z"))
+    present = direct_files.select(paths.first_folder(F.col("target")).alias("subreddit")).distinct()
+    if not journal or not storage.exists(existing.sparkSession, journal):
+        return present
+    entries = read_table(existing.sparkSession, journal, _JOURNAL)
+    unfinished = newest_rows(entries, ["subreddit"], "noted_at").where(~F.col("is_done"))
+    return present.join(unfinished, "subreddit", "anti")
 
 
 def ingest_archives_job(
@@ -139,21 +179,16 @@ def ingest_archives_job(
     existing = list_tree(spark, tree).select(paths.below("path", folder).alias("target"))
     if packed:
         existing = existing.union(list_tree(spark, packed).select(paths.below("path", root)))
-    direct_files = existing.where(F.col("target").rlike(r"\A[^/]*+/[^/]*+\z"))
-    present = direct_files.select(paths.first_folder(F.col("target")).alias("subreddit")).distinct()
-    if journal and storage.exists(spark, journal):
-        present = present.join(read_table(spark, journal, present.schema), "subreddit", "anti")
-    present = checkpoint(present)
+    present = checkpoint(_complete_subreddits(existing, journal))
 
     splits = read_archives(spark, archives)
     expansion = expand_archives(splits, without_content)
     plan, skipped = plan_ingest(expansion.files, present)
     plan = checkpoint(plan)
-    if journal:
-        plan.select("subreddit").subtract(present).write.parquet(journal, mode="append")
-    written = _write_members(splits, plan, folder)
-    if journal:
-        write_table(plan.select("subreddit").limit(0), journal)
+    new_subreddits = plan.select("subreddit").subtract(present)
+    _note(new_subreddits, journal, is_done=False)
+    written = _write_files(spread(_unpack_planned(splits, plan), like=splits), folder)
+    _note(new_subreddits, journal, is_done=True)
 
     target_path = F.concat(F.lit(f"{root}/"), "target")
     after = existing.union(plan.select("target")).distinct().select(target_path.alias("path"))

@@ -2,14 +2,16 @@
 
 import functools
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from picmill.learning import prediction
-from picmill.learning.points import image_vectors
+from picmill.learning.points import with_image_vectors
 from picmill.operators.virality import FEATURES, VISUAL_FEATURES, image_features
 from picmill.plans.result import JobResult, finished
 from picmill.runtime import checkpoint
@@ -52,17 +54,20 @@ def compare_feature_sets_job(
 ) -> JobResult:
     """Predict the held-out images by a logistic regression on each of the ``FEATURE_SETS``."""
     vector = F.coalesce("vector", F.array_repeat(F.lit(0).cast("float"), dimension))
-    images = image_features(records, posts).join(image_vectors(records, dimension), "path", "left")
+    images = with_image_vectors(image_features(records, posts), records, dimension, "left")
     training, held_out = (
         part.withColumn("text", array_to_vector(vector)) for part in split_by_time(images, cutoff)
     )
     summary = prediction.summarise_training(training)
-    predictions = (
-        prediction.fit_logistic(training, summary, *inputs)
-        .score(held_out)
-        .select(F.lit(name).alias("feature_set"), "path", "viral", "probability")
-        for name, inputs in FEATURE_SETS.items()
-    )
+
+    @inheritable_thread_target(records.sparkSession)
+    def predict(name: str) -> DataFrame:
+        model = prediction.fit_logistic(training, summary, *FEATURE_SETS[name])
+        return model.score(held_out).select(F.lit(name).alias("feature_set"), "path", "viral", "probability")
+
+    # A fit is a chain of short jobs with pauses between them, so the three run side by side.
+    with ThreadPoolExecutor(len(FEATURE_SETS)) as pool:
+        predictions = list(pool.map(predict, FEATURE_SETS))
     scored = checkpoint(functools.reduce(DataFrame.union, predictions))
     areas = prediction.roc_areas(scored, "feature_set")
     return finished("feature sets", scored, training_images=summary.images, held_out_roc_areas=areas)

@@ -79,7 +79,7 @@ STAGE_A_RECORDS_SQL = f"""
 
 def pack_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed feature table as one JSON list per image, for tools that read that layout."""
-    return records.pack_records(spread(dataset.feature_records(spark, sf_dir)))
+    return records.pack_records(dataset.feature_records(spark, sf_dir))
 
 
 def load_best_available(spark: SparkSession, sf_dir: str) -> DataFrame:

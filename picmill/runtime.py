@@ -1,6 +1,5 @@
 """What jobs need from the Spark session: shared scratch space, checkpoints and worker code."""
 
-import re
 import tempfile
 import uuid
 import zipfile
@@ -12,12 +11,18 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from picmill import storage
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Spark deletes a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember more keys than fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python line of every expression is most of the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,12 +42,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    current = context.getCheckpointDir() or ""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or current
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="picmill-")
-    if context.getCheckpointDir() is None:
+    if not current.startswith(storage.qualified(spark, folder)):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -63,20 +69,27 @@ def rebalance(df: DataFrame, tasks: int | None) -> DataFrame:
     return df.repartition(tasks) if tasks and tasks > 0 else df
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's estimate of the size of ``df``; for a scan, it follows the size of the files."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(df: DataFrame) -> int:
+    """The total size of the files and other sources that ``df`` reads."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` is below the size up to which the session broadcasts a side of a join."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def spread(df: DataFrame, tasks: int | None = None, like: DataFrame | None = None) -> DataFrame:
     """Make costly per-row work run in at least ``tasks`` tasks, one per core by default.
 
-    A large input already arrives in that many splits, so only small ones are shuffled. The size
-    of a join cannot be estimated; ``like`` then names the input that it is about as large as.
+    A large input already arrives in that many splits, so only small ones are shuffled. ``like``
+    names the input whose size counts, if ``df`` has others whose size is unknown.
     """
     if tasks is None:
         tasks = df.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(df if like is None else like) > tasks * _BYTES_PER_SCAN_TASK:
+    if input_bytes(df if like is None else like) > tasks * _BYTES_PER_SCAN_TASK:
         return df
     return rebalance(df, tasks)
 

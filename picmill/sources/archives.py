@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from picmill import storage
 from picmill.functions.paths import IMAGE_EXTENSIONS, below, file_name
-from picmill.runtime import checkpoint, map_batches, spread
-from picmill.schema import ARCHIVE_FILES, BINARY, BOOLEAN, STRING, struct
+from picmill.runtime import checkpoint, input_bytes, map_batches, spread
+from picmill.schema import ARCHIVE_FILES, BINARY, BOOLEAN, LONG, STRING, struct
 from picmill.sources.files import is_packed, read_folder
 
 SPLIT_BYTES = 256 * 2**20
@@ -34,7 +35,8 @@ _MEMBERS = struct(
     is_loose=BOOLEAN,
     content=BINARY,
     problem=STRING,
-).add("split_start", "long")
+    split_start=LONG,
+)
 
 # What zipfile raises on damaged data. Failures of the storage are left for Spark to retry.
 _DAMAGE = (BadZipFile, EOFError, RuntimeError, ValueError, zlib.error, lzma.LZMAError)
@@ -74,7 +76,13 @@ def read_archives(spark: SparkSession, location: str, split_bytes: int = SPLIT_B
         F.explode(starts).alias("split_start"),
     )
     splits = splits.withColumn("split_end", F.col("split_start") + split_bytes)
-    return splits.repartition(4 * spark.sparkContext.defaultParallelism)
+    return deal_splits(splits, splits)
+
+
+def deal_splits(splits: DataFrame, archives: DataFrame) -> DataFrame:
+    """Give each task about one split. A row that only names its bytes looks like no work to Spark."""
+    tasks = max(splits.sparkSession.sparkContext.defaultParallelism, input_bytes(archives) // SPLIT_BYTES)
+    return splits.repartition(tasks, "archive_name", "split_start")
 
 
 def _files_in(archive: ZipFile) -> list[ZipInfo]:
@@ -140,8 +148,9 @@ def _read(archive: ZipFile, info: ZipInfo) -> bytes:
     return archive.read(info)
 
 
-def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
-    schema = to_arrow_schema(_MEMBERS)
+def in_batches(rows: Iterable[dict], columns: StructType) -> Iterator[pa.RecordBatch]:
+    """Rows that have a ``content`` as Arrow batches of bounded size."""
+    schema = to_arrow_schema(columns)
     batch, size = [], 0
     for row in rows:
         batch.append(row)
@@ -153,12 +162,13 @@ def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _in_batches(
+    rows = (
         split | member._asdict()
         for batch in batches
         for split in batch.to_pylist()
         for member in members_of(split)
     )
+    return in_batches(rows, _MEMBERS)
 
 
 class Expansion(NamedTuple):

@@ -17,6 +17,7 @@ from picmill import storage
 from picmill.functions.paths import local_path
 from picmill.runtime import checkpoint, map_batches
 from picmill.schema import BINARY, CROP_FILES, IMAGE_FILES, LONG, STRING, TIMESTAMP, struct
+from picmill.sources.tables import write_table
 
 BINARY_FILES = struct(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
 
@@ -69,6 +70,14 @@ def read_files(spark: SparkSession, location: str) -> DataFrame:
     return as_files(read_folder(spark, location))
 
 
+def pack_folder(spark: SparkSession, folder: str, table: str) -> None:
+    """Pack the files that ``read_files`` sees in a real folder into a Parquet table."""
+    if not is_packed(table):
+        raise ValueError(f"The name of a packed folder must end in .parquet, unlike {table}.")
+    storage.require_apart(spark, [folder], [table])
+    write_table(read_files(spark, folder).select(*IMAGE_FILES.names).hint("rebalance"), table)
+
+
 def read_crop_files(spark: SparkSession, location: str) -> DataFrame:
     """A folder with one file per crop, as ``crop_path`` and ``content``."""
     if is_packed(location):

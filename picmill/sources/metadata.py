@@ -181,7 +181,7 @@ def read_metadata(
 
 
 def validate_metadata(files: DataFrame) -> DataFrame:
-    """Judge each file by what the join to images needs: 'error', 'warning' or 'ok'."""
+    """Check each file for what the join to images needs: 'error', 'warning' or 'ok'."""
     is_data = F.isnotnull("values")
     counts = (
         metadata_lines(files)

@@ -4,13 +4,16 @@ import functools
 import operator
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from picmill.functions.values import named
+from picmill import storage
+from picmill.functions.values import quoted
+from picmill.runtime import fresh_folder, input_bytes
 from picmill.schema import STRING
 
+_SMALL_INPUT_BYTES = 8 * 2**20
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -37,11 +40,22 @@ def arrange_by(df: DataFrame, by: str = "subreddit") -> DataFrame:
     """
     fits = _fits_folder_name(F.col(by))
     columns = {f"{by}_verbatim": F.when(~fits, F.col(by)), by: F.when(fits, F.col(by))}
+    if not df.isStreaming and input_bytes(df) <= _SMALL_INPUT_BYTES:
+        # Opening files is all the work here, and a rebalance would leave it to a single task.
+        return df.withColumns(columns).repartition(df.sparkSession.sparkContext.defaultParallelism, by)
     return df.withColumns(columns).hint("rebalance", by)
 
 
+def _require_replaceable(spark: SparkSession, location: str) -> None:
+    """Refuse a location that holds anything but an earlier output, lest a typo cost someone files."""
+    found = storage.exists(spark, location) and storage.any_data_file(spark, location)
+    if found and not found.rpartition("/")[2].startswith("part-"):
+        raise ValueError(f"{location} holds files that Spark did not write, such as {found}.")
+
+
 def write_table(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a Parquet table whole, whatever the session's overwrite mode."""
+    _require_replaceable(df.sparkSession, location)
     writer = df.write.option("partitionOverwriteMode", "static")
     writer.parquet(location, mode="overwrite", partitionBy=list(partition_by))
 
@@ -83,7 +97,7 @@ def read_partitioned(
         among_nulls = F.col(by).isNull() & functools.reduce(operator.or_, unfit, F.lit(False))
         rows = rows.where(F.col(by).isin(*groups) | among_nulls)
         rows = rows.where(F.coalesce(by, f"{by}_verbatim").isin(*groups))
-    return restore_group(rows, by).select(*map(named, schema.names))
+    return restore_group(rows, by).select(*map(quoted, schema.names))
 
 
 def save_table(df: DataFrame, location: str) -> DataFrame:
@@ -92,6 +106,11 @@ def save_table(df: DataFrame, location: str) -> DataFrame:
     return read_table(df.sparkSession, location, df.schema)
 
 
+def save_scratch(df: DataFrame) -> DataFrame:
+    """``save_table`` in the shared folder. Unlike a checkpoint, it tells later joins its true size."""
+    return save_table(df, fresh_folder(df.sparkSession, "scratch"))
+
+
 def save_partitioned(df: DataFrame, location: str, by: str = "subreddit") -> DataFrame:
     """``write_partitioned``, returning the table as it was written."""
     write_partitioned(df, location, by)
@@ -100,6 +119,7 @@ def save_partitioned(df: DataFrame, location: str, by: str = "subreddit") -> Dat
 
 def write_csv(df: DataFrame, location: str) -> None:
     """Replace a CSV dataset with a header."""
+    _require_replaceable(df.sparkSession, location)
     df.write.csv(location, mode="overwrite", lineSep="\n", **_CSV_DIALECT)
 
 

@@ -15,7 +15,7 @@ from picmill.models.base import Model, VisualModels
 from picmill.operators.ocr import ocr_images
 from picmill.operators.records import audit_json, explode_records
 from picmill.operators.visual import DEFAULT_CROP_ROOT, visual_records
-from picmill.schema import LONG, STRING, TIMESTAMP, struct
+from picmill.schema import IMAGE_FIELDS, LONG, STRING, TIMESTAMP, struct
 from picmill.sources.crops import CROP_STORE, store_rows
 from picmill.streaming.sinks import append_sink
 from picmill.streaming.sources import stream_table
@@ -73,25 +73,30 @@ def pair_with_posts(
         texts = texts.withWatermark("modified_at", lateness)
         visits = visits.withWatermark("scraped_at", lateness)
 
-    def slot(moment: Column) -> Column:
-        return F.floor(F.unix_seconds(moment) / max(1, 2 * int(within.total_seconds())))
+    reach = within // timedelta(microseconds=1)
+    saved, scraped = F.unix_micros("modified_at"), F.unix_micros("scraped_at")
+
+    def slot(micros: Column) -> Column:
+        return F.floor(micros / max(1, 2 * reach))
 
-    saved, scraped = F.col("modified_at"), F.col("scraped_at")
-    reachable = F.sequence(slot(scraped - within), slot(scraped + within))
     posts = (
         visits.where(F.isnotnull("filename"))
         .select("post_id", "scraped_at", "filename", "score")
         .dropDuplicates(["post_id", "scraped_at"])
-        .withColumn("post_slot", F.explode(reachable))
+        .withColumn("post_slot", F.explode(F.sequence(slot(scraped - reach), slot(scraped + reach))))
         .withColumnRenamed("filename", "post_filename")
     )
+    # Spark expires state by a range on the timestamps themselves. Their arithmetic follows the
+    # session's daylight saving time, so that range has a margin and microseconds decide.
+    margin = within + timedelta(days=1)
     is_pair = (
         (F.col("filename") == F.col("post_filename"))
         & (F.col("slot") == F.col("post_slot"))
-        & scraped.between(saved - within, saved + within)
+        & F.col("scraped_at").between(F.col("modified_at") - margin, F.col("modified_at") + margin)
+        & (F.abs(scraped - saved) <= reach)
     )
-    slotted = texts.select("path", "subreddit", "filename", "extracted_text", saved)
-    return slotted.withColumn("slot", slot(saved)).join(posts, is_pair).select(*TEXT_POST_PAIRS.names)
+    slotted = texts.select(*IMAGE_FIELDS, "extracted_text", "modified_at", slot(saved).alias("slot"))
+    return slotted.join(posts, is_pair).select(*TEXT_POST_PAIRS.names)
 
 
 def ocr_posts(

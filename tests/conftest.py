@@ -8,6 +8,8 @@ import pytest
 from picmill.runtime import build_session
 from tests.support.odd_dataset import write_empty_dataset, write_odd_dataset
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,8 +19,11 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Tests run thousands of tiny jobs, so start-up costs matter and peak speed does not.
+        "spark.driver.extraJavaOptions": QUICK_JVM,
+        "spark.sql.codegen.cache.maxEntries": "5000",
         # Results must not depend on either of these, so both are set to something unusual.
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
     session = build_session("picmill-tests", settings)

@@ -78,6 +78,12 @@ def test_no_theme_is_empty_when_one_vector_outweighs_all_others(spark):
     checked_theme_cost(cluster_themes(images)[0], paths, matrix, 20)
 
 
+def test_themes_of_a_few_heavy_vectors_and_some_rare_ones(spark):
+    matrix, _ = blobs([700] * 6 + [1] * 18, 0)
+    paths, images = as_images(spark, matrix)
+    assert checked_theme_cost(cluster_themes(images)[0], paths, matrix, 20) < 5
+
+
 def check_density(result, paths, matrix, subreddits, least_share):
     is_core, names = columns_in_order(result, paths, "is_core", "cluster_path")
     is_core, groups = is_core.astype(bool), np.unique(list(map(repr, subreddits)), return_inverse=True)[1]

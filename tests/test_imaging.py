@@ -32,6 +32,11 @@ def test_every_kind_of_png_decodes_to_its_pixels(width, height, layout, filters,
     assert np.array_equal(decode_picture(content), expected)
 
 
+def test_a_tall_png_is_decoded_in_bands():
+    picture = canvas(3, 2500)
+    assert np.array_equal(decode_picture(png_file(picture, 2, filters=(4, 3, 2))), picture)
+
+
 def test_encoding_is_lossless_for_a_view_of_a_picture():
     region = canvas()[3:20, 5:6]
     assert np.array_equal(brute_force.decode_png(png.encode(region)), region)

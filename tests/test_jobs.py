@@ -73,6 +73,13 @@ def test_a_job_refuses_to_write_over_its_input(spark, odd_tree, models, tmp_path
             extraction.visual_stage_job(spark, str(odd_tree), str(output), f"{tmp_path}/crops", models[0])
 
 
+@pytest.mark.parametrize("write", [tables.write_table, tables.write_csv])
+def test_a_write_only_replaces_an_earlier_output(spark, tmp_path, write):
+    with pytest.raises(ValueError, match="did not write"):
+        write(spark.range(1), write_tree(tmp_path, {"holiday/beach.png": meme()}))
+    assert list(read_tree(tmp_path)) == ["holiday/beach.png"]
+
+
 def test_a_restart_needs_no_detector_and_equals_an_uninterrupted_run(spark, odd_tree, models, tmp_path):
     run = spark, str(odd_tree), str(tmp_path)
     blind = replace(models[0], detection=Detection(MarkDetector(max_pixels=0)))

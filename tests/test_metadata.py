@@ -175,5 +175,6 @@ def test_further_metadata_columns_pass_through_to_the_text_table(spark, tmp_path
     result = jobs.ocr_metadata_job(spark, images, posts, f"{tmp_path}/out", MarkReader())
     good, bad = result.table.orderBy("filename").collect()
     assert result.facts == {"rows": 2}
-    assert (good.subreddit, good.extracted_text, good.flair, good.path_) == ("cats", "dog funny cat", "new", "p")
+    assert (good.subreddit, good.extracted_text) == ("cats", "dog funny cat")
+    assert (good.flair, good.path_) == ("new", "p")
     assert (bad.extracted_text, bad.failed) == ("", True) and "unreadable" in bad.error

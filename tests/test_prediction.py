@@ -84,7 +84,10 @@ def test_odd_rows_drop_no_image(spark, datasets, query, name):
     assert all(0 <= row["probability"] <= 1 for row in rows)
 
 
-@pytest.mark.parametrize(("fit", "score", "expected"), [(fit_logistic, 1, 0.0), (fit_boosted, 5000, 1.0), (fit_logistic, None, 0.5)])
+@pytest.mark.parametrize(
+    ("fit", "score", "expected"),
+    [(fit_logistic, 1, 0.0), (fit_boosted, 5000, 1.0), (fit_logistic, None, 0.5)],
+)
 def test_training_without_both_outcomes_predicts_its_rate(spark, datasets, tmp_path, fit, score, expected):
     records, posts = inputs(spark, datasets["odd"])
     posts = posts.where("post_id > 100").withColumn(
