@@ -11,10 +11,9 @@ from picmill.arrays import from_matrix, to_matrix, unit_rows
 from picmill.learning.cells import probes_needed, train_centres, trial_searches, with_closest_cells
 from picmill.learning.search import MAX_BROADCAST_QUERIES, best_matches, encode_queries, searchable
 from picmill.models.base import TextEncoder
-from picmill.operators.sampling import RECORD_KEY
 from picmill.operators.vector_math import map_vectors
 from picmill.runtime import checkpoint
-from picmill.schema import INT, LONG, STRING, VECTOR, struct
+from picmill.schema import INT, LONG, RECORD_KEY, STRING, VECTOR, struct
 from picmill.sources.tables import read_table, write_table
 
 _CELLS = struct(cell=LONG, centre=VECTOR, records=LONG, probes=INT)

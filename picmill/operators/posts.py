@@ -1,21 +1,14 @@
 """Links images to their posts. The file name is the only link, and it is not unique on either side."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from picmill.functions.text import WHITE_SPACE, lower_case, strip
 from picmill.functions.values import share_where
+from picmill.operators.records import newest_rows
 from picmill.operators.skew import left_join, lookup
 
 
-def newest_rows(df: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """Each key's row with the greatest ``version``, reduced before the shuffle."""
-    newest = F.max_by(F.struct(*df.drop(*key).columns), version).alias("newest")
-    return df.groupBy(*key).agg(newest).select(*key, "newest.*")
-
-
 def latest_visits(visits: DataFrame) -> DataFrame:
     """Each post as it was at its latest visit."""
     return newest_rows(visits, ["post_id"], "scraped_at")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from picmill.functions import boxes, json_lists, vectors
 from picmill.functions.text import has_text
+from picmill.operators.skew import lookup
 from picmill.schema import IMAGE_FIELDS, RECORD_FIELDS
 
 
@@ -101,7 +102,13 @@ def replace_images(stored: DataFrame, newer: DataFrame, replaced: DataFrame | No
     ``replaced`` may give the paths of ``newer`` in a form that is cheaper to compute.
     """
     paths = (newer if replaced is None else replaced).select("path")
-    return stored.join(paths, "path", "anti").unionByName(newer)
+    return lookup(stored, paths, "path", "anti").unionByName(newer)
+
+
+def newest_rows(df: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """Each key's row with the greatest ``version``, reduced before the shuffle."""
+    newest = F.max_by(F.struct(*df.drop(*key).columns), version).alias("newest")
+    return df.groupBy(*key).agg(newest).select(*key, "newest.*")
 
 
 def is_detection() -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from picmill.functions.paths import local_path
 from picmill.operators.records import real_detections, with_text
+from picmill.schema import RECORD_KEY
 
-RECORD_KEY = ("path", "detection_id")
 _MAX_FILTER_VALUES = 10_000
 
 

@@ -65,7 +65,7 @@ def lookup(
     keys_from: DataFrame | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Join ``df`` to a ``table`` that has at most one row per key.
+    """Join ``df`` to a ``table`` that has one row per key, or a few.
 
     ``scatter_by`` names columns that tell a key's rows apart. ``keys_from`` is a cheaper DataFrame
     in which the same keys are hot, for when ``df`` is costly to compute twice.

@@ -11,23 +11,16 @@ from picmill.arrays import from_matrix, to_matrix
 from picmill.functions import status
 from picmill.functions.paths import file_name
 from picmill.functions.text import first_text, join_tokens, strip, words
-from picmill.models.base import (
-    Model,
-    TextEncoder,
-    TextModels,
-    VisualModels,
-    call_isolated,
-    loaded,
-)
+from picmill.models.base import TextEncoder, TextModels, VisualModels, call_isolated, loaded
 from picmill.models.word_vectors import JoinedWordVectors
 from picmill.operators import pixels
 from picmill.operators.ocr import read_text
-from picmill.operators.records import select_present
+from picmill.operators.records import newest_rows, select_present
 from picmill.operators.skew import lookup
 from picmill.operators.vector_math import sum_vectors
 from picmill.operators.visual import describe_objects
 from picmill.runtime import checkpoint, ship_package
-from picmill.schema import INDEXED_RECORDS, VECTOR
+from picmill.schema import INDEXED_RECORDS, RECORD_KEY, VECTOR
 
 TEXTS_PER_CALL = 256
 
@@ -93,21 +86,6 @@ def embed_records(records: DataFrame, encoder: TextEncoder) -> DataFrame:
     return embed_text(records.withColumn("embedded_text", _best_text()), "embedded_text", encoder)
 
 
-def _with_crop_reading(records: DataFrame, crops: DataFrame, reader: Model, name: str) -> DataFrame:
-    """Add a struct with the text of each record's crop, or with the reader's failure on it."""
-    read = read_text(crops, reader).withColumn(
-        name, F.struct("text", "reader_error", "reader_traceback")
-    )
-    if "detection_id" in crops.columns:
-        key = ["path", "detection_id"]
-        return records.join(read.groupBy(*key).agg(F.max_by(name, "run").alias(name)), key, "left")
-    # Records without a crop are many; a shuffle on their null name would put them in one task.
-    scatter = F.when(F.isnull("crop_path"), F.xxhash64("path")).otherwise(0)
-    readings = read.select("crop_path", name, F.lit(0).cast("long").alias("_scatter"))
-    scattered = records.withColumn("_scatter", scatter)
-    return scattered.join(readings, ["crop_path", "_scatter"], "left").drop("_scatter")
-
-
 def add_text_features(
     records: DataFrame, images: DataFrame, crop_sources: list[DataFrame], models: TextModels
 ) -> DataFrame:
@@ -121,7 +99,13 @@ def add_text_features(
     joined = records.join(image_texts.select("path", F.col("text").alias("_whole")), "path", "left")
     readings = [f"_crop_{number}" for number in range(len(crop_sources))]
     for name, crops in zip(readings, crop_sources):
-        joined = _with_crop_reading(joined, crops, models.reader, name)
+        read = read_text(crops, models.reader)
+        reading = F.struct("text", "reader_error", "reader_traceback").alias(name)
+        if "detection_id" in crops.columns:
+            newest = newest_rows(read.select(*RECORD_KEY, "run", reading), RECORD_KEY, "run")
+            joined = joined.join(newest.drop("run"), list(RECORD_KEY), "left")
+        else:
+            joined = lookup(joined, read.select("crop_path", reading), "crop_path", "left", ["path"], records)
 
     crop = F.coalesce(*readings)
     failed = crop["reader_error"].isNotNull()

@@ -20,7 +20,7 @@ from picmill.plans.result import JobResult, finished, log
 from picmill.runtime import checkpoint, spread
 from picmill.schema import STAGE_A_FIELDS, STAGE_A_RECORDS, STRING, struct
 from picmill.sources.crops import read_crops, write_crops
-from picmill.sources.files import list_tree, read_crop_files, read_files, tree_root
+from picmill.sources.files import fetch_files, list_tree, read_crop_files, tree_root
 from picmill.sources.stages import read_stage
 from picmill.sources.tables import read_partitioned, read_table, save_partitioned
 
@@ -85,7 +85,7 @@ def text_stage_job(
 
     Crops come from the store ``crops``, from the folder ``crop_files``, or from both after a resume.
     Recognition runs in at least ``parallelism`` tasks. Only images that have records are read;
-    ``whole_tree`` promises that all have, which spares the join that picks them out.
+    ``whole_tree`` promises that all have, which spares picking them out.
     """
     storage.require_apart(spark, [stage_a, images, crops, crop_files], [output])
     readers = ((read_crops, crops), (read_crop_files, crop_files))
@@ -93,11 +93,12 @@ def text_stage_job(
     if not crop_sources:
         raise ValueError("The text stage needs a crop store or a folder of crop files.")
 
-    pictures = read_images(spark, images) if whole_tree else read_files(spark, images)
-    if not whole_tree:
-        pictures = pictures.join(read_table(spark, stage_a, struct(path=STRING)), "path", "semi")
+    if whole_tree:
+        pictures = spread(read_images(spark, images), parallelism)
+    else:
+        recorded = read_table(spark, stage_a, struct(path=STRING)).select("path").distinct()
+        pictures = fetch_files(images, recorded, parallelism)
     records = read_stage(spark, stage_a, STAGE_A_FIELDS)
-    pictures = spread(pictures, parallelism)
     enriched = text_features.add_text_features(records, pictures, crop_sources, models)
     return finished("text stage", save_partitioned(enriched, output), output=output)
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from picmill import storage
 from picmill.operators.records import explode_as_maps, select_present
-from picmill.operators.sampling import RECORD_KEY, annotation_sample
+from picmill.operators.sampling import annotation_sample
 from picmill.operators.virality import image_features
 from picmill.plans.result import JobResult, finished
 from picmill.runtime import checkpoint, spread
+from picmill.schema import RECORD_KEY
 from picmill.sources.stages import read_as_json, read_stage
 from picmill.sources.tables import save_partitioned, save_table, write_csv
 

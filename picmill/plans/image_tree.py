@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from picmill import storage
 from picmill.functions import paths
 from picmill.operators.catalog import flat_layout, images_per_subreddit
-from picmill.operators.posts import newest_rows
+from picmill.operators.records import newest_rows
 from picmill.operators.skew import lookup
 from picmill.plans.result import JobResult, finished
 from picmill.runtime import checkpoint, map_batches, spread

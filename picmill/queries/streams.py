@@ -20,7 +20,7 @@ from picmill.schema import (
 from picmill.sources.tables import read_partitioned, read_table
 from picmill.streaming import extraction, monitoring
 from picmill.streaming.sinks import read_upserted, run
-from picmill.streaming.sources import stream_images, stream_partitioned, stream_table
+from picmill.streaming.sources import over_all_cores, stream_images, stream_partitioned, stream_table
 
 _SHOWN_RECORD_COLUMNS = (
     *IMAGE_FIELDS,
@@ -46,7 +46,7 @@ def stream_visual_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The visual features of images, extracted as they arrive."""
     output, crops, state = _folders(spark, "stage_a", "crops", "state")
     models = dataset.visual_models(spark, sf_dir)
-    run(extraction.visual_stage(_images(spark, sf_dir), models, output, crops, state))
+    run(extraction.visual_stage(over_all_cores(_images(spark, sf_dir)), models, output, crops, state))
     records = read_partitioned(spark, output, STAGE_A_RECORDS)
     return dataset.with_emotion_scores(records.select(*IMAGE_FIELDS, *VISUAL_FIELDS))
 
@@ -55,7 +55,7 @@ def stream_ocr_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The text of arriving images, paired with visits to their posts within 72 hours."""
     output, state = _folders(spark, "pairs", "state")
     visits = _stream(spark, sf_dir, "post_metadata")
-    run(extraction.ocr_posts(_images(spark, sf_dir), visits, MarkReader(), output, state))
+    run(extraction.ocr_posts(over_all_cores(_images(spark, sf_dir)), visits, MarkReader(), output, state))
     return read_table(spark, output, extraction.TEXT_POST_PAIRS)
 
 
@@ -63,7 +63,7 @@ def stream_normalize_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The final table, kept current as text stage output arrives."""
     output, quarantine, state = _folders(spark, "features", "quarantine", "state")
     stage_b = stream_partitioned(spark, location(sf_dir, "features_raw"), STAGE_B_JSON)
-    run(extraction.normalize_features(stage_b, output, quarantine, state))
+    run(extraction.normalize_features(over_all_cores(stage_b), output, quarantine, state))
     return read_partitioned(spark, output, INDEXED_RECORDS).select(*_SHOWN_RECORD_COLUMNS)
 
 

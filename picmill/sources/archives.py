@@ -23,6 +23,7 @@ from picmill.functions.paths import IMAGE_EXTENSIONS, below, file_name
 from picmill.runtime import checkpoint, input_bytes, map_batches, spread
 from picmill.schema import ARCHIVE_FILES, BINARY, BOOLEAN, LONG, STRING, struct
 from picmill.sources.files import is_packed, read_folder
+from picmill.sources.tables import with_true_size
 
 SPLIT_BYTES = 256 * 2**20
 MAX_MEMBER_BYTES = 2**30
@@ -194,9 +195,8 @@ def expand_archives(
         {"size_bytes": F.length("content").cast("long"), "content_md5": F.md5("content")}
     )
     members = checkpoint(digest(members) if digest else members)
-    damaged = members.where(F.isnotnull("problem")).select(
-        F.col("archive_name").alias("bad_archive"), F.col("entry").alias("bad_entry"), "problem"
-    )
+    problems = members.where(F.isnotnull("problem")).select("archive_name", "entry", "problem")
+    damaged = with_true_size(problems.toDF("bad_archive", "bad_entry", "problem"))
     in_damaged_zip = (F.col("archive_name") == F.col("bad_archive")) & (
         F.isnull("bad_entry") | (F.col("entry") == F.col("bad_entry"))
     )

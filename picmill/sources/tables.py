@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from picmill import storage
 from picmill.functions.values import quoted
-from picmill.runtime import fresh_folder, input_bytes
+from picmill.runtime import fits_broadcast, fresh_folder, input_bytes
 from picmill.schema import STRING
 
 _SMALL_INPUT_BYTES = 8 * 2**20
@@ -107,10 +107,19 @@ def save_table(df: DataFrame, location: str) -> DataFrame:
 
 
 def save_scratch(df: DataFrame) -> DataFrame:
-    """``save_table`` in the shared folder. Unlike a checkpoint, it tells later joins its true size."""
+    """``save_table`` in the shared folder."""
     return save_table(df, fresh_folder(df.sparkSession, "scratch"))
 
 
+def with_true_size(df: DataFrame) -> DataFrame:
+    """``df`` such that a join broadcasts it if it really is small.
+
+    Spark takes a filtered table to be as large as the whole, and would shuffle the other side of
+    the join before finding out. Of a written table, it knows the size.
+    """
+    return df if fits_broadcast(df) else save_scratch(df)
+
+
 def save_partitioned(df: DataFrame, location: str, by: str = "subreddit") -> DataFrame:
     """``write_partitioned``, returning the table as it was written."""
     write_partitioned(df, location, by)

@@ -25,11 +25,6 @@ TEXT_POST_PAIRS = struct(
 )
 
 
-def _over_all_cores(stream: DataFrame) -> DataFrame:
-    """A batch is often a single file, which would keep just one core busy."""
-    return stream.repartition(stream.sparkSession.sparkContext.defaultParallelism, "path")
-
-
 def visual_stage(
     images: DataFrame,
     models: VisualModels,
@@ -43,7 +38,7 @@ def visual_stage(
     The models feed the crop store, and a second stream copies the records on from there, so both
     outputs are written exactly once while each picture is examined only once.
     """
-    records = visual_records(_over_all_cores(images), models, crop_root)
+    records = visual_records(images, models, crop_root)
     yield append_sink(store_rows(records, run=0), crops, f"{state}/crops")
     stored = stream_table(images.sparkSession, crops, CROP_STORE).select("record.*")
     yield append_sink(stored, output, f"{state}/records", by="subreddit")
@@ -53,10 +48,9 @@ def normalize_features(
     stage_b: DataFrame, output: str, quarantine: str, state: str
 ) -> Iterator[DataStreamWriter]:
     """Append arriving JSON to the final table, and set images without records aside with their JSON."""
-    images = _over_all_cores(stage_b)
-    records = explode_records(images, "features_json")
+    records = explode_records(stage_b, "features_json")
     yield append_sink(records, output, f"{state}/records", by="subreddit")
-    empty = audit_json(images, "features_json").where("records = 0").drop("records", "strays")
+    empty = audit_json(stage_b, "features_json").where("records = 0").drop("records", "strays")
     yield append_sink(empty.hint("rebalance"), quarantine, f"{state}/quarantine")
 
 
@@ -109,5 +103,5 @@ def ocr_posts(
     lateness: str | None = None,
 ) -> Iterator[DataStreamWriter]:
     """Append the text of arriving images paired with their posts, whichever arrives first."""
-    texts = ocr_images(_over_all_cores(images), reader)
+    texts = ocr_images(images, reader)
     yield append_sink(pair_with_posts(texts, visits, within, lateness), output, state)

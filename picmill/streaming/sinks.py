@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from picmill import storage
-from picmill.operators.posts import newest_rows
+from picmill.operators.records import newest_rows
 from picmill.sources.tables import arrange_by, read_table, write_table
 
 SHARDS = 1024

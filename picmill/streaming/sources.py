@@ -17,10 +17,15 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if storage.is_file(spark, location):
-        # A stream takes a folder or a pattern, so a single file is named by a pattern.
-        location = f"{location[:-1]}[{location[-1]}]"
-    return reader.parquet(location)
+    if not storage.is_file(spark, location):
+        return reader.parquet(location)
+    # A stream takes a folder or a pattern, so a single file is named by a pattern.
+    return reader.parquet(f"{location[:-1]}[{location[-1]}]")
+
+
+def over_all_cores(stream: DataFrame) -> DataFrame:
+    """Deal out batches that come in too few files to keep every core busy with costly work."""
+    return stream.repartition(stream.sparkSession.sparkContext.defaultParallelism, "path")
 
 
 def stream_partitioned(
