@@ -20,6 +20,7 @@ from picmill.learning.points import community_vectors, image_vectors
 from picmill.learning.search import batch_search, semantic_search
 from picmill.models.choice import ModelChoice
 from picmill.operators import catalog, ocr, reports, sentiment
+from picmill.operators.virality import image_features
 from picmill.plans import clusters, extraction, final_tables, image_tree, metadata, reruns, virality
 from picmill.plans.result import JobResult, finished, log
 from picmill.runtime import build_session, checkpoint
@@ -39,6 +40,11 @@ def command(function: Callable) -> Callable:
     return function
 
 
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.replace(tzinfo=moment.tzinfo or UTC)
+
+
 def _saved(job: str, df: DataFrame, output: str) -> JobResult:
     return finished(job, save_table(df, output), output=output)
 
@@ -319,8 +325,21 @@ def train(
     """Train and save a virality model on the images posted before an ISO date in UTC."""
     fit = prediction.fit_logistic if method == "logistic" else prediction.fit_boosted
     records, visits = read_stage(spark, features), read_table(spark, posts, schema.POST_VISITS)
-    moment = datetime.fromisoformat(cutoff)
-    return virality.train_job(records, visits, output, moment.replace(tzinfo=moment.tzinfo or UTC), fit)
+    return virality.train_job(records, visits, output, _moment(cutoff), fit)
+
+
+@command
+def predict(spark: SparkSession, model: str, features: str, posts: str, output: str):
+    """Write each image's probability of going viral according to a saved model."""
+    images = image_features(read_stage(spark, features), read_table(spark, posts, schema.POST_VISITS))
+    return _saved("predictions", prediction.ViralityModel.load(spark, model).score(images), output)
+
+
+@command
+def compare_features(spark: SparkSession, features: str, posts: str, cutoff: str, dimension: int = 384):
+    """Report how well visual features, text and both predict the images posted after a date."""
+    records, visits = read_stage(spark, features), read_table(spark, posts, schema.POST_VISITS)
+    return virality.compare_feature_sets_job(records, visits, _moment(cutoff), dimension)
 
 
 @command

@@ -7,7 +7,7 @@ joins happen afterwards, in Spark.
 """
 
 import functools
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, Protocol
 
 import numpy as np
@@ -44,6 +44,7 @@ from picmill.schema import (
 )
 
 BATCH_SIZE = 32
+_BATCH_BYTES = 128 * 2**20
 
 # Height x width x RGB bytes; None stands for an unreadable picture or an empty crop.
 Picture = np.ndarray | None
@@ -166,26 +167,35 @@ find_faces = functools.partial(Predict, value_type=ArrayType(EMOTION_SCORES))
 read_tokens = functools.partial(Predict, value_type=ArrayType(struct(text=STRING, conf=DOUBLE)))
 
 
-def _decode_or_none(content: bytes | None) -> tuple[Picture, str | None]:
-    try:
-        return decode_picture(content), None
-    except UnreadableImage as error:
-        return None, str(error)
+def _decoded(contents: Iterable[bytes | None], batch_size: int) -> Iterator[tuple[list, list]]:
+    """Batches of pictures, each with the list of why any of them is unreadable."""
+    pictures, errors, held_bytes = [], [], 0
+    for content in contents:
+        try:
+            picture, error = decode_picture(content), None
+            held_bytes += picture.nbytes
+        except UnreadableImage as problem:
+            picture, error = None, str(problem)
+        pictures.append(picture)
+        errors.append(error)
+        if len(pictures) == batch_size or held_bytes > _BATCH_BYTES:
+            yield pictures, errors
+            pictures, errors, held_bytes = [], [], 0
+    if pictures:
+        yield pictures, errors
 
 
 def examine(files: DataFrame, batch_size: int = BATCH_SIZE, **steps: Step) -> DataFrame:
     """Replace ``content`` by ``readable``, ``decode_error`` and one column per step.
 
-    Models see ``batch_size`` pictures at a time. Nothing is shuffled.
+    Models see ``batch_size`` pictures at a time, or fewer if they are very large. Nothing is shuffled.
     """
     result_type = struct(decode_error=STRING, **{name: s.result_type for name, s in steps.items()})
     arrow_type = to_arrow_type(result_type)
 
     def examine_pictures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for contents in batches:
-            for start in range(0, len(contents), batch_size):
-                chunk = contents.slice(start, batch_size).to_pylist()
-                pictures, errors = zip(*map(_decode_or_none, chunk))
+            for pictures, errors in _decoded(contents.to_pylist(), batch_size):
                 results = (step(pictures) for step in steps.values())
                 yield pa.array(list(zip(errors, *results)), arrow_type)
 

@@ -10,8 +10,8 @@ from picmill.operators.virality import image_features
 from picmill.plans.result import JobResult, finished
 from picmill.runtime import checkpoint, spread
 from picmill.schema import RECORD_KEY
-from picmill.sources.stages import read_as_json, read_stage
-from picmill.sources.tables import save_partitioned, save_table, write_csv
+from picmill.sources.stages import as_records, json_column, read_as_json, read_stored
+from picmill.sources.tables import is_partitioned, save_partitioned, save_table, write_csv
 
 ANNOTATION_COLUMNS = ("filename", "label", "ocr_text", "ocr_global_text")
 
@@ -19,7 +19,10 @@ ANNOTATION_COLUMNS = ("filename", "label", "ocr_text", "ocr_global_text")
 def normalize_features_job(spark: SparkSession, source: str, output: str) -> JobResult:
     """Write stage B's output as the final table: typed, wide and with one row per record."""
     storage.require_apart(spark, [source], [output])
-    table = save_partitioned(read_stage(spark, source), output)
+    rows = read_stored(spark, source)
+    # JSON may be dealt out anew for parsing, which mixes the subreddits.
+    is_grouped = is_partitioned(spark, source) and not json_column(rows)
+    table = save_partitioned(as_records(rows), output, is_grouped=is_grouped)
     return finished("final table", table, rows=table.count(), columns=table.columns)
 
 

@@ -99,6 +99,6 @@ def ocr_metadata_job(
     files = _joinable(metadata.read_metadata_files(spark, posts, kind))
     own_columns = texts.drop("subreddit", "filename").columns
     columns = metadata.value_columns(_names(files, ["filename", *types]), own_columns, types)
-    joined = join_metadata(texts, metadata.metadata_rows(files).select(*columns))
+    joined = join_metadata(texts, checkpoint(metadata.metadata_rows(files).select(*columns)))
     table = save_partitioned(joined, output)
     return finished("text with metadata", table, rows=table.count())

@@ -16,8 +16,8 @@ from picmill.plans.result import JobResult, finished
 from picmill.schema import IMAGE_FIELDS, INDEXED_RECORDS, STAGE_A_RECORDS
 from picmill.sources.crops import write_crops
 from picmill.sources.files import fetch_files
-from picmill.sources.stages import as_records, json_column, read_stage, stored_layout
-from picmill.sources.tables import read_partitioned, save_partitioned, write_partitioned
+from picmill.sources.stages import as_records, json_column, read_stage, read_stored, stored_layout
+from picmill.sources.tables import read_partitioned, save_partitioned, with_true_size, write_partitioned
 
 
 def _finished_images(checkpoint: DataFrame) -> DataFrame:
@@ -79,7 +79,8 @@ def merge_rerun_job(spark: SparkSession, final: str, rerun: str, output: str) ->
     """
     storage.require_apart(spark, [final, rerun], [output])
     stored = read_stage(spark, final).withColumn("origin", F.lit("stored"))
-    rerun_rows = read_partitioned(spark, rerun, stored_layout(spark, rerun))
+    rerun_rows = read_stored(spark, rerun)
     newer = as_records(rerun_rows).withColumn("origin", F.lit("rerun"))
-    merged = replace_images(stored, newer, as_records(rerun_rows, fields=[]))
+    replaced = with_true_size(as_records(rerun_rows, fields=[]).select("path").distinct())
+    merged = replace_images(stored, newer, replaced)
     return finished("merged rerun", save_partitioned(merged, output), output=output)

@@ -100,6 +100,7 @@ def ship_package(spark: SparkSession) -> None:
     package = Path(__file__).parent
     if context.applicationId in _shipped_to or not package.is_dir():
         return
+    # Spark serves the bundle to the executors from its own folder, and clears that on exit.
     staging = tempfile.mkdtemp(dir=SparkFiles.getRootDirectory())
     bundle = Path(staging, f"{package.name}-{uuid.uuid4().hex}.zip")
     with zipfile.ZipFile(bundle, "w") as archive:

@@ -77,7 +77,7 @@ def with_column_names(files: DataFrame) -> DataFrame:
 def metadata_lines(files: DataFrame) -> DataFrame:
     """One row per CSV record: ``path``, the file's ``column_names`` and the record's ``values``.
 
-    Each file also has exactly one row with null ``values``, which stands for its header. Records
+    Each file also has exactly one row without values, marked ``is_header``. Records
     are dealt out in chunks, so one large file keeps all cores busy.
     """
     lines = with_column_names(files).select(
@@ -92,13 +92,14 @@ def metadata_lines(files: DataFrame) -> DataFrame:
     return (
         spread(chunked)
         .select("path", "column_names", F.explode("chunk").alias("record"))
-        .select("path", "column_names", csv_text.fields("record").alias("values"))
+        .withColumns({"is_header": F.isnull("record"), "values": csv_text.fields("record")})
+        .drop("record")
     )
 
 
 def metadata_rows(files: DataFrame) -> DataFrame:
     """The rows of ``metadata_lines`` that hold data."""
-    return metadata_lines(files).where(F.isnotnull("values"))
+    return metadata_lines(files).where(~F.col("is_header"))
 
 
 def value_of(name: str) -> Column:
@@ -146,11 +147,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     values = (
         metadata_lines(files)
         .withColumn("column_name", F.explode(F.array_distinct("column_names")))
-        .select(
-            name,
-            F.isnull("values").alias("is_header"),
-            csv_text.field_named("column_names", "values", name).alias("value"),
-        )
+        .select(name, "is_header", csv_text.field_named("column_names", "values", name).alias("value"))
     )
     counts = values.groupBy(name).agg(
         F.count_if("is_header").alias("files"),
@@ -182,7 +179,7 @@ def read_metadata(
 
 def validate_metadata(files: DataFrame) -> DataFrame:
     """Check each file for what the join to images needs: 'error', 'warning' or 'ok'."""
-    is_data = F.isnotnull("values")
+    is_data = ~F.col("is_header")
     counts = (
         metadata_lines(files)
         .groupBy("path", "column_names")

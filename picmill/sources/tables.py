@@ -31,15 +31,18 @@ def _fits_folder_name(value: Column) -> Column:
     )
 
 
-def arrange_by(df: DataFrame, by: str = "subreddit") -> DataFrame:
+def arrange_by(df: DataFrame, by: str = "subreddit", is_grouped: bool = False) -> DataFrame:
     """Prepare rows for a write that is partitioned by the text column ``by``.
 
     The rebalance gives a small community one file and splits a large one over many tasks. Values
     that a folder name cannot carry, such as '', go to the folder of nulls and are kept in a column
-    of their own, from which ``read_partitioned`` restores them.
+    of their own, from which ``read_partitioned`` restores them. Rows that come from such a table
+    already lie together; ``is_grouped`` spares them the shuffle.
     """
     fits = _fits_folder_name(F.col(by))
     columns = {f"{by}_verbatim": F.when(~fits, F.col(by)), by: F.when(fits, F.col(by))}
+    if is_grouped:
+        return df.withColumns(columns)
     if not df.isStreaming and input_bytes(df) <= _SMALL_INPUT_BYTES:
         # Opening files is all the work here, and a rebalance would leave it to a single task.
         return df.withColumns(columns).repartition(df.sparkSession.sparkContext.defaultParallelism, by)
@@ -60,9 +63,9 @@ def write_table(df: DataFrame, location: str, partition_by: Sequence[str] = ())
     writer.parquet(location, mode="overwrite", partitionBy=list(partition_by))
 
 
-def write_partitioned(df: DataFrame, location: str, by: str = "subreddit") -> None:
+def write_partitioned(df: DataFrame, location: str, by: str = "subreddit", is_grouped: bool = False) -> None:
     """Replace a Parquet table that has one folder per value of ``by``."""
-    write_table(arrange_by(df, by), location, [by])
+    write_table(arrange_by(df, by, is_grouped), location, [by])
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -70,6 +73,11 @@ def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).parquet(location)
 
 
+def is_partitioned(spark: SparkSession, location: str, by: str = "subreddit") -> bool:
+    """Whether a table has one folder per value of ``by``."""
+    return f"/{by}=" in (storage.any_data_file(spark, location) or "")
+
+
 def restore_group(rows: DataFrame, by: str = "subreddit") -> DataFrame:
     """Undo ``arrange_by`` on rows that were read with ``stored_schema``."""
     return rows.withColumn(by, F.coalesce(by, f"{by}_verbatim")).drop(f"{by}_verbatim")
@@ -120,9 +128,11 @@ def with_true_size(df: DataFrame) -> DataFrame:
     return df if fits_broadcast(df) else save_scratch(df)
 
 
-def save_partitioned(df: DataFrame, location: str, by: str = "subreddit") -> DataFrame:
+def save_partitioned(
+    df: DataFrame, location: str, by: str = "subreddit", is_grouped: bool = False
+) -> DataFrame:
     """``write_partitioned``, returning the table as it was written."""
-    write_partitioned(df, location, by)
+    write_partitioned(df, location, by, is_grouped)
     return read_partitioned(df.sparkSession, location, df.schema, by=by)
 
 

@@ -11,7 +11,7 @@ from picmill.functions.text import WHITE_SPACE
 from picmill.operators.medians import aggregate_with_median
 from picmill.operators.reports import approximate_distinct_counts
 from picmill.operators.skew import left_join, lookup
-from picmill.queries import reports
+from picmill.queries import corpus, extraction, metadata, reports, stages, virality
 from tests.support.compare import assert_same_rows, read_rows, rows_of
 
 
@@ -57,6 +57,25 @@ def test_a_left_join_splits_keys_that_are_hot_on_either_side(spark, as_if_large)
     assert largest_share(joined) < 0.25
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        corpus.flatten_layout_job,
+        corpus.ingest_archives_job,
+        extraction.text_stage_job,
+        metadata.unmatched_images,
+        metadata.metadata_match_report,
+        stages.merge_rerun_features,
+        virality.label_virality,
+        virality.ocr_text_sentiment,
+    ],
+)
+def test_queries_give_the_same_rows_when_nothing_can_be_broadcast(spark, datasets, request, query):
+    expected = rows_of(query(spark, datasets["odd"]))
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(query(spark, datasets["odd"]), expected)
+
+
 def test_medians_are_exact_across_slices(spark, as_if_large):
     chance = random.Random(3)
     groups = {str(size): [chance.random() for _ in range(size)] for size in (1, 2, 3, 4, 1000, 1001)}
