@@ -26,7 +26,10 @@ _MIN_SCORED = 2000
 
 
 def _unit(rows: DataFrame) -> DataFrame:
-    return map_vectors(rows, "vector", "vector", lambda m: unit_rows(m).astype(np.float32), "array<float>")
+    def scale(vectors: np.ndarray) -> np.ndarray:
+        return unit_rows(vectors).astype(np.float32)
+
+    return map_vectors(rows, "vector", "vector", scale, "array<float>")
 
 
 def build_index(records: DataFrame, location: str, dimension: int, recall: float = 0.98) -> None:

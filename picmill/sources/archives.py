@@ -135,7 +135,7 @@ def _inner_members(outer: ZipFile, entry: ZipInfo, span: range) -> Iterator[Memb
     subreddit = entry.filename.rpartition("/")[2].removesuffix(".zip")
     try:
         in_memory = not splittable and entry.file_size <= SPLIT_BYTES
-        inner = ZipFile(io.BytesIO(outer.read(entry)) if in_memory else outer.open(entry))
+        inner = ZipFile(io.BytesIO(_read(outer, entry)) if in_memory else outer.open(entry))
         for info in _files_in(inner):
             if not splittable or entry.header_offset + info.header_offset in span:
                 yield Member(entry.filename, info.filename, subreddit, False, _read(inner, info))
@@ -146,7 +146,13 @@ def _inner_members(outer: ZipFile, entry: ZipInfo, span: range) -> Iterator[Memb
 def _read(archive: ZipFile, info: ZipInfo) -> bytes:
     if info.file_size > MAX_MEMBER_BYTES:
         raise BadZipFile(f"{info.filename} is too large to be one value of a table")
-    return archive.read(info)
+    try:
+        return archive.read(info)
+    except OSError as error:
+        # This is how bzip2 reports damage; any other OSError comes from the storage.
+        if str(error) == "Invalid data stream":
+            raise BadZipFile(f"{info.filename} is damaged") from error
+        raise
 
 
 def in_batches(rows: Iterable[dict], columns: StructType) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from picmill import storage
 from picmill.functions.paths import below, local_path, stays_inside
 from picmill.runtime import checkpoint, map_batches, spread
 from picmill.schema import BINARY, CROP_FILES, IMAGE_FILES, LONG, STRING, TIMESTAMP, struct
-from picmill.sources.tables import with_true_size, write_table
+from picmill.sources.tables import save_scratch, with_true_size, write_table
 
 BINARY_FILES = struct(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
 _FILES_PER_BATCH = 32
@@ -132,7 +132,8 @@ def list_tree(spark: SparkSession, location: str) -> DataFrame:
     folders = spark.range(1).select(F.lit(storage.qualified(spark, location)).alias("path"))
     while not folders.isEmpty():
         dealt = folders.repartition(spark.sparkContext.defaultParallelism)
-        entries = checkpoint(
+        # Of a written table Spark knows the size, so it won't take a huge listing for a small one.
+        entries = save_scratch(
             map_batches(dealt, _list_folders, "path string, size_bytes long, is_folder boolean")
         )
         levels.append(entries.where(~F.col("is_folder")))

@@ -14,13 +14,15 @@ QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePara
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Tests run thousands of tiny jobs, so start-up costs matter and peak speed does not.
         "spark.driver.extraJavaOptions": QUICK_JVM,
+        "spark.default.parallelism": "3",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.codegen.cache.maxEntries": "5000",
         # Results must not depend on either of these, so both are set to something unusual.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -47,6 +47,20 @@ def test_an_archive_above_two_gigabytes(spark, tmp_path):
     assert found == [("big.zip", "cats", meme(1)), ("big.zip", "dogs", meme(2))]
 
 
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2])
+def test_damage_anywhere_is_a_reported_problem_and_never_wrong_bytes(method):
+    def members(content):
+        return list(archives.members_of({"content": content, "split_start": 0, "split_end": len(content)}))
+
+    inner = zip_file(("a.png", b"picture " * 9), compression=method)
+    whole = zip_file(("cats.zip", inner), compression=method)
+    for place in range(len(whole)):
+        assert any(member.problem for member in members(whole[:place]))
+        for mask in (1, 128, 255):
+            damaged = whole[:place] + bytes([whole[place] ^ mask]) + whole[place + 1 :]
+            assert all(member.problem or member.content == b"picture " * 9 for member in members(damaged))
+
+
 def test_decode_archive_images(spark, folder):
     result = {tuple(row.values())[:3]: row for row in rows_of(corpus.decode_archive_images(spark, folder))}
     files = brute_force.archive_files(folder)

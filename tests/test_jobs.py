@@ -5,6 +5,7 @@ import os
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 
 from picmill import storage
 from picmill.models.base import Detection
@@ -100,6 +101,23 @@ def test_a_restart_needs_no_detector_and_equals_an_uninterrupted_run(spark, odd_
         extraction.two_stage_job(*run, *models, skip_a=True)
 
 
+def test_workers_that_die_lose_and_repeat_nothing(spark, odd_tree, models, tmp_path):
+    class Crashing:
+        device = "cpu"
+
+        def load(self):
+            detect = MarkDetector().load()
+            return lambda pictures: detect(pictures) if TaskContext.get().attemptNumber() else os._exit(1)
+
+    crashing = replace(models[0], detection=replace(models[0].detection, detector=Crashing()))
+    troubled, calm = (
+        extraction.two_stage_job(spark, str(odd_tree), f"{tmp_path}/{n}", visual, models[1], skip_b=True)
+        for n, visual in enumerate((crashing, models[0]))
+    )
+    assert_same_rows(troubled.table, rows_of(calm.table))
+    assert read_crops(spark, f"{tmp_path}/0/crops").count() == calm.table.where("detection_id >= 0").count()
+
+
 def test_resuming_keeps_stored_rows_and_resuming_again_changes_no_record(spark, datasets, models, tmp_path):
     images, stopped = location(datasets["odd"], "image_files"), location(datasets["odd"], "stage_a_raw")
     once, twice, crops = (f"{tmp_path}/{name}" for name in ("once", "twice", "crops"))

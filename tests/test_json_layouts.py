@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 
 from picmill.operators import records
 from picmill.queries import stages
@@ -43,6 +44,28 @@ def test_the_last_of_a_repeated_key_counts(spark):
     assert [row.label for row in records.explode_records(images, "features_json").collect()] == ["b", "b"]
 
 
+def test_randomly_damaged_lists_give_the_records_that_a_strict_parser_finds(spark):
+    # The damage is made up: every cut, and single characters dropped, replaced or inserted.
+    whole = json.dumps([{"label": 'a"]', "conf": 0.5, "bbox": [1, 2]}, "x", {"e": {"f": None}, "conf": 2}])
+    chance = random.Random(0)
+    texts = []
+    for text in (whole, whole.replace('"x", ', "")):
+        for place in range(len(text)):
+            texts += [text[:place], text[place:]]
+            for new in ["", *chance.sample('[]{}",:\\ 0.e-\n', 5)]:
+                texts += [text[:place] + new + text[place + skip :] for skip in (0, 1)]
+    images = spark.createDataFrame([(text, "s", "f", text) for text in set(texts)], STAGE_B_JSON)
+    expected = [
+        {"path": text, "record_index": place, "label": record.get("label"), "conf": record.get("conf")}
+        for text in set(texts)
+        for place, record in brute_force.json_objects(text)
+    ]
+    parsed = records.explode_records(images, "features_json")
+    assert_same_rows(parsed.select("path", "record_index", "label", "conf"), expected)
+    counts = [{"path": text, "records": len(brute_force.json_objects(text))} for text in set(texts)]
+    assert_same_rows(records.audit_json(images, "features_json").select("path", "records"), counts)
+
+
 def test_packing_and_parsing_gives_the_records_back(spark, folder):
     packed = stages.pack_records(spark, folder)
     stored = read_rows(folder, "feature_records")
