@@ -27,6 +27,7 @@ _SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _BYTES_PER_SCAN_TASK = 128 * 2**20
+_IMPLAUSIBLE_BYTES = 2**100
 _shipped_to: set[str] = set()
 
 
@@ -58,8 +59,19 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def save_scratch(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table in the shared folder and read it back; Spark then knows its size."""
+    location = fresh_folder(df.sparkSession, "scratch")
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
+    # A checkpoint inherits its plan's size estimate, and every join multiplies estimates. In a loop
+    # they would soon have thousands of digits, so a written table resets them.
+    if estimated_bytes(df) > _IMPLAUSIBLE_BYTES:
+        return save_scratch(df)
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
@@ -75,10 +87,15 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark expects ``df`` to have."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is below the size up to which the session broadcasts a side of a join."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(df) <= limit
 
 
 def spread(df: DataFrame, tasks: int | None = None, like: DataFrame | None = None) -> DataFrame:

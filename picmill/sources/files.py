@@ -16,9 +16,9 @@ from pyspark.sql.types import StructType
 
 from picmill import storage
 from picmill.functions.paths import below, local_path, stays_inside
-from picmill.runtime import checkpoint, map_batches, spread
+from picmill.runtime import checkpoint, map_batches, save_scratch, spread
 from picmill.schema import BINARY, CROP_FILES, IMAGE_FILES, LONG, STRING, TIMESTAMP, struct
-from picmill.sources.tables import save_scratch, with_true_size, write_table
+from picmill.sources.tables import with_true_size, write_table
 
 BINARY_FILES = struct(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
 _FILES_PER_BATCH = 32

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from picmill import storage
 from picmill.functions.values import quoted
-from picmill.runtime import fits_broadcast, fresh_folder, input_bytes
+from picmill.runtime import fits_broadcast, input_bytes, save_scratch
 from picmill.schema import STRING
 
 _SMALL_INPUT_BYTES = 8 * 2**20
@@ -114,11 +114,6 @@ def save_table(df: DataFrame, location: str) -> DataFrame:
     return read_table(df.sparkSession, location, df.schema)
 
 
-def save_scratch(df: DataFrame) -> DataFrame:
-    """``save_table`` in the shared folder."""
-    return save_table(df, fresh_folder(df.sparkSession, "scratch"))
-
-
 def with_true_size(df: DataFrame) -> DataFrame:
     """``df`` such that a join broadcasts it if it really is small.
 

@@ -95,6 +95,14 @@ def test_only_small_inputs_are_spread(spark):
     assert "Exchange" not in physical_plan(runtime.rebalance(spark.range(10), 0))
 
 
+def test_size_estimates_stay_bounded_in_a_loop_of_joins(spark):
+    numbers = spark.range(10)
+    for _ in range(12):
+        numbers = runtime.checkpoint(numbers.join(numbers, "id"))
+    assert runtime.estimated_bytes(numbers).bit_length() <= 101
+    assert numbers.count() == 10
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert runtime.fresh_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir") + "/test-")
 
