@@ -1,5 +1,6 @@
 """What jobs need from the Spark session: shared scratch space, checkpoints and worker code."""
 
+import contextlib
 import tempfile
 import uuid
 import zipfile
@@ -26,6 +27,8 @@ _SESSION_SETTINGS = {
     # Recording the Python line of every expression is most of the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Once a result is stored, the shuffle files that led to it only take up disk.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _BYTES_PER_SCAN_TASK = 128 * 2**20
 _IMPLAUSIBLE_BYTES = 2**100
 _shipped_to: set[str] = set()
@@ -59,10 +62,24 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextlib.contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to what runs inside the block, and restore the session's own afterwards."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def save_scratch(df: DataFrame) -> DataFrame:
     """Write ``df`` as a table in the shared folder and read it back; Spark then knows its size."""
     location = fresh_folder(df.sparkSession, "scratch")
-    df.write.parquet(location)
+    with session_settings(df.sparkSession, _RELEASE_SHUFFLES):
+        df.write.parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
@@ -73,7 +90,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if estimated_bytes(df) > _IMPLAUSIBLE_BYTES:
         return save_scratch(df)
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    with session_settings(df.sparkSession, _RELEASE_SHUFFLES):
+        # Spark reads the setting when a DataFrame is made, hence the new one.
+        return df.select("*").checkpoint()
 
 
 def rebalance(df: DataFrame, tasks: int | None) -> DataFrame:
