@@ -7,11 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from picmill.operators.skew import lookup
 from picmill.runtime import checkpoint, map_batches
 
-# One task handles this many edges in a fraction of a second.
-LOCAL_EDGES = 1_000_000
+# A task contracts this many edges at a time, which bounds its memory.
+EDGES_PER_STEP = 1_000_000
 _EDGES = "node long, other long"
 
 
@@ -54,33 +53,26 @@ def _to_stars(limit: int):
     return shrink
 
 
-def _renamed(df: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their entry in ``names``, if they have one."""
-    joined = lookup(df, names.toDF(column, "_name"), column, scatter_by=df.columns)
-    return joined.withColumn(column, F.coalesce("_name", column)).select(*df.columns)
-
-
-def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_step: int = EDGES_PER_STEP) -> DataFrame:
     """``node`` and ``component`` for edges between ``node`` and ``other``.
 
-    A component is named by one of its nodes, and a node without a row names its own. Each pass
-    merges every node into the first node of its neighbourhood in a random order, which shrinks even
-    a long chain by a constant factor. Once at most ``local_edges`` are left, one task finishes.
+    A component is named by its least node, which has no row of its own. Rounds alternate the two
+    steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): tie together the
+    lesser neighbours of each node, then let each node skip its parent. They end when only stars are
+    left. No step gathers a component, and adaptive execution splits the join on a huge one.
     """
-    merges = []
-    edges = edges.select("node", "other")
+    shrink = _to_stars(edges_per_step)
+    edges = map_batches(edges.select("node", "other"), shrink, _EDGES)
     while True:
-        edges = checkpoint(map_batches(edges, _to_stars(local_edges), _EDGES))
-        if edges.count() <= local_edges:
-            break
-        around = F.explode(F.array("node", "other")).alias("near")
-        priority = F.struct(F.xxhash64(F.lit(len(merges)), "near"), "near")
-        both_ways = edges.union(edges.select("other", "node")).select("node", around)
-        merges.append(checkpoint(both_ways.groupBy("node").agg(F.min_by("near", priority))))
-        merged = _renamed(checkpoint(_renamed(edges, "node", merges[-1])), "other", merges[-1])
-        edges = merged.where("node != other").distinct()
-
-    names = map_batches(edges.coalesce(1), _to_stars(local_edges), _EDGES).toDF("node", "component")
-    for merge in reversed(merges):
-        names = checkpoint(_renamed(merge.toDF("node", "component"), "component", names))
-    return names
+        by_node = edges.repartition("node").sortWithinPartitions("node")
+        edges = checkpoint(map_batches(by_node, shrink, _EDGES))
+        ends = edges.selectExpr("stack(2, node, other, other, NULL) AS (other, parent)")
+        roles = ends.groupBy("other").agg(
+            F.min("parent").alias("parent"), F.count("*").alias("mentions")
+        )
+        # In a star, a node with a parent is mentioned by that one edge alone.
+        unsettled = checkpoint(roles.where("parent IS NOT NULL AND mentions > 1"))
+        if unsettled.isEmpty():
+            return edges.toDF("node", "component")
+        skipping = edges.join(unsettled, "other", "left")
+        edges = skipping.select("node", F.coalesce("parent", "other").alias("other"))
