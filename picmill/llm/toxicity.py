@@ -2,15 +2,16 @@
 
 Two models that are trained apart differ on every rare expression by chance, and that noise drowns
 the few words that matter. So an expression keeps its class's own count only if the classes clearly
-use it differently; all others take the count of both classes together. Both models finally back off
-to one shared distribution.
+use it differently; all others back off to the counts that both classes share.
 
-A long word is two tokens, its stem and then itself, so that unseen forms of an insult count as well.
+Tokens are words. Words that start with a stem which marks toxic text are all one token, so that rare
+and unseen forms of an insult count as well.
 """
 
 import dataclasses
 import functools
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,11 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from picmill.llm.frames import Columns, annotate, map_texts, most_frequent
-from picmill.llm.texts import ALPHANUMERIC, Texts, chain, count_distinct, mix, offsets_of
+from picmill.llm.texts import ALPHANUMERIC, Texts, Words, chain, count_distinct, mix, offsets_of, ranges
 from picmill.runtime import checkpoint
 
 CLASSES = ("ordinary", "toxic")
-STEM_BYTES = 4
+SHORTEST_STEM, LONGEST_STEM = 4, 16
 DISCOUNT = 0.75
 # The classes differ on an expression if a likelihood-ratio test on its documents gives this much
 # (p < 0.0001), and if its rate in one class is this many times that in the other.
@@ -33,6 +34,7 @@ MIN_EVIDENCE = 15.14
 MIN_RATE_RATIO = 5.0
 
 _START = 0
+_NOTHING = pd.Index([], np.uint64)
 _COPY_KEYS = ("copy_key_1", "copy_key_2")
 
 
@@ -40,10 +42,12 @@ _COPY_KEYS = ("copy_key_1", "copy_key_2")
 class ToxicityModel:
     """``P(token | previous) = direct[bigram] + backoff[previous] * unigram[token]`` for each class.
 
-    The tables have one column per class, and a last row for whatever their index lacks. A text
-    scores 0.5 where its log-likelihood ratio per token is ``threshold``.
+    The tables have one column per class, and a last row for whatever their index lacks. ``stems``
+    are in rising order of toxicity. A text scores 0.5 where its log-likelihood ratio per token is
+    ``threshold``.
     """
 
+    stems: pd.Index
     tokens: pd.Index
     unigram: np.ndarray
     backoff: np.ndarray
@@ -53,7 +57,7 @@ class ToxicityModel:
 
     def log_ratios(self, texts: Texts) -> np.ndarray:
         """For each text, the toxic minus the ordinary log-likelihood per token; 0 without tokens."""
-        previous, tokens, rows = _tokenise(texts)
+        previous, tokens, rows = _bigrams(texts, self.stems)
         places = self.tokens.get_indexer(tokens)
         start = self.tokens.get_indexer(np.array([_START], np.uint64))
         before = np.where(previous == _START, start, np.roll(places, 1))
@@ -69,21 +73,20 @@ def train_toxicity_model(
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     At most ``sample_per_class`` ids of each class, chosen by hash, are used, and copies among their
-    texts count once. The model holds at most ``max_entries`` tokens and as many bigrams; the mass
-    of rarer ones goes to the backoff. The threshold is the one that errs least on the sample.
+    texts count once. The model holds at most ``max_entries`` each of stems, tokens and bigrams;
+    the mass of rarer ones goes to the backoff. The threshold errs least on the sample.
 
     Null ids, texts and labels are ignored, and an id with both labels is toxic. Without words of
     both classes, the model scores everything 0.
     """
     sample = checkpoint(_without_copies(_sample(docs, labels, sample_per_class)))
-    tokens = checkpoint(_count(sample, ["token"]))
-    sizes = tokens.agg(*(F.sum(name) for name in CLASSES)).first()
+    words = annotate(sample, lambda texts: {"words": _words(Texts.of(texts)).counts}, "words long")
+    sizes = words.selectExpr("sum(words * (1 - label))", "sum(words * label)").first()
     if not all(sizes):
-        nothing, ones = pd.Index([], np.uint64), np.ones((1, 2), np.float32)
-        return ToxicityModel(nothing, ones, ones, nothing, 0 * ones)
+        return ToxicityModel(_NOTHING, _NOTHING, np.ones((1, 2)), np.ones((1, 2)), _NOTHING, np.zeros((1, 2)))
 
     shares = {name: size / sum(sizes) for name, size in zip(CLASSES, sizes)}
-    model = _estimate(tokens, _count(sample, ["previous", "token"]), shares, max_entries)
+    model = _estimate(sample, _toxic_stems(sample, shares, max_entries), shares, max_entries)
     scored = score_toxicity(sample, model).select("label", "log_ratio").toArrow()
     threshold = _best_threshold(scored["log_ratio"].to_numpy(), scored["label"].to_numpy())
     return dataclasses.replace(model, threshold=threshold)
@@ -109,18 +112,37 @@ def _score(shared: Broadcast, column: pa.Array) -> Columns:
     return {"log_ratio": ratios, "score": scores, "predicted": scores >= 0.5}
 
 
-def _tokenise(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token: the hash of the one before it, its own hash, and its text."""
-    words = texts.lower().words(ALPHANUMERIC)
-    stems = dataclasses.replace(words, ends=np.minimum(words.ends, words.starts + STEM_BYTES))
-    places = offsets_of(1 + (stems.ends < words.ends))
-    tokens = np.empty(places[-1], np.uint64)
-    tokens[places[:-1]] = ~stems.hashes()
-    tokens[places[1:] - 1] = words.hashes()
-    counts = np.diff(places[words.offsets])
+def _words(texts: Texts) -> Words:
+    return texts.lower().words(ALPHANUMERIC)
+
+
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's number among the distinct ones, and one place at which each of those occurs."""
+    codes, distinct = pd.factorize(hashes)
+    places = np.empty(len(distinct), np.int64)
+    places[codes] = np.arange(len(codes))
+    return codes, places
+
+
+def _prefixes(words: Words, chosen: np.ndarray) -> Words:
+    """The possible stems of the chosen words, grouped by word as words are grouped by text."""
+    longest = np.minimum(words.ends[chosen] - words.starts[chosen], LONGEST_STEM)
+    counts = np.maximum(longest - SHORTEST_STEM + 1, 0)
+    starts = np.repeat(words.starts[chosen], counts)
+    return Words(words.data, starts, starts + ranges(SHORTEST_STEM, counts), offsets_of(counts))
+
+
+def _bigrams(texts: Texts, stems: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word: the token before it, its own token, and its text. Tokens are hashes."""
+    words = _words(texts)
+    hashes = words.hashes()
+    codes, places = _distinct(hashes)
+    prefixes, best = _prefixes(words, places), np.full(len(places), -1)
+    np.maximum.at(best, prefixes.rows, stems.get_indexer(prefixes.hashes()))
+    tokens = np.where(best < 0, hashes[places], np.append(stems, np.uint64(0))[best])[codes]
     previous = np.roll(tokens, 1)
-    previous[places[words.offsets[:-1]][counts > 0]] = _START
-    return previous, tokens, np.repeat(np.arange(len(texts)), counts)
+    previous[words.offsets[:-1][words.counts > 0]] = _START
+    return previous, tokens, words.rows
 
 
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
@@ -139,7 +161,8 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     """Thin out copies and near copies, whose shared words would pass for evidence of their class."""
 
     def least_hashes(column: pa.Array) -> Columns:
-        _, hashes, rows = _tokenise(Texts.of(column))
+        words = _words(Texts.of(column))
+        hashes, rows = words.hashes(), words.rows
         for reach in (1, 2, 4):
             hashes[reach:] = mix(chain(hashes[:-reach] * (rows[reach:] == rows[:-reach]), hashes[reach:]))
         keys = {}
@@ -155,29 +178,42 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return sample.select("label", "text")
 
 
-def _count(sample: DataFrame, keys: list[str]) -> DataFrame:
-    """For each token or bigram, its occurrences and its documents in each class."""
+def _count(sample: DataFrame, keys: list[str], occurrences: Callable[[Texts], tuple]) -> DataFrame:
+    """The uses and documents per class of expressions; ``occurrences`` gives their keys and texts."""
     measures = [*CLASSES, *(f"{name}_docs" for name in CLASSES)]
 
     def count(batch: pa.RecordBatch) -> Columns:
-        previous, tokens, rows = _tokenise(Texts.of(batch["text"]))
-        codes, distinct = pd.factorize(chain(previous, tokens) if "previous" in keys else tokens)
-        example = np.empty(len(distinct), np.int64)
-        example[codes] = np.arange(len(codes))
+        *hashes, rows = occurrences(Texts.of(batch["text"]))
+        codes, places = _distinct(functools.reduce(chain, hashes))
         labels = batch["label"].to_numpy()
         once_per_text = np.divmod(count_distinct((codes << 32) + rows)[0], 2**32)
         counts = [
-            np.bincount(which[labels[texts] == label], minlength=len(distinct))
+            np.bincount(which[labels[texts] == label], minlength=len(places))
             for which, texts in ((codes, rows), once_per_text)
             for label in (0, 1)
         ]
-        grams = {"previous": previous[example].view(np.int64), "token": tokens[example].view(np.int64)}
-        return grams | dict(zip(measures, counts))
+        return dict(zip(keys + measures, [*(key[places].view(np.int64) for key in hashes), *counts]))
 
     partial = map_texts(sample, count, ", ".join(f"{name} long" for name in keys + measures), 2**22)
     return partial.groupBy(keys).agg(*(F.sum(name).alias(name) for name in measures))
 
 
+def _toxic_stems(sample: DataFrame, shares: dict[str, float], limit: int) -> pd.Index:
+    """The hashes of the word beginnings that toxic texts clearly favour, the least clear first."""
+
+    def occurrences(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        words = _words(texts)
+        codes, places = _distinct(words.hashes())
+        prefixes = _prefixes(words, places)
+        counts = prefixes.counts[codes]
+        return prefixes.hashes()[ranges(prefixes.offsets[codes], counts)], np.repeat(words.rows, counts)
+
+    odds = (F.col("toxic_docs") + 0.5) / (F.col("ordinary_docs") + 0.5)
+    is_toxic = _is_telling(shares) & (odds > shares["toxic"] / shares["ordinary"])
+    best = _count(sample, ["stem"], occurrences).where(is_toxic).orderBy(odds.desc(), "stem").limit(limit)
+    return pd.Index(best.select("stem").toArrow()["stem"].to_numpy().view(np.uint64)[::-1])
+
+
 def _is_telling(shares: dict[str, float]) -> Column:
     """Whether the document counts show that the classes use an expression differently."""
     docs = {name: F.col(f"{name}_docs") for name in CLASSES}
@@ -199,8 +235,10 @@ def _with_masses(counts: DataFrame, shares: dict[str, float]) -> DataFrame:
     return counts.withColumns(masses | {"shared": shared})
 
 
-def _estimate(tokens: DataFrame, bigrams: DataFrame, shares: dict[str, float], limit: int) -> ToxicityModel:
-    """Turn the counts into interpolated Kneser-Ney probabilities."""
+def _estimate(sample: DataFrame, stems: pd.Index, shares: dict[str, float], limit: int) -> ToxicityModel:
+    """Count the sample and turn the counts into interpolated Kneser-Ney probabilities."""
+    tokens = _count(sample, ["token"], lambda texts: _bigrams(texts, stems)[1:])
+    bigrams = _count(sample, ["previous", "token"], lambda texts: _bigrams(texts, stems))
     telling = checkpoint(tokens.where(_is_telling(shares)).select("token", F.lit(True).alias("marked")))
     marked = bigrams.join(telling, "token", "left").withColumn("marked", F.isnotnull("marked"))
     bigrams = marked.withColumn("telling", F.col("marked") | _is_telling(shares))
@@ -215,8 +253,12 @@ def _estimate(tokens: DataFrame, bigrams: DataFrame, shares: dict[str, float], l
     histories = bigrams.groupBy(F.col("previous").alias("token")).agg(F.sum("shared").alias("uses"), *after)
     tokens = contexts.join(histories, "token", "full").fillna(0)
     tokens = checkpoint(tokens.withColumn("uses", F.greatest("uses", "shared")))
-    sums = (F.sum(name) for name in ("shared", *(f"full_{name}" for name in CLASSES)))
-    shared_total, *totals = tokens.agg(*sums).first()
+    return _collect_model(stems, tokens, bigrams, limit)
+
+
+def _collect_model(stems: pd.Index, tokens: DataFrame, bigrams: DataFrame, limit: int) -> ToxicityModel:
+    """The probability tables of the most frequent tokens and bigrams, from their masses."""
+    totals = list(tokens.agg(*(F.sum(f"full_{name}") for name in CLASSES)).first())
 
     def per_class(table: pa.Table, kind: str) -> np.ndarray:
         """The columns of a kind as a matrix, with a last row of zeros."""
@@ -224,11 +266,10 @@ def _estimate(tokens: DataFrame, bigrams: DataFrame, shares: dict[str, float], l
 
     kept = [f"kept_{name}" for name in CLASSES]
     known = most_frequent(tokens, "uses", limit)
-    known = known.select("token", "shared", *kept, *(f"after_{name}" for name in CLASSES)).toArrow()
+    known = known.select("token", *kept, *(f"after_{name}" for name in CLASSES)).toArrow()
     index = pd.Index(known["token"].to_numpy().view(np.uint64))
-    floor = (np.append(known["shared"].to_numpy(), 0) + 1) / (shared_total + len(known) + 1)
     unigram = per_class(known, "kept") / totals
-    unigram += (1 - unigram.sum(axis=0)) * floor[:, None]
+    unigram += (1 - unigram.sum(axis=0)) / len(unigram)
 
     pairs = most_frequent(bigrams.where("shared > 1"), "shared", limit)
     pairs = pairs.select("previous", "token", *kept).toArrow()
@@ -239,7 +280,7 @@ def _estimate(tokens: DataFrame, bigrams: DataFrame, shares: dict[str, float], l
     backoff = np.ones_like(unigram)
     np.subtract.at(backoff, histories, direct)
     unigram, backoff, direct = (table.astype(np.float32) for table in (unigram, backoff, direct))
-    return ToxicityModel(index, unigram, backoff, pd.Index(chain(previous, following)), direct)
+    return ToxicityModel(stems, index, unigram, backoff, pd.Index(chain(previous, following)), direct)
 
 
 def _best_threshold(ratios: np.ndarray, labels: np.ndarray) -> float:

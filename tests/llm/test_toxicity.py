@@ -66,5 +66,10 @@ def test_empty_tables_and_a_missing_class(spark, model):
 def test_held_out_precision_and_recall(spark, datasets):
     found = queries.document_toxicity(spark, datasets["medium"]).where("held_out")
     judged = found.join(queries.table(spark, datasets["medium"], "labels"), "doc_id")
-    both, flagged, toxic = judged.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
-    assert both / flagged >= 0.95 and both / toxic >= 0.95
+    precision, recall, recall_on_prose = judged.selectExpr(
+        "avg(toxic) FILTER (WHERE predicted = 1)",
+        "avg(predicted) FILTER (WHERE toxic = 1)",
+        "avg(predicted) FILTER (WHERE toxic = 1 AND quality = 1)",
+    ).first()
+    # Some junk documents are labelled toxic although no toxic word is left in them.
+    assert precision >= 0.98 and recall >= 0.9 and recall_on_prose >= 0.98
