@@ -1,18 +1,13 @@
 """From the bytes of a file to its pixels."""
 
-import io
+import struct
+import zlib
 
 import numpy as np
 
 from picmill.imaging import jpeg, png
 
-try:
-    from PIL import Image
-except ImportError:
-    Image = None
-
-# A header can claim any size; beyond this one, decoding would exhaust a worker's memory.
-MAX_PIXELS = 2**28
+_DAMAGE = (LookupError, OverflowError, ValueError, struct.error, zlib.error)
 
 
 class UnreadableImage(ValueError):
@@ -22,20 +17,11 @@ class UnreadableImage(ValueError):
 def decode_picture(content: bytes | None) -> np.ndarray:
     """Decode to height x width x RGB bytes. The content decides the format, never a file name.
 
-    Pillow does the work where it is installed, and the built-in decoders elsewhere.
+    Only the bytes make a picture unreadable. A lack of memory or of a codec raises as what it is.
     """
     if not content or not content.startswith((png.SIGNATURE, jpeg.SIGNATURE)):
         raise UnreadableImage("unreadable image: neither PNG nor JPEG")
-    codec = png if content.startswith(png.SIGNATURE) else jpeg
     try:
-        if Image is None:
-            return codec.decode(content, MAX_PIXELS)
-        if codec is png:
-            # Pillow accepts a PNG that is cut off after its last row.
-            png.read_chunks(content)
-        image = Image.open(io.BytesIO(content))
-        # Pillow clips 16-bit grey instead of scaling it.
-        is_deep_grey = image.mode.startswith("I")
-        return codec.decode(content, MAX_PIXELS) if is_deep_grey else np.asarray(image.convert("RGB"))
-    except Exception as error:
+        return (png if content.startswith(png.SIGNATURE) else jpeg).decode(content)
+    except _DAMAGE as error:
         raise UnreadableImage(f"unreadable image: {error}") from error

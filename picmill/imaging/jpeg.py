@@ -1,188 +1,104 @@
-"""Baseline JPEG to arrays of height x width x RGB, following ITU-T T.81.
+"""JPEG to arrays of height x width x RGB, by the codec of the JDK that Spark runs on.
 
-This serves workers that lack Pillow. Progressive and CMYK pictures need Pillow.
+Spark's ``image`` source uses that codec too, but only on files of its own listing. To reach it for a
+column of bytes, a worker starts one small Java process at its first JPEG and talks to it by pipes.
+The process ends with the worker.
 """
 
 import functools
 import math
+import os
 import re
 import struct
-from dataclasses import dataclass
+import subprocess
+from importlib import resources
 
 import numpy as np
 
 SIGNATURE = b"\xff\xd8\xff"
-_SEQUENTIAL_FRAMES = (0xC0, 0xC1)
-_HUFFMAN, _END, _SCAN, _QUANTISATION, _RESTART_INTERVAL, _ADOBE = 0xC4, 0xD9, 0xDA, 0xDB, 0xDD, 0xEE
 _MARKER = re.compile(rb"\xff([^\x00\xd0-\xd7\xff])")
-_RESTART = re.compile(rb"\xff[\xd0-\xd7]")
+_END, _ADOBE = 0xD9, 0xEE
+# The frame headers of baseline, extended and progressive pictures.
+_FRAMES = (0xC0, 0xC1, 0xC2)
+# Even a flat picture takes one bit for each block of 8 x 8 pixels.
+_MOST_PIXELS_PER_BYTE = 8 * 64
 _YCC_TO_RGB = np.array([[1, 1, 1], [0, -0.344136, 1.772], [1.402, -0.714136, 0]])
-
-
-@dataclass
-class _Component:
-    across: int
-    down: int
-    quantisation: int
-    blocks: np.ndarray
-
-
-@functools.cache
-def _basis() -> np.ndarray:
-    """The 8 x 8 pixels that each coefficient stands for, in the zigzag order of the file."""
-    waves = np.cos(np.outer(np.arange(8), np.arange(8) + 0.5) * np.pi / 8) / 2
-    waves[0] /= np.sqrt(2)
-    zigzag = sorted(np.ndindex(8, 8), key=lambda at: (sum(at), at[0] if sum(at) % 2 else at[1]))
-    return np.array([np.outer(waves[row], waves[column]).ravel() for row, column in zigzag])
-
-
-@functools.lru_cache(maxsize=16)
-def _code_lookup(table: bytes) -> list[tuple[int, int]]:
-    """Code length and symbol for every 16 bits that start with a valid code."""
-    symbols = iter(table[16:])
-    lookup = []
-    for length, count in enumerate(table[:16], 1):
-        for _ in range(count):
-            lookup += [(length, next(symbols))] * (1 << (16 - length))
-    return lookup
-
-
-class _Bits:
-    """Reads the coded coefficients between two markers."""
-
-    def __init__(self, data: bytes):
-        self._data = data.replace(b"\xff\x00", b"\xff") + bytes(5)
-        self._position = 0
-
-    def _next(self, lookup: list[tuple[int, int]]) -> tuple[int, int]:
-        byte, bit = divmod(self._position, 8)
-        window = int.from_bytes(self._data[byte : byte + 5]) >> (8 - bit)
-        length, symbol = lookup[window >> 16 & 0xFFFF]
-        size = symbol & 15
-        value = window >> (32 - length - size) & ((1 << size) - 1)
-        self._position += length + size
-        return symbol, value if 2 * value >> size else value + 1 - (1 << size)
-
-    def read_block(self, block: np.ndarray, level: int, first_codes: list, other_codes: list) -> int:
-        """Fill one block and return its mean level, from which the next one continues."""
-        block[0] = level = level + self._next(first_codes)[1]
-        place = 0
-        while place < 63:
-            symbol, value = self._next(other_codes)
-            if symbol == 0:
-                break
-            place += 1 + (symbol >> 4)
-            block[place] = value
-        if self._position > 8 * (len(self._data) - 5):
-            raise ValueError("the JPEG data ends early")
-        return level
-
-
-class _Frame:
-    """The coefficients of a picture, filled scan by scan."""
-
-    def __init__(self, header: bytes, max_pixels: int):
-        depth, self.height, self.width, count = struct.unpack_from(">BHHB", header)
-        if depth != 8 or count not in (1, 3) or not 0 < self.height * self.width <= max_pixels:
-            raise ValueError("unsupported JPEG depth, colour space or size")
-        specs = list(struct.iter_unpack("BBB", header[6:]))
-        self.across = max(sampling >> 4 for _, sampling, _ in specs)
-        self.down = max(sampling & 15 for _, sampling, _ in specs)
-        rows, columns = self._grid(1, 1)
-        self.components = {}
-        for name, sampling, table in specs:
-            across, down = divmod(sampling, 16)
-            blocks = np.zeros((rows * down, columns * across, 64), np.int16)
-            self.components[name] = _Component(across, down, table, blocks)
-        self.unread = set(self.components)
-
-    def _grid(self, down: int, across: int, side: int = 8) -> tuple[int, int]:
-        return (
-            math.ceil(self.height * down / (side * self.down)),
-            math.ceil(self.width * across / (side * self.across)),
-        )
-
-    def read_scan(self, header: bytes, data: bytes, codes: dict, interval: int) -> None:
-        """Read the blocks of the components that a scan names."""
-        tables = dict(struct.iter_unpack("BB", header[1 : 1 + 2 * header[0]]))
-        interleaved = len(tables) > 1
-        first = self.components[header[1]]
-        grid = self._grid(1, 1) if interleaved else self._grid(first.down, first.across)
-        stretches = _RESTART.split(data)
-        interval = interval or math.prod(grid)
-        for unit, (row, column) in enumerate(np.ndindex(grid)):
-            if unit % interval == 0:
-                bits, levels = _Bits(stretches[unit // interval]), dict.fromkeys(tables, 0)
-            for name, table in tables.items():
-                part = self.components[name]
-                down, across = (part.down, part.across) if interleaved else (1, 1)
-                lookups = codes[table >> 4], codes[16 + (table & 15)]
-                for line in part.blocks[row * down : (row + 1) * down]:
-                    for block in line[column * across : (column + 1) * across]:
-                        levels[name] = bits.read_block(block, levels[name], *lookups)
-        self.unread -= set(tables)
-
-    def planes(self, steps: dict[int, np.ndarray]) -> np.ndarray:
-        """All components at full size, centred on zero."""
-        planes = []
-        for part in self.components.values():
-            rows, columns = part.blocks.shape[:2]
-            tiles = ((part.blocks * steps[part.quantisation]) @ _basis()).round().clip(-128, 127)
-            plane = tiles.reshape(rows, columns, 8, 8).swapaxes(1, 2).reshape(8 * rows, -1)
-            height, width = self._grid(part.down, part.across, side=1)
-            # Like the common decoders, repeat rather than blend planes of one or two columns.
-            plane = _stretch(plane[:height, :width], self.down // part.down, width > 2)
-            plane = _stretch(plane.T, self.across // part.across, width > 2).T
-            planes.append(plane[: self.height, : self.width])
-        return np.stack(planes, axis=2)
-
-
-def _stretch(plane: np.ndarray, factor: int, blend: bool) -> np.ndarray:
-    stretched = np.repeat(plane, factor, axis=0)
-    if factor == 2 and blend:
-        step = np.diff(plane, axis=0) / 4
-        stretched[1:-1:2] += step
-        stretched[2::2] -= step
-    return stretched
-
-
-def _segments(content: bytes):
-    """Yield each marker with its header and the coded data that follows it."""
+_JAVA_OPTIONS = (
+    "-Djava.awt.headless=true",
+    "-Xlog:disable",
+    "-Xms16m",
+    "-XX:+UseSerialGC",
+    "-XX:-UsePerfData",
+    "-XX:TieredStopAtLevel=1",
+)
+
+
+def decode(content: bytes) -> np.ndarray:
+    """Decode to 8-bit RGB. A damaged file raises ``ValueError``, a failure of the codec ``OSError``."""
+    headers = _headers(content)
+    frame = next((headers[kind] for kind in _FRAMES if kind in headers), b"")
+    height, width, channels = struct.unpack_from(">xHHB", frame)
+    if height * width > _MOST_PIXELS_PER_BYTE * len(content):
+        raise ValueError(f"the JPEG data is too short for {width} x {height} pixels")
+    if height * width * channels >= 2**31:
+        raise MemoryError(f"a Java array cannot hold {width} x {height} pixels")
+
+    samples = _ask(_codec(), content)
+    if not samples.size:
+        raise ValueError("the JPEG data is damaged")
+    if samples.shape[2] == 4:
+        return _from_inks(samples, headers.get(_ADOBE, b""))
+    return samples.take([2, 1, 0] if samples.shape[2] == 3 else [0, 0, 0], axis=2)
+
+
+def _headers(content: bytes) -> dict[int, bytes]:
+    """The header of each kind of segment. The codec would fill up a cut-off file, so this refuses it."""
+    headers = {}
     marker = _MARKER.search(content, 2)
     while marker and marker[1][0] != _END:
         start = marker.end()
         end = start + max(2, int.from_bytes(content[start : start + 2]))
-        kind, marker = marker[1][0], _MARKER.search(content, end)
-        if marker:
-            yield kind, content[start + 2 : end], content[end : marker.start()]
+        headers[marker[1][0]] = content[start + 2 : end]
+        marker = _MARKER.search(content, end)
     if not marker:
         raise ValueError("the JPEG file is cut off")
+    return headers
 
 
-def decode(content: bytes, max_pixels: int) -> np.ndarray:
-    """Decode to 8-bit RGB; grey is repeated."""
-    frame, codes, steps, interval, is_rgb = None, {}, {}, 0, False
-    for kind, header, data in _segments(content):
-        if kind in _SEQUENTIAL_FRAMES:
-            frame = _Frame(header, max_pixels)
-        elif kind == _SCAN and frame:
-            frame.read_scan(header, data, codes, interval)
-        elif kind == _RESTART_INTERVAL:
-            interval = int.from_bytes(header)
-        elif kind == _ADOBE:
-            is_rgb = header.startswith(b"Adobe") and header[11] == 0
-        while kind == _HUFFMAN and header:
-            end = 17 + sum(header[1:17])
-            codes[header[0]], header = _code_lookup(header[1:end]), header[end:]
-        while kind == _QUANTISATION and header:
-            table = np.frombuffer(header, ">u2" if header[0] >> 4 else "u1", 64, 1)
-            steps[header[0] & 15], header = table.astype(float), header[1 + table.nbytes :]
-    if frame is None or frame.unread:
-        raise ValueError("not a complete baseline JPEG; other kinds need Pillow on the workers")
-
-    planes = frame.planes(steps)
-    if planes.shape[2] == 1:
-        planes = np.repeat(planes, 3, axis=2)
-    elif not is_rgb:
-        planes = planes @ _YCC_TO_RGB
-    return (planes + 128).round().clip(0, 255).astype(np.uint8)
+@functools.cache
+def _codec() -> subprocess.Popen:
+    home = os.environ.get("JAVA_HOME")
+    java = os.path.join(home, "bin", "java") if home else "java"
+    with resources.as_file(resources.files(__package__) / "JpegPipe.java") as source:
+        command = [java, *_JAVA_OPTIONS, source]
+        codec = subprocess.Popen(command, stdin=subprocess.PIPE, stdout=subprocess.PIPE)
+        # The first reply shows that the source has been read.
+        _ask(codec, b"")
+    return codec
+
+
+def _ask(codec: subprocess.Popen, content: bytes) -> np.ndarray:
+    def receive(size: int) -> bytes:
+        reply = codec.stdout.read(size)
+        if len(reply) < size:
+            raise OSError("The JPEG codec has ended. It needs a full JDK, and memory for each picture.")
+        return reply
+
+    try:
+        codec.stdin.write(struct.pack(">i", len(content)) + content)
+        codec.stdin.flush()
+        shape = struct.unpack(">3i", receive(12))
+        return np.frombuffer(receive(math.prod(shape)), np.uint8).reshape(shape)
+    except BaseException:
+        # A half-read reply would be mistaken for the next one, so the next picture gets a new process.
+        codec.kill()
+        _codec.cache_clear()
+        raise
+
+
+def _from_inks(samples: np.ndarray, adobe: bytes) -> np.ndarray:
+    """RGB for CMYK. Files with an Adobe header store the inks inverted, and may store them as YCCK."""
+    light = samples.astype(np.float32) if adobe else 255.0 - samples
+    if adobe[11:12] == b"\x02":
+        light[..., :3] = 255 - ((light[..., :3] - (0, 128, 128)) @ _YCC_TO_RGB).clip(0, 255)
+    return (light[..., :3] * light[..., 3:] / 255).round().astype(np.uint8)

@@ -25,7 +25,7 @@ _INTERLACE_PASSES = (
 )
 
 
-def read_chunks(content: bytes) -> dict[bytes, bytes]:
+def _read_chunks(content: bytes) -> dict[bytes, bytes]:
     """The joined data of each kind of critical chunk; raises if one is damaged or cut off."""
     chunks: dict[bytes, list[bytes]] = {}
     position = len(SIGNATURE)
@@ -41,14 +41,16 @@ def read_chunks(content: bytes) -> dict[bytes, bytes]:
     return {kind: b"".join(parts) for kind, parts in chunks.items()}
 
 
-def decode(content: bytes, max_pixels: int) -> np.ndarray:
+def decode(content: bytes) -> np.ndarray:
     """Decode to 8-bit RGB: grey is repeated, a palette resolved and alpha dropped."""
-    chunks = read_chunks(content)
+    chunks = _read_chunks(content)
     width, height, depth, color, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-    if not 0 < width * height <= max_pixels or depth not in (1, 2, 4, 8, 16):
+    if not width * height or depth not in (1, 2, 4, 8, 16):
         raise ValueError(f"unsupported PNG of {width} x {height} pixels and depth {depth}")
     channels = _CHANNELS[color]
     data = zlib.decompressobj().decompress(chunks[b"IDAT"], (2 * width * channels + 8) * height)
+    if 8 * len(data) < width * height * channels * depth:
+        raise ValueError(f"the PNG data is too short for {width} x {height} pixels")
 
     samples = np.empty((height, width, channels), np.uint8)
     offset = 0

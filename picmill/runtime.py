@@ -140,7 +140,7 @@ def ship_package(spark: SparkSession) -> None:
     staging = tempfile.mkdtemp(dir=SparkFiles.getRootDirectory())
     bundle = Path(staging, f"{package.name}-{uuid.uuid4().hex}.zip")
     with zipfile.ZipFile(bundle, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
+        for source in sorted([*package.rglob("*.py"), *package.rglob("*.java")]):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     context.addPyFile(str(bundle))
     _shipped_to.add(context.applicationId)

@@ -1,14 +1,15 @@
 """Decoding, encoding and colour statistics of single pictures. Damaged files are made up."""
 
 import contextlib
-from types import SimpleNamespace
+import struct
+import zlib
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from picmill.imaging import color, decode, png
+from picmill.imaging import color, jpeg, png
 from picmill.imaging.decode import UnreadableImage, decode_picture
 from tests.support import brute_force
 from tests.support.java_images import decode_jpeg, encode_jpeg
@@ -45,10 +46,17 @@ def test_encoding_is_lossless_for_a_view_of_a_picture():
 @pytest.mark.parametrize("size", [(1, 1), (3, 17), (16, 16), (41, 23)])
 @pytest.mark.parametrize("sampling", [(1, 1), (2, 1), (2, 2)])
 @pytest.mark.parametrize("restart_interval", [0, 2])
-def test_baseline_jpeg_agrees_with_the_jvm(spark, size, sampling, restart_interval):
-    content = encode_jpeg(spark, canvas(*size), sampling, restart_interval)
-    difference = decode_picture(content).astype(int) - decode_jpeg(spark, content)
-    assert np.abs(difference).max() <= 4 and np.abs(difference).mean() < 1
+@pytest.mark.parametrize("progressive", [False, True])
+def test_jpeg_agrees_with_the_jvm(spark, size, sampling, restart_interval, progressive):
+    content = encode_jpeg(spark, canvas(*size), sampling, restart_interval, progressive)
+    assert (b"\xff\xc2" in content) == progressive
+    assert np.array_equal(decode_picture(content), decode_jpeg(spark, content))
+
+
+def test_a_flat_progressive_jpeg_keeps_its_colour(spark):
+    picture = np.full((900, 1200, 3), (200, 90, 30), np.uint8)
+    decoded = decode_picture(encode_jpeg(spark, picture, progressive=True))
+    assert np.abs(decoded.astype(int) - picture).max() <= 2
 
 
 def test_a_file_that_is_cut_off_anywhere_is_unreadable(spark):
@@ -68,19 +76,27 @@ def test_damage_never_raises_anything_else(spark):
                 assert decode_picture(bytes(damaged)).shape[2] == 3
 
 
-def test_a_picture_too_large_for_memory_is_unreadable(monkeypatch):
-    monkeypatch.setattr(decode, "Image", None)
-    monkeypatch.setattr(decode, "MAX_PIXELS", 100)
-    with pytest.raises(UnreadableImage, match="40 x 30"):
+def test_a_header_that_claims_more_pixels_than_its_data_can_hold_is_damage(spark):
+    header = b"IHDR" + struct.pack(">IIBBBBB", 2**20, 2**20, 8, 2, 0, 0, 0)
+    lying_png = meme()[:12] + header + struct.pack(">I", zlib.crc32(header)) + meme()[33:]
+    lying_jpeg = encode_jpeg(spark, canvas(9, 9)).replace(b"\x08\x00\x09\x00\x09", b"\x08\xf0\x00\xf0\x00")
+    for content in (lying_png, lying_jpeg):
+        with pytest.raises(UnreadableImage, match="too short"):
+            decode_picture(content)
+
+
+def test_a_lack_of_memory_is_not_blamed_on_the_picture(monkeypatch):
+    monkeypatch.setattr(png, "_unfilter", lambda *arguments: np.empty(2**60, np.uint8))
+    with pytest.raises(MemoryError):
         decode_picture(meme())
 
 
-def test_pillow_does_the_work_where_it_is_installed(monkeypatch):
-    opened = SimpleNamespace(mode="RGB", convert=lambda mode: canvas(2, 2))
-    monkeypatch.setattr(decode, "Image", SimpleNamespace(open=lambda file: opened))
-    assert np.array_equal(decode_picture(meme()), canvas(2, 2))
-    with pytest.raises(UnreadableImage):
-        decode_picture(meme()[:-1])
+def test_a_codec_that_dies_fails_the_task_and_is_started_again(spark):
+    content = encode_jpeg(spark, canvas(9, 9))
+    jpeg._codec().kill()
+    with pytest.raises(OSError):
+        decode_picture(content)
+    assert decode_picture(content).shape == (9, 9, 3)
 
 
 @pytest.mark.parametrize(
