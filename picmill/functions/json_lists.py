@@ -15,54 +15,63 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 from picmill.functions.values import bind, column, finite, is_finite, quoted
 from picmill.schema import DOUBLE, STRING, STRING_MAP, VECTOR, struct
 
+_STRICT_NUMBERS = {"allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 
 
-def _parse_exactly(text: str, kind: DataType) -> str:
-    """SQL for a list of the one value of type ``kind`` that ``text`` spells; null on any mismatch.
+def _parse_exactly(name: str, kind: DataType, text: str | None = None) -> str:
+    """SQL for a list of the one value of type ``kind`` that a column spells; null on any mismatch.
 
-    The text is parsed inside an envelope, whose end is only reached if nothing trails the value.
+    ``text`` is SQL for an edited form of the column to parse instead.
+
+    The text is parsed as the first entry of an envelope, which has exactly its two keys only if the
+    text is one whole value. The keys are hashes of the text, so no text can spell them itself.
     """
+    text = text or quoted(name)
+    first, last = (f"concat('{side}', xxhash64({quoted(name)}))" for side in "az")
     return f"""
         transform(
             array(from_json(
-                concat('{{"found":[', {text}, '],"closed":true}}'),
-                'found array<{kind.simpleString()}>, closed boolean, damage string',
-                map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damage'))),
-            parsed -> if(parsed.closed AND parsed.damage IS NULL AND array_size(parsed.found) = 1,
-                         parsed.found, NULL)
+                concat('{{"envelope":{{"', {first}, '":[', {text}, '],"', {last}, '":[]}}}}'),
+                'envelope map<string, array<{kind.simpleString()}>>, damage string',
+                map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                    'columnNameOfCorruptRecord', 'damage'))),
+            parsed -> if(
+                parsed.damage IS NULL AND map_keys(parsed.envelope) = array({first}, {last})
+                    AND array_size(map_values(parsed.envelope)[0]) = 1,
+                map_values(parsed.envelope)[0], NULL)
         )[0]"""
 
 
-def _parse_list(text: str, element: DataType) -> Column:
-    return F.expr(f"{_parse_exactly(text, ArrayType(element))}[0]")
+def _parse_list(name: str, element: DataType, text: str | None = None) -> Column:
+    return F.expr(f"{_parse_exactly(name, ArrayType(element), text)}[0]")
 
 
 def is_json(name: str) -> Column:
     """Whether the column holds one complete JSON value."""
-    return F.expr(f"{_parse_exactly(quoted(name), STRING)} IS NOT NULL")
+    return F.expr(f"{_parse_exactly(name, STRING)} IS NOT NULL")
 
 
 def _flags_of_mixed_list(name: str) -> Column:
     # Elements read as text lose their quotes, so strings are emptied lest they pass for objects.
-    elements = _parse_list(f"""regexp_replace({quoted(name)}, r'{_JSON_STRING}', '""')""", STRING)
+    elements = _parse_list(name, STRING, f"""regexp_replace({quoted(name)}, r'{_JSON_STRING}', '""')""")
     return F.transform(elements, lambda element: F.coalesce(element.startswith("{"), F.lit(False)))
 
 
 def object_flags(name: str) -> Column:
     """For each element of a column's JSON list, whether it is an object; null if there is no list."""
-    clean = F.transform(_parse_list(quoted(name), struct()), lambda element: element.isNotNull())
+    clean = F.transform(_parse_list(name, struct()), lambda element: element.isNotNull())
     return F.coalesce(clean, _flags_of_mixed_list(name))
 
 
 def _objects(name: str, kind: DataType) -> Column:
     """The elements of a JSON list as ``kind``, with null in place of those that are no objects."""
     one_by_one = F.zip_with(
-        _parse_list(quoted(name), STRING),
+        _parse_list(name, STRING),
         _flags_of_mixed_list(name),
-        lambda element, is_object: F.when(is_object, F.from_json(element, kind)),
+        lambda element, is_object: F.when(is_object, F.from_json(element, kind, _STRICT_NUMBERS)),
     )
-    return F.coalesce(_parse_list(quoted(name), kind), one_by_one)
+    return F.coalesce(_parse_list(name, kind), one_by_one)
 
 
 def parse_records(name: str, fields: Mapping[str, DataType]) -> Column:
@@ -99,7 +108,7 @@ def map_field(entries: Column | str, name: str, kind: DataType) -> Column:
     text = F.try_element_at(entries, F.lit(name))
     if kind == STRING:
         return text
-    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), struct(value=kind))
+    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), struct(value=kind), _STRICT_NUMBERS)
     return bind(parsed, lambda record: record_field(record, "value", kind))
 
 

@@ -44,6 +44,19 @@ def test_the_last_of_a_repeated_key_counts(spark):
     assert [row.label for row in records.explode_records(images, "features_json").collect()] == ["b", "b"]
 
 
+def test_text_that_escapes_its_list_or_spells_no_number_is_not_taken_for_json(spark):
+    # The damage is made up.
+    texts = ['[{"label":"a"}]],"x":[', '[{"label":"a"}]]}}', '[{"label":"a","conf":NaN}]', "[{},-Infinity]"]
+    images = spark.createDataFrame([("p", "s", "f", text) for text in texts], STAGE_B_JSON)
+    assert [row.problem for row in records.audit_json(images, "features_json").collect()] == ["malformed"] * 4
+    assert records.explode_records(images, "features_json").isEmpty()
+
+    texts = ['[{"label":"a","embedding":["NaN",1.0]}]', '[{"embedding":["NaN",1.0],"label":"a"},1]']
+    images = spark.createDataFrame([("p", "s", "f", text) for text in texts], STAGE_B_JSON)
+    parsed = records.explode_records(images, "features_json")
+    assert parsed.select("label", "embedding").collect() == [("a", None)] * 2
+
+
 def test_randomly_damaged_lists_give_the_records_that_a_strict_parser_finds(spark):
     # The damage is made up: every cut, and single characters dropped, replaced or inserted.
     whole = json.dumps([{"label": 'a"]', "conf": 0.5, "bbox": [1, 2]}, "x", {"e": {"f": None}, "conf": 2}])
