@@ -9,7 +9,7 @@ from picmill.functions.boxes import DEFAULT_MIN_CONF
 from picmill.models import pretrained, stand_ins
 from picmill.models.base import Detection, Detector, Model, TextEncoder, TextModels, VisualModels
 from picmill.models.word_vectors import word_vector_encoder
-from picmill.schema import OBJECT_CLASSES, WORD_VECTORS
+from picmill.schema import OBJECT_CLASSES, VISION_WEIGHTS, WORD_VECTORS
 from picmill.sources.tables import read_table
 
 
@@ -17,8 +17,9 @@ from picmill.sources.tables import read_table
 class ModelChoice:
     """Pretrained models by default, or stand-ins that need no weights.
 
-    A table of word vectors replaces the pretrained text encoder, and an ONNX file the pretrained
-    image encoder. A table of classes replaces the detector's own labels.
+    A table of word vectors replaces the pretrained text encoder, and an ONNX file or a table of
+    vision weights the pretrained image encoder. A table of classes replaces the detector's own
+    labels. A worker without a GPU uses its CPU, whatever the device.
     """
 
     stand_ins: bool = False
@@ -33,6 +34,7 @@ class ModelChoice:
     word_vectors: str | None = None
     dimension: int = pretrained.SentenceEncoder.dimension
     onnx_image_encoder: str | None = None
+    vision_weights: str | None = None
 
     def _detector(self, device: str) -> Detector:
         if self.stand_ins:
@@ -68,14 +70,18 @@ class ModelChoice:
         """The models of the text stage."""
         return TextModels(self.reader(), self.encoder(spark))
 
-    def image_encoder(self) -> Model:
+    def image_encoder(self, spark: SparkSession) -> Model:
         """The picture encoder."""
         if self.onnx_image_encoder:
             return pretrained.OnnxImageEncoder(self.onnx_image_encoder)
+        if self.vision_weights:
+            return stand_ins.PatchEncoder.from_table(read_table(spark, self.vision_weights, VISION_WEIGHTS))
         if self.stand_ins:
-            return stand_ins.ColorLayoutEncoder()
+            raise ValueError("The stand-in image encoder needs a table of vision weights.")
         return pretrained.ClipImageEncoder(device=self.device)
 
-    def sentiment_scorer(self) -> Model | None:
-        """The sentiment model; with stand-ins there is none, and a lexicon does the work."""
-        return None if self.stand_ins else pretrained.SentimentClassifier(device=self.device)
+    def sentiment_scorer(self) -> Model:
+        """The sentiment model."""
+        if self.stand_ins:
+            raise ValueError("The stand-in for the sentiment model is a lexicon; name its table.")
+        return pretrained.SentimentClassifier(device=self.device)

@@ -4,6 +4,7 @@ Each imports its library when a worker loads it, so only workers need the librar
 Download the weights beforehand; otherwise every worker fetches its own copy.
 """
 
+import functools
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,10 +25,20 @@ _FER_NAMES = {
 }
 
 
+@functools.cache
+def has_gpu() -> bool:
+    """Whether PyTorch can use a GPU on this machine."""
+    try:
+        import torch
+    except ImportError:
+        return False
+    return torch.cuda.is_available()
+
+
 def torch_device(device: str) -> str:
-    """'cpu', or the GPU that Spark assigned to the running task."""
-    if device == "cpu":
-        return device
+    """The GPU that Spark assigned to the running task, or 'cpu' if that is wanted or all there is."""
+    if device == "cpu" or not has_gpu():
+        return "cpu"
     task = TaskContext.get()
     assigned = task.resources().get("gpu") if task else None
     return f"cuda:{assigned.addresses[0] if assigned else 0}"
@@ -42,9 +53,14 @@ class YoloDetector:
     """A YOLO detector from the ``ultralytics`` package; it reports no box below ``min_conf``."""
 
     weights: str = "yolov5nu.pt"
-    device: str = "gpu"
+    preferred_device: str = "gpu"
     min_conf: float = 0.05
 
+    @property
+    def device(self) -> str:
+        """The device that the detector uses on the worker that asks."""
+        return self.preferred_device if has_gpu() else "cpu"
+
     def load(self) -> BatchFunction:
         from ultralytics import YOLO
 
@@ -72,7 +88,7 @@ class FerEmotions:
         return lambda pictures: [
             [
                 {_FER_NAMES[name]: score for name, score in face["emotions"].items()}
-                for face in network.detect_emotions(_bgr(picture))
+                for face in network.detect_emotions(np.ascontiguousarray(picture))
             ]
             for picture in pictures
         ]
@@ -90,15 +106,16 @@ class EasyOcrReader:
     def load(self) -> BatchFunction:
         from easyocr import Reader
 
+        device = torch_device(self.device)
         network = Reader(
             list(self.languages),
-            gpu=self.device != "cpu" and torch_device(self.device),
+            gpu=device != "cpu" and device,
             model_storage_directory=self.weights_folder,
             download_enabled=self.download,
         )
         return lambda pictures: [
-            [Token(text, float(conf)) for _, text, conf in network.readtext(_bgr(picture))]
-            for picture in pictures
+            [Token(text, float(conf)) for _, text, conf in network.readtext(picture)]
+            for picture in map(np.ascontiguousarray, pictures)
         ]
 
 

@@ -5,10 +5,15 @@ decoding, cropping, batching and failure handling, and say nothing about real pi
 """
 
 import itertools
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Self
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from picmill.arrays import to_matrix, unit_rows
+from picmill.functions.vectors import is_usable
 from picmill.imaging.color import resize
 from picmill.models.base import BatchFunction, Box, Face, Token
 from picmill.schema import EMOTIONS
@@ -19,6 +24,8 @@ FACE_REDS = range(252, 253)
 TEXT_REDS = range(240, 250)
 
 _BOX_MARGIN = 2
+_PATCH_GRID = 7
+_PATCH_INPUTS = 3 * _PATCH_GRID**2
 
 
 def _runs(picture: np.ndarray, reds: range) -> list[np.ndarray]:
@@ -97,14 +104,28 @@ class MarkReader:
 
 
 @dataclass(frozen=True)
-class ColorLayoutEncoder:
-    """Describes any picture by its mean colours on a coarse grid, as a vector of length 1."""
+class PatchEncoder:
+    """A vision model of one layer: a picture's mean colours on a 7 x 7 grid, times ``weights``.
 
-    grid: int = 4
+    Colours are centred on mid-grey, and the result is scaled to length 1.
+    """
+
+    weights: bytes = field(repr=False)
+
+    @classmethod
+    def from_table(cls, table: DataFrame, dimension: int = 512) -> Self:
+        """From one ``vector`` per ``input_index`` (3 * patch + channel); a broken one counts as zeros."""
+        is_input = F.col("input_index").between(0, _PATCH_INPUTS - 1)
+        rows = table.where(is_input & is_usable("vector", dimension)).limit(_PATCH_INPUTS).toArrow()
+        weights = np.zeros((_PATCH_INPUTS, dimension), np.float32)
+        weights[rows["input_index"].to_numpy()] = to_matrix(rows["vector"]).reshape(-1, dimension)
+        return cls(weights.tobytes())
 
     def load(self) -> BatchFunction:
-        return lambda pictures: [self._encode(picture) for picture in pictures]
+        weights = np.frombuffer(self.weights, np.float32).reshape(_PATCH_INPUTS, -1)
+
+        def encode(pictures: list[np.ndarray]) -> np.ndarray:
+            patches = np.array([resize(picture, _PATCH_GRID).ravel() for picture in pictures])
+            return unit_rows((patches - 127.5) @ weights).astype(np.float32)
 
-    def _encode(self, picture: np.ndarray) -> np.ndarray:
-        layout = resize(picture, self.grid).ravel() - 127.5
-        return (layout / (np.linalg.norm(layout) or 1.0)).astype(np.float32)
+        return encode

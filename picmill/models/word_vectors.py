@@ -57,9 +57,8 @@ def word_vector_encoder(
 ) -> BroadcastWordVectors | JoinedWordVectors:
     """The encoder for a table of ``word`` and ``vector``; words with a broken vector are skipped."""
     usable = word_vectors.where(is_usable("vector", dimension)).select("word", "vector")
-    max_words = max_broadcast_bytes // (4 * dimension)
-    table = usable.limit(max_words + 1).toArrow()
-    if len(table) > max_words:
+    if word_vectors.count() * 4 * dimension > max_broadcast_bytes:
         return JoinedWordVectors(usable, dimension)
+    table = usable.toArrow()
     weights = table["word"].to_pylist(), to_matrix(table["vector"], np.float32)
     return BroadcastWordVectors(usable.sparkSession.sparkContext.broadcast(weights), dimension)

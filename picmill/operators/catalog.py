@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from picmill.functions import paths
 from picmill.operators.skew import lookup
-from picmill.sources.files import is_packed, read_files, tree_root
-from picmill.sources.tables import with_true_size
+from picmill.sources.files import read_files, tree_root
+from picmill.storage import is_packed
 
 
 def filter_images(files: DataFrame, any_case: bool = False) -> DataFrame:
@@ -107,7 +107,7 @@ def flat_layout(files: DataFrame, root: str, corrections: Mapping[str, str]) ->
         .withColumn("target_path", F.concat("subreddit", F.lit("/"), paths.file_name("path")))
     )
     claims = targeted.groupBy("target_path").agg(F.count("*").alias("claims"))
-    contested = with_true_size(claims.where("claims > 1"))
+    contested = claims.where("claims > 1")
     outcome = (
         F.when(F.isnull("target_path"), "skipped")
         .when(F.isnotnull("claims"), "collision")

@@ -7,6 +7,7 @@ from picmill.functions.text import WHITE_SPACE, lower_case, strip
 from picmill.functions.values import share_where
 from picmill.operators.records import newest_rows
 from picmill.operators.skew import left_join, lookup
+from picmill.runtime import checkpoint
 
 
 def latest_visits(visits: DataFrame) -> DataFrame:
@@ -32,10 +33,15 @@ def join_metadata(images: DataFrame, metadata: DataFrame, on: str = "filename")
     return left_join(images, metadata, on, ["path"], identity)
 
 
+def _listing(images: DataFrame) -> DataFrame:
+    """The images' keys, stored once: listing a packed tree reads its bytes, and joins read keys twice."""
+    return checkpoint(images.select("path", "subreddit", "filename"))
+
+
 def unmatched_images(images: DataFrame, metadata: DataFrame) -> DataFrame:
     """The images without metadata; ``near_match`` says if ignoring case and padding would find some."""
     loose_name = strip(lower_case("filename")).alias("loose_name")
-    keyed = images.select("path", "subreddit", "filename", loose_name)
+    keyed = _listing(images).select("*", loose_name)
     names = metadata.select("filename").distinct()
     loose_names = names.select(loose_name, F.lit(True).alias("found")).distinct()
     missing = lookup(keyed, names, "filename", "anti", ["path"])
@@ -49,7 +55,7 @@ def match_report(images: DataFrame, metadata: DataFrame) -> DataFrame:
     names = metadata.groupBy("filename").agg(
         F.count("*").alias("matches"), (F.min("post_id") < F.max("post_id")).alias("is_ambiguous")
     )
-    matched = lookup(images.select("path", "subreddit", "filename"), names, "filename", "left", ["path"])
+    matched = lookup(_listing(images), names, "filename", "left", ["path"])
     return matched.groupBy("subreddit").agg(
         F.count("*").alias("images"),
         F.count_if(F.isnull("matches")).alias("unmatched"),

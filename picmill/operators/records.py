@@ -10,6 +10,9 @@ from picmill.functions.text import has_text
 from picmill.operators.skew import lookup
 from picmill.schema import IMAGE_FIELDS, RECORD_FIELDS
 
+# The keys that every packed record has, even if they are null.
+_ALWAYS_PACKED = ("detection_id", "label", "conf", "bbox", "crop_path", "status")
+
 
 def explode_records(
     images: DataFrame, column: str, fields: Iterable[str] = RECORD_FIELDS, own_keys: bool = False
@@ -49,12 +52,16 @@ def pack_records(records: DataFrame, column: str = "features_json") -> DataFrame
 
     Records are shuffled before they become JSON, which is several times larger.
     """
-    fields = [
-        json_lists.json_safe(name, kind).alias(name)
+    fields = {
+        name: json_lists.json_safe(name, kind).alias(name)
         for name, kind in RECORD_FIELDS.items()
         if name in records.columns
-    ]
-    as_json = F.to_json(F.struct(F.col("path").alias("image_path"), *fields))
+    }
+    always = F.struct(*(fields.pop(name, F.lit(None).alias(name)) for name in _ALWAYS_PACKED))
+    # Nulls are kept or dropped for a whole struct, so two objects are spliced into one.
+    opening = F.rtrim(F.to_json(always, {"ignoreNullFields": "false"}), F.lit("}"))
+    rest = F.to_json(F.struct(F.col("path").alias("image_path"), *fields.values()))
+    as_json = F.concat(opening, F.lit(","), F.ltrim(rest, F.lit("{")))
     ordered = F.struct(F.isnull("detection_id"), "detection_id", as_json.alias("json"))
     objects = F.array_join(F.sort_array(F.collect_list("ordered"))["json"], ",")
     return (
@@ -137,12 +144,12 @@ def select_present(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def box_overlays(records: DataFrame) -> DataFrame:
-    """The rectangle, label position and caption with which to draw each detection."""
+    """The rectangle, label position, label and caption with which to draw each detection."""
     drawable = (F.array_size("bbox") == 4) & F.forall("bbox", lambda corner: corner.isNotNull())
     return (
         real_detections(records)
         .where(drawable)
         .withColumn("rectangle", boxes.rectangle(F.col("bbox")))
         .withColumn("caption", boxes.caption(F.col("label"), F.col("conf")))
-        .select("path", "detection_id", "rectangle.*", "caption")
+        .select("path", "detection_id", "rectangle.*", "label", "caption")
     )

@@ -197,14 +197,13 @@ def audit_crops(records: DataFrame, crop_files: DataFrame) -> DataFrame:
     claims = records.where(F.isnotnull("crop_path")).select("crop_path", "path")
     mentions = claims.unionByName(crop_files.select("crop_path"), allowMissingColumns=True)
     crops = mentions.groupBy("crop_path").agg(
-        F.count("path").alias("records"),
-        F.bool_or(F.isnull("path")).alias("has_file"),
-        F.sort_array(F.collect_set("path")).alias("image_paths"),
+        F.count("path").alias("records"), F.bool_or(F.isnull("path")).alias("has_file")
     )
     problem = (
         F.when(~F.col("has_file"), "missing")
         .when(F.col("records") == 0, "orphan")
         .when(F.col("records") > 1, "shared")
     )
-    audited = crops.select("crop_path", problem.alias("problem"), "records", "image_paths")
-    return audited.where(F.isnotnull("problem"))
+    faulty = crops.select("crop_path", problem.alias("problem"), "records").where(F.isnotnull("problem"))
+    listed = faulty.join(claims.distinct(), "crop_path", "left").groupBy(*faulty.columns)
+    return listed.agg(F.sort_array(F.collect_list("path")).alias("image_paths"))

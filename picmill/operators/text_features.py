@@ -94,13 +94,14 @@ def add_text_features(
     A crop source is a crop store or a table of ``crop_path`` and ``content``; the first that has a
     record's crop counts. Pictures are read where they lie and only their texts are joined. A record
     whose crop makes the reader fail becomes a 'stage_b_error' and embeds its label or file name.
+    A failure on the whole image shows in the ``error`` of its records.
     """
     image_texts = read_text(images.select("path", "content"), models.reader)
-    joined = records.join(image_texts.select("path", F.col("text").alias("_whole")), "path", "left")
+    reply = F.struct("text", "reader_error", "reader_traceback")
+    joined = records.join(image_texts.select("path", reply.alias("_whole")), "path", "left")
     readings = [f"_crop_{number}" for number in range(len(crop_sources))]
     for name, crops in zip(readings, crop_sources):
-        read = read_text(crops, models.reader)
-        reading = F.struct("text", "reader_error", "reader_traceback").alias(name)
+        read, reading = read_text(crops, models.reader), reply.alias(name)
         if "detection_id" in crops.columns:
             newest = newest_rows(read.select(*RECORD_KEY, "run", reading), RECORD_KEY, "run")
             joined = joined.join(newest.drop("run"), list(RECORD_KEY), "left")
@@ -112,10 +113,10 @@ def add_text_features(
     with_texts = joined.withColumns(
         {
             "ocr_text": F.coalesce(crop["text"], F.lit("")),
-            "ocr_global_text": F.coalesce("_whole", F.lit("")),
+            "ocr_global_text": F.coalesce("_whole.text", F.lit("")),
             "status": F.when(failed, status.TEXT_STAGE_ERROR).otherwise(F.col("status")),
-            "error": F.coalesce(crop["reader_error"], "error"),
-            "traceback": F.coalesce(crop["reader_traceback"], "traceback"),
+            "error": F.coalesce(crop["reader_error"], "error", "_whole.reader_error"),
+            "traceback": F.coalesce(crop["reader_traceback"], "traceback", "_whole.reader_traceback"),
         }
     )
     chosen = F.when(failed, first_text("label", "filename")).otherwise(_best_text())

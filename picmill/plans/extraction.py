@@ -8,11 +8,13 @@ and embeds text. Every table is partitioned by subreddit.
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from picmill import storage
 from picmill.models.base import Detection, Model, TextModels, VisualModels
 from picmill.operators import ocr, reports, text_features, visual
 from picmill.operators.catalog import corpus_size, read_images
+from picmill.operators.records import pack_records
 from picmill.operators.sampling import fetch_by_path, preview
 from picmill.operators.visual import DEFAULT_CROP_ROOT
 from picmill.plans.final_tables import normalize_features_job, write_split_embeddings
@@ -20,7 +22,8 @@ from picmill.plans.result import JobResult, finished, log
 from picmill.runtime import checkpoint, spread
 from picmill.schema import STAGE_A_FIELDS, STAGE_A_RECORDS, STRING, struct
 from picmill.sources.crops import read_crops, write_crops
-from picmill.sources.files import fetch_files, list_tree, read_crop_files, tree_root
+from picmill.sources.fetch import fetch_files
+from picmill.sources.files import list_tree, read_crop_files, tree_root
 from picmill.sources.stages import read_stage
 from picmill.sources.tables import read_partitioned, read_table, save_partitioned
 
@@ -97,7 +100,7 @@ def text_stage_job(
         pictures = spread(read_images(spark, images), parallelism)
     else:
         recorded = read_table(spark, stage_a, struct(path=STRING)).select("path").distinct()
-        pictures = fetch_files(images, recorded, parallelism)
+        pictures = fetch_files(images, recorded, tasks=parallelism)
     records = read_stage(spark, stage_a, STAGE_A_FIELDS)
     enriched = text_features.add_text_features(records, pictures, crop_sources, models)
     return finished("text stage", save_partitioned(enriched, output), output=output)
@@ -138,6 +141,37 @@ def two_stage_job(
     )
 
 
+def json_export_job(
+    spark: SparkSession,
+    images: str,
+    output: str,
+    crops: str,
+    visual_models: VisualModels,
+    text_models: TextModels,
+) -> JobResult:
+    """Run both stages and store each as one JSON list per image, for tools that read that layout.
+
+    The text stage and the normalising job accept the two tables as their input. The result's table
+    holds the rows of both, with their ``stage`` and their list as ``records_json``.
+    """
+    folders = RunFolders.inside(output)
+    storage.require_apart(spark, [images], [folders.stage_a, folders.stage_b, crops])
+    pictures = spread(read_images(spark, images))
+    stage_a = write_crops(visual.visual_records(pictures, visual_models), crops)
+    crop_sources = [spread(read_crops(spark, crops))]
+    stage_b = text_features.add_text_features(stage_a, pictures, crop_sources, text_models)
+    first, second = (
+        save_partitioned(pack_records(records, column).drop("records"), location)
+        .withColumnRenamed(column, "records_json")
+        .withColumn("stage", F.lit(stage))
+        for stage, records, column, location in (
+            ("stage_a", stage_a, "stage_a_json", folders.stage_a),
+            ("stage_b", stage_b, "features_json", folders.stage_b),
+        )
+    )
+    return finished("JSON export", first.union(second), stage_a=folders.stage_a, stage_b=folders.stage_b)
+
+
 def full_extraction_job(
     spark: SparkSession,
     images: str,

@@ -1,5 +1,7 @@
 """Jobs that put image files in place. Spark decides what goes where, and tasks write the files."""
 
+import contextlib
+import errno
 import hashlib
 import time
 from collections.abc import Iterator, Mapping
@@ -14,20 +16,16 @@ from picmill.operators.catalog import flat_layout, images_per_subreddit
 from picmill.operators.records import newest_rows
 from picmill.operators.skew import lookup
 from picmill.plans.result import JobResult, finished
-from picmill.runtime import checkpoint, map_batches, spread
-from picmill.schema import BINARY, BOOLEAN, LONG, STRING, struct
-from picmill.sources.archives import (
-    deal_splits,
-    expand_archives,
-    in_batches,
-    members_of,
-    read_archives,
-    without_content,
-)
+from picmill.runtime import checkpoint, map_batches
+from picmill.schema import BOOLEAN, LONG, STRING, struct
+from picmill.sources.archives import expand_archives, fetch_splits, members_of, read_archives
+from picmill.sources.fetch import fetch_files
 from picmill.sources.files import list_tree, tree_root
 from picmill.sources.tables import read_table
 
-_PLANNED_FILES = struct(target=STRING, content_md5=STRING, keep_md5=STRING, content=BINARY)
+# How a file system refuses one name. Any other failure is the storage's, and Spark retries the task.
+_BAD_NAME = (errno.EEXIST, errno.EILSEQ, errno.EINVAL, errno.EISDIR, errno.ENAMETOOLONG, errno.ENOTDIR)
+_WRITTEN = pa.schema({"target": pa.string(), "subreddit": pa.string(), "problem": pa.string()})
 _JOURNAL = struct(subreddit=STRING, noted_at=LONG, is_done=BOOLEAN)
 
 
@@ -57,19 +55,19 @@ def flatten_layout_job(
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file in batch.filter(batch["stored_path"].is_valid()).to_pylist():
-                is_packed = file["content"] is not None
-                content = file["content"] if is_packed else storage.read_file(file["path"])
-                storage.write_file(f"{folder}/{file['stored_path']}", content)
-            yield batch.drop_columns("content")
+            for file in batch.to_pylist():
+                if file["content"] is None:
+                    raise FileNotFoundError(f"{file['path']} has gone since it was listed.")
+                storage.write_file(f"{folder}/{file['stored_path']}", [file["content"]])
+            yield batch.select(["path"])
 
-    files = list_tree(spark, source).select("path", "content")
+    files = list_tree(spark, source).select("path")
     layout = flat_layout(files, tree_root(spark, source, root), corrections or {})
-    plan = layout.withColumn("stored_path", _stored_path())
-    copied = checkpoint(map_batches(spread(plan, like=files), copy, plan.drop("content").schema))
-    reports = {"skipped files": copied.where("outcome = 'skipped'").select("path")}
-    outcomes = dict(copied.groupBy("outcome").count().collect())
-    return finished("flat layout", copied, reports, **outcomes)
+    plan = checkpoint(layout.withColumn("stored_path", _stored_path()))
+    map_batches(fetch_files(source, plan.select("path", "stored_path").dropna()), copy, "path string").count()
+    reports = {"skipped files": plan.where("outcome = 'skipped'").select("path")}
+    outcomes = dict(plan.groupBy("outcome").count().collect())
+    return finished("flat layout", plan, reports, **outcomes)
 
 
 def plan_ingest(files: DataFrame, present: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,55 +102,56 @@ def plan_ingest(files: DataFrame, present: DataFrame) -> tuple[DataFrame, DataFr
     return winners, judged.where(~taken).select("subreddit", "archive_name", "entry").distinct()
 
 
-def _unpack_planned(archives: DataFrame, plan: DataFrame) -> DataFrame:
-    """The planned files with their bytes. The plan travels to the archives, so no picture is shuffled."""
+def _place_file(location: str, file: dict, chunks: Iterator[bytes]) -> dict | None:
+    """Write a planned file unless it is in place; give its row, with any ``problem`` of its name."""
+    try:
+        # Whatever keeps the file from being read will show again when it is written.
+        with contextlib.suppress(OSError), storage.open_file(location) as existing:
+            if hashlib.file_digest(existing, "md5").hexdigest() in (file["content_md5"], file["keep_md5"]):
+                return None
+        storage.write_file(location, chunks)
+    except (OSError, pa.ArrowInvalid) as error:
+        if isinstance(error, OSError) and error.errno not in _BAD_NAME:
+            raise
+        return file | {"problem": str(error)}
+    return file
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for split in (row for batch in batches for row in batch.to_pylist()):
-            wanted = {(file["entry"], file["member"]): file for file in split["files"]}
-            for member in members_of(split):
-                if file := wanted.get((member.entry, member.member)):
-                    yield file | {"content": member.content}
 
-    split_key = ["archive_name", "split_start"]
-    wanted_file = F.struct("entry", "member", "target", "content_md5", "keep_md5")
-    orders = plan.groupBy(*split_key).agg(F.collect_list(wanted_file).alias("files"))
-    work = deal_splits(archives.join(orders, split_key), archives)
-    return map_batches(work, lambda batches: in_batches(unpack(batches), _PLANNED_FILES), _PLANNED_FILES)
+def _write_planned(archives: str, plan: DataFrame, folder: str) -> DataFrame:
+    """Stream the planned files into ``folder``, and list those that were not in place yet.
+
+    The plan travels to the archives, so no picture is shuffled.
+    """
 
+    def write_split(split: dict) -> list[dict]:
+        wanted = {(file["entry"], file["member"]): file for file in split["files"]}
 
-def _write_files(files: DataFrame, folder: str) -> int:
-    """Write files to their ``target`` in ``folder`` and count those that weren't in place yet."""
+        def place(entry: str, member: str, chunks: Iterator[bytes]) -> dict | None:
+            file = wanted.get((entry, member))
+            return file and _place_file(f"{folder}/{file['target']}", file, chunks)
 
-    def is_in_place(location: str, file: dict) -> bool:
-        try:
-            found = hashlib.md5(storage.read_file(location)).hexdigest()
-        except FileNotFoundError:
-            return False
-        return found in (file["content_md5"], file["keep_md5"])
+        return [member.content for member in members_of(split, place) if member.content]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = 0
-        for file in (row for batch in batches for row in batch.to_pylist()):
-            if not is_in_place(location := f"{folder}/{file['target']}", file):
-                storage.write_file(location, file["content"])
-                written += 1
-        yield pa.record_batch({"written": [written]})
+        for split in (row for batch in batches for row in batch.to_pylist()):
+            yield pa.RecordBatch.from_pylist(write_split(split), _WRITTEN)
 
-    return map_batches(files, write, "written long").agg(F.zeroifnull(F.sum("written"))).first()[0]
+    wanted_file = F.struct("entry", "member", "target", "subreddit", "content_md5", "keep_md5")
+    orders = plan.groupBy("archive_name", "split_start").agg(F.collect_list(wanted_file).alias("files"))
+    schema = struct(**dict.fromkeys(_WRITTEN.names, STRING))
+    return checkpoint(map_batches(fetch_splits(archives, orders), write, schema))
 
 
-def _note(subreddits: DataFrame, journal: str | None, is_done: bool) -> None:
-    if journal:
-        entries = subreddits.withColumns({"noted_at": F.lit(time.time_ns()), "is_done": F.lit(is_done)})
-        entries.write.parquet(journal, mode="append")
+def _note(subreddits: DataFrame, journal: str, is_done: bool) -> None:
+    entries = subreddits.withColumns({"noted_at": F.lit(time.time_ns()), "is_done": F.lit(is_done)})
+    entries.write.parquet(journal, mode="append")
 
 
-def _complete_subreddits(existing: DataFrame, journal: str | None) -> DataFrame:
+def _complete_subreddits(existing: DataFrame, journal: str) -> DataFrame:
     """The subreddits that directly hold a file, without those whose unpacking was cut short."""
     direct_files = existing.where(F.col("target").rlike(r"\A[^/]*+/[^/]*+\z"))
     present = direct_files.select(paths.first_folder(F.col("target")).alias("subreddit")).distinct()
-    if not journal or not storage.exists(existing.sparkSession, journal):
+    if not storage.exists(existing.sparkSession, journal):
         return present
     entries = read_table(existing.sparkSession, journal, _JOURNAL)
     unfinished = newest_rows(entries, ["subreddit"], "noted_at").where(~F.col("is_done"))
@@ -170,31 +169,35 @@ def ingest_archives_job(
     """Unpack deliveries into the real folder ``tree``, skipping subreddits that are already there.
 
     ``packed`` is a table that holds further files of the same tree, with paths below ``root``; the
-    result's ``target_path`` uses that root too. ``journal`` is a place to note which subreddits are
-    being written, so that after a stop the next run completes them instead of skipping them.
+    result's ``target_path`` uses that root too. The ``journal``, by default beside the tree, notes which
+    subreddits are being written, so that after a stop the next run completes them instead of
+    skipping them. A name that the file system refuses is reported, and tried again by the next run.
     """
-    storage.require_apart(spark, [archives, packed], filter(None, [tree, journal]))
     folder = storage.qualified(spark, tree)
+    journal = journal or f"{folder}.journal"
+    storage.require_apart(spark, [archives, packed], [tree, journal])
     root = (tree_root(spark, packed, root) if packed else root or folder).rstrip("/")
     existing = list_tree(spark, tree).select(paths.below("path", folder).alias("target"))
     if packed:
         existing = existing.union(list_tree(spark, packed).select(paths.below("path", root)))
     present = checkpoint(_complete_subreddits(existing, journal))
 
-    splits = read_archives(spark, archives)
-    expansion = expand_archives(splits, without_content)
+    expansion = expand_archives(read_archives(spark, archives), max_content_bytes=0)
     plan, skipped = plan_ingest(expansion.files, present)
     plan = checkpoint(plan)
     new_subreddits = plan.select("subreddit").subtract(present)
     _note(new_subreddits, journal, is_done=False)
-    written = _write_files(spread(_unpack_planned(splits, plan), like=splits), folder)
-    _note(new_subreddits, journal, is_done=True)
+    attempts = _write_planned(archives, plan, folder)
+    refused = attempts.where(F.isnotnull("problem"))
+    _note(new_subreddits.subtract(refused.select("subreddit")), journal, is_done=True)
+    plan, written = plan.join(refused, "target", "anti"), attempts.where(F.isnull("problem")).count()
 
     target_path = F.concat(F.lit(f"{root}/"), "target")
     after = existing.union(plan.select("target")).distinct().select(target_path.alias("path"))
     reports = {
         "skipped subreddits": skipped,
         "unreadable archives": expansion.unreadable,
+        "unwritable files": refused,
         "images per subreddit": images_per_subreddit(after, root),
     }
     details = ("subreddit", "archive_name", "entry", "size_bytes", "content_md5")

@@ -26,12 +26,12 @@ POST_COLUMN_TYPES = {
 }
 
 
-def _joinable(files: DataFrame) -> DataFrame:
-    return metadata.with_column_names(files).where(F.array_contains("column_names", "filename"))
+def _joinable(rows: DataFrame) -> DataFrame:
+    return rows.where(F.array_contains("column_names", "filename"))
 
 
-def _names(files: DataFrame, always: Sequence[str]) -> list[str]:
-    return list(dict.fromkeys([*metadata.all_column_names(files), *always]))
+def _names(headers: DataFrame, always: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([*metadata.all_column_names(headers), *always]))
 
 
 def consolidate_metadata_job(
@@ -43,8 +43,8 @@ def consolidate_metadata_job(
     source raises ``FileNotFoundError``.
     """
     storage.require_apart(spark, [source], [target])
-    files = metadata.read_metadata_files(spark, source, kind)
-    verdicts = checkpoint(metadata.validate_metadata(files))
+    lines = checkpoint(metadata.metadata_lines(metadata.read_metadata_files(spark, source, kind)))
+    verdicts = metadata.validate_lines(lines)
     accepted = F.col("verdict") != "error"
     no_subreddit = accepted & ~F.array_contains("column_names", "subreddit")
     checks = verdicts.agg(
@@ -58,9 +58,9 @@ def consolidate_metadata_job(
         if checks[problem]:
             log.warning("%s in %s: %d", problem.replace("_", " "), source, checks[problem])
 
-    usable = _joinable(files)
-    columns = metadata.value_columns(_names(usable, ["filename"]), reserved=["source_path"])
-    table = metadata.metadata_rows(usable).select(F.col("path").alias("source_path"), *columns)
+    usable = _joinable(lines)
+    columns = metadata.value_columns(_names(usable.where("is_header"), ["filename"]), ["source_path"])
+    table = usable.where("NOT is_header").select(F.col("path").alias("source_path"), *columns)
     if checks.accepted_files:
         write_csv(table, target)
         table = read_csv(spark, target, table.schema)
@@ -75,7 +75,8 @@ def union_metadata_job(
     storage.require_apart(spark, [folder], [target])
     files = metadata.read_metadata_files(spark, folder, kind).where(F.col("path").endswith(".csv"))
     origin = F.replace(file_name("path"), F.lit(".csv")).alias("subreddit_source")
-    columns = metadata.value_columns(_names(files, ["filename"]), reserved=["subreddit_source"])
+    names = _names(metadata.with_column_names(files), ["filename"])
+    columns = metadata.value_columns(names, reserved=["subreddit_source"])
     appended = metadata.metadata_rows(files).select(origin, *columns)
     write_csv(appended, target)
     table = read_csv(spark, target, appended.schema).fillna("", ["subreddit_source"])
@@ -95,8 +96,9 @@ def ocr_metadata_job(
     """Write the text of every image beside each metadata row that has its file name."""
     storage.require_apart(spark, [images, posts], [output])
     pictures = read_images(spark, images).select("path", "subreddit", "filename", "content")
-    texts = ocr_images(spread(pictures), reader)
-    files = _joinable(metadata.read_metadata_files(spark, posts, kind))
+    # The join counts its keys first, which must not read the pictures again.
+    texts = checkpoint(ocr_images(spread(pictures), reader))
+    files = _joinable(metadata.with_column_names(metadata.read_metadata_files(spark, posts, kind)))
     own_columns = texts.drop("subreddit", "filename").columns
     columns = metadata.value_columns(_names(files, ["filename", *types]), own_columns, types)
     joined = join_metadata(texts, checkpoint(metadata.metadata_rows(files).select(*columns)))

@@ -13,9 +13,10 @@ from picmill.operators.catalog import read_images
 from picmill.operators.records import pack_records, replace_images
 from picmill.operators.visual import DEFAULT_CROP_ROOT, visual_records
 from picmill.plans.result import JobResult, finished
+from picmill.runtime import save_scratch
 from picmill.schema import IMAGE_FIELDS, INDEXED_RECORDS, STAGE_A_RECORDS
 from picmill.sources.crops import write_crops
-from picmill.sources.files import fetch_files
+from picmill.sources.fetch import fetch_files
 from picmill.sources.stages import as_records, json_column, read_stage, read_stored, stored_layout
 from picmill.sources.tables import read_partitioned, save_partitioned, with_true_size, write_partitioned
 
@@ -64,7 +65,8 @@ def resume_visual_stage_job(
     before = read_partitioned(spark, stage_a, layout)
 
     pending = read_images(spark, images).select(*IMAGE_FIELDS).join(_finished_images(before), "path", "anti")
-    records = write_crops(visual_records(fetch_files(images, pending), models, crop_root), crops, append=True)
+    pictures = fetch_files(images, save_scratch(pending))
+    records = write_crops(visual_records(pictures, models, crop_root), crops, append=True)
     column = json_column(before)
     newer = pack_records(records, column).drop("records") if column else records
     write_partitioned(replace_images(before, newer, records), output)

@@ -116,7 +116,7 @@ FLAT_LAYOUT_SQL = f"""
 def expand_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per file in the delivered archives, with its size and checksum."""
     deliveries = archives.read_archives(spark, location(sf_dir, "image_archives"))
-    files = archives.expand_archives(deliveries, archives.without_content).files
+    files = archives.expand_archives(deliveries, max_content_bytes=0).files
     return files.select(*_MEMBER_KEY, "subreddit", "size_bytes", "content_md5")
 
 
@@ -125,7 +125,9 @@ def decode_archive_images(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def describe(members: DataFrame) -> DataFrame:
         relevant = F.isnotnull("problem") | has_image_extension("member", any_case=True)
-        return describe_pictures(spread(members.where(relevant)))
+        too_large = F.raise_error(F.concat("member", F.lit(" is too large to decode in a table.")))
+        content = F.coalesce("content", F.when(F.isnull("problem"), too_large))
+        return describe_pictures(spread(members.where(relevant).withColumn("content", content)))
 
     deliveries = archives.read_archives(spark, location(sf_dir, "image_archives"))
     return archives.expand_archives(deliveries, describe).files.select(

@@ -14,6 +14,7 @@ from picmill.sources.tables import read_table
 
 IMAGE_ROOT = "file:/data/images"
 DIMENSION = 384
+PICTURE_DIMENSION = 512
 
 TABLES = {
     "image_files": schema.IMAGE_FILES,
@@ -28,6 +29,9 @@ TABLES = {
     "object_classes": schema.OBJECT_CLASSES,
     "word_vectors": schema.WORD_VECTORS,
     "search_queries": schema.SEARCH_QUERIES,
+    "picture_vectors": schema.PICTURE_VECTORS,
+    "vision_weights": schema.VISION_WEIGHTS,
+    "sentiment_lexicon": schema.SENTIMENT_LEXICON,
 }
 
 

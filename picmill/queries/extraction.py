@@ -1,9 +1,10 @@
 """Queries that run an extraction job over the image tree and return what it wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from picmill.models.base import TextModels, VisualModels
-from picmill.models.stand_ins import ColorLayoutEncoder, MarkReader
+from picmill.models.stand_ins import MarkReader, PatchEncoder
 from picmill.plans import extraction, reruns
 from picmill.queries import dataset
 from picmill.queries.dataset import location, with_emotion_scores
@@ -55,6 +56,21 @@ def two_stage_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_emotion_scores(shown)
 
 
+def stage_json_export_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store both stages as one JSON list per image, and summarise each list."""
+    images, output, *models = _run(spark, sf_dir)
+    stored = extraction.json_export_job(spark, images, output, f"{output}/crops", *models).table
+    objects = F.from_json("records_json", "array<struct<label: string, ocr_text: string>>")
+    return stored.withColumn("objects", objects).select(
+        "stage",
+        *IMAGE_FIELDS,
+        F.size("objects").cast("long").alias("records"),
+        F.array_compact("objects.label").alias("labels"),
+        F.array_compact("objects.ocr_text").alias("ocr_texts"),
+        "records_json",
+    )
+
+
 def single_pass_features_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All visual and text features from one pass over the pictures."""
     records = extraction.single_pass_job(spark, *_run(spark, sf_dir)).table
@@ -87,10 +103,7 @@ def resume_visual_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def image_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each image's picture embedding beside its text.
-
-    The dataset has no weights for a vision network, so a colour layout stands in for one.
-    """
+    """Each image's picture embedding, by the stand-in vision model, beside its text."""
     images, output = location(sf_dir, "image_files"), fresh_folder(spark, "image-embeddings")
-    encoder = ColorLayoutEncoder()
+    encoder = PatchEncoder.from_table(dataset.table(spark, sf_dir, "vision_weights"))
     return extraction.image_embeddings_job(spark, images, output, encoder, MarkReader()).table

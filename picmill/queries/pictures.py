@@ -17,14 +17,15 @@ GPU_PIXELS = 40_000
 CPU_PIXELS = 250_000
 
 
-def _pixel_summary() -> list[Column]:
+def pixel_summary() -> list[Column]:
+    """The size and checksum of a decoded ``image``."""
     return [F.col("image.width"), F.col("image.height"), F.md5("image.data").alias("pixels_md5")]
 
 
 def decode_images(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each image's size and a checksum of its pixels; unreadable files stay, flagged."""
     decoded = visual.decode_images(dataset.pictures(spark, sf_dir))
-    return decoded.select("path", "readable", *_pixel_summary())
+    return decoded.select("path", "readable", *pixel_summary())
 
 
 def detect_objects(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def crop_regions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the crop of every detected object, and describe what the store then holds."""
     images, store = dataset.location(sf_dir, "image_files"), fresh_folder(spark, "crops")
     stored = crop_job(spark, images, store, Detection(MarkDetector())).table
-    return visual.decode_images(stored).select("path", "detection_id", "crop_path", *_pixel_summary())
+    return visual.decode_images(stored).select("path", "detection_id", "crop_path", *pixel_summary())
 
 
 def crop_color_stats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from picmill.functions.boxes import caption
 from picmill.operators import records, sampling
-from picmill.plans import final_tables
-from picmill.queries.dataset import feature_records
+from picmill.plans import final_tables, review
+from picmill.queries.dataset import feature_records, location
+from picmill.queries.pictures import pixel_summary
 from picmill.queries.shared_sql import ANY_TEXT
 from picmill.runtime import fresh_folder
+from picmill.sources.stages import read_stage
 
 _CAPTION_SQL = """
     coalesce(label, '?') || CASE WHEN isfinite(conf)
@@ -18,7 +20,7 @@ _CAPTION_SQL = """
 
 def box_overlays(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rectangle, label position and caption with which each detection is drawn."""
-    return records.box_overlays(feature_records(spark, sf_dir))
+    return records.box_overlays(feature_records(spark, sf_dir)).drop("label")
 
 
 BOX_OVERLAYS_SQL = f"""
@@ -29,6 +31,22 @@ BOX_OVERLAYS_SQL = f"""
 """
 
 
+def annotated_images_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store every picture with its boxes drawn in, flagging those that are gone or damaged."""
+    images, output = location(sf_dir, "image_files"), fresh_folder(spark, "annotated")
+    painted = review.annotated_images_job(feature_records(spark, sf_dir), images, output).table
+    boxes = F.size("overlays").cast("long").alias("boxes")
+    return painted.select("path", boxes, "image_state", "width", "height", "pixels_md5")
+
+
+def fetch_record_crops(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored crop of each stage A record, flagging those that are lost or damaged."""
+    named = read_stage(spark, location(sf_dir, "stage_a_raw"), ["detection_id", "label", "conf", "crop_path"])
+    files = location(sf_dir, "crop_files")
+    crops = review.record_crops(named.drop("subreddit", "filename"), crop_files=files)
+    return crops.select("*", *pixel_summary()).drop("image")
+
+
 def sample_crops(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Six randomly chosen crops with their captions, for a gallery."""
     captions = caption(F.col("label"), F.col("conf")).alias("caption")

@@ -111,3 +111,6 @@ POST_VISITS = struct(
 OBJECT_CLASSES = struct(class_index=LONG, label=STRING)
 WORD_VECTORS = struct(word=STRING, vector=VECTOR)
 SEARCH_QUERIES = struct(query_id=LONG, query_text=STRING)
+VISION_WEIGHTS = struct(input_index=LONG, vector=VECTOR)
+PICTURE_VECTORS = struct(path=STRING, embedding=VECTOR)
+SENTIMENT_LEXICON = struct(word=STRING, valence=INT)

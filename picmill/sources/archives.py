@@ -2,14 +2,16 @@
 
 An archive on storage is never loaded whole. Like any splittable file it is cut into byte ranges,
 and the task for each range opens it by path and unpacks the files that start there. So archives
-may exceed 2 GB, and one huge delivery is unpacked by many tasks.
+may exceed 2 GB, and one huge delivery is unpacked by many tasks. Files are read in chunks, so they
+may have any size too.
 """
 
+import hashlib
 import io
 import lzma
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple
+from typing import Any, NamedTuple
 from zipfile import ZIP_STORED, BadZipFile, ZipFile, ZipInfo
 
 import pyarrow as pa
@@ -22,11 +24,13 @@ from picmill import storage
 from picmill.functions.paths import IMAGE_EXTENSIONS, below, file_name
 from picmill.runtime import checkpoint, input_bytes, map_batches, spread
 from picmill.schema import ARCHIVE_FILES, BINARY, BOOLEAN, LONG, STRING, struct
-from picmill.sources.files import is_packed, read_folder
+from picmill.sources.fetch import fetch_files
+from picmill.sources.files import read_folder
 from picmill.sources.tables import with_true_size
 
 SPLIT_BYTES = 256 * 2**20
-MAX_MEMBER_BYTES = 2**30
+# A file above this size does not fit in a row of a table.
+MAX_CONTENT_BYTES = 2**30
 _BATCH_BYTES = 16 * 2**20
 _MEMBERS = struct(
     archive_name=STRING,
@@ -35,6 +39,8 @@ _MEMBERS = struct(
     subreddit=STRING,
     is_loose=BOOLEAN,
     content=BINARY,
+    size_bytes=LONG,
+    content_md5=STRING,
     problem=STRING,
     split_start=LONG,
 )
@@ -42,6 +48,9 @@ _MEMBERS = struct(
 # What zipfile raises on damaged data. Failures of the storage are left for Spark to retry.
 _DAMAGE = (BadZipFile, EOFError, RuntimeError, ValueError, zlib.error, lzma.LZMAError)
 
+# Makes the ``content`` of a member from its entry, its name and its bytes in chunks.
+Consumer = Callable[[str, str, Iterator[bytes]], Any]
+
 
 class Member(NamedTuple):
     """A file in an archive, or the ``problem`` of an inner zip (``entry``) or of the archive."""
@@ -50,7 +59,7 @@ class Member(NamedTuple):
     member: str | None = None
     subreddit: str | None = None
     is_loose: bool | None = None
-    content: bytes | None = None
+    content: Any = None
     problem: str | None = None
 
 
@@ -60,14 +69,8 @@ def read_archives(spark: SparkSession, location: str, split_bytes: int = SPLIT_B
     A row has ``archive_name``, the byte range ``split_start`` to ``split_end``, and either the
     archive's ``content`` or its ``location``.
     """
-    if is_packed(location):
-        return spread(spark.read.schema(ARCHIVE_FILES).parquet(location)).withColumns(
-            {
-                "location": F.lit(None).cast(STRING),
-                "split_start": F.lit(0).cast("long"),
-                "split_end": F.length("content").cast("long"),
-            }
-        )
+    if storage.is_packed(location):
+        return _as_splits(spread(spark.read.schema(ARCHIVE_FILES).parquet(location)))
     name = F.coalesce(below("path", storage.qualified(spark, location)), file_name("path"))
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes))
     splits = read_folder(spark, location, "*.zip").select(
@@ -77,10 +80,24 @@ def read_archives(spark: SparkSession, location: str, split_bytes: int = SPLIT_B
         F.explode(starts).alias("split_start"),
     )
     splits = splits.withColumn("split_end", F.col("split_start") + split_bytes)
-    return deal_splits(splits, splits)
+    return _deal_splits(splits, splits)
+
+
+def fetch_splits(location: str, wanted: DataFrame) -> DataFrame:
+    """The rows of ``read_archives`` that ``wanted`` names by archive and ``split_start``, joined to it."""
+    if storage.is_packed(location):
+        return _as_splits(fetch_files(location, wanted, "archive_name"))
+    splits = read_archives(wanted.sparkSession, location)
+    named = _deal_splits(splits.drop("content").join(wanted, ["archive_name", "split_start"]), splits)
+    return named.withColumn("content", F.lit(None).cast(BINARY))
 
 
-def deal_splits(splits: DataFrame, archives: DataFrame) -> DataFrame:
+def _as_splits(packed: DataFrame) -> DataFrame:
+    whole = {"split_start": F.lit(0).cast(LONG), "split_end": F.length("content").cast(LONG)}
+    return packed.withColumns({"location": F.lit(None).cast(STRING), **whole})
+
+
+def _deal_splits(splits: DataFrame, archives: DataFrame) -> DataFrame:
     """Give each task about one split. A row that only names its bytes looks like no work to Spark."""
     tasks = max(splits.sparkSession.sparkContext.defaultParallelism, input_bytes(archives) // SPLIT_BYTES)
     return splits.repartition(tasks, "archive_name", "split_start")
@@ -102,8 +119,12 @@ def _open(split: dict, span: range) -> io.BytesIO | pa.NativeFile:
         return io.BytesIO(file.read())
 
 
-def members_of(split: dict) -> Iterator[Member]:
-    """The files that start in one row of ``read_archives``."""
+def _whole(entry: str, member: str, chunks: Iterator[bytes]) -> bytes:
+    return b"".join(chunks)
+
+
+def members_of(split: dict, consume: Consumer = _whole) -> Iterator[Member]:
+    """The files that start in one row of ``read_archives``. What ``consume`` skips is not unpacked."""
     span = range(split["split_start"], split["split_end"])
     with _open(split, span) as file:
         try:
@@ -117,16 +138,17 @@ def members_of(split: dict) -> Iterator[Member]:
                 raise BadZipFile("the archive is cut off")
             inner_zips = [entry for entry in entries if entry.filename.endswith(".zip")]
             for entry in inner_zips:
-                yield from _inner_members(outer, entry, span)
+                yield from _inner_members(outer, entry, span, consume)
             for entry in () if inner_zips else entries:
                 if entry.header_offset in span and entry.filename.lower().endswith(IMAGE_EXTENSIONS):
                     *_, folder, name = ("/" + entry.filename).split("/")
-                    yield Member(entry.filename, name, folder or "unknown", True, _read(outer, entry))
+                    content = consume(entry.filename, name, _chunks(outer, entry))
+                    yield Member(entry.filename, name, folder or "unknown", True, content)
         except _DAMAGE as error:
             yield Member(None, problem=repr(error))
 
 
-def _inner_members(outer: ZipFile, entry: ZipInfo, span: range) -> Iterator[Member]:
+def _inner_members(outer: ZipFile, entry: ZipInfo, span: range, consume: Consumer) -> Iterator[Member]:
     # A stored inner zip can be entered anywhere; a compressed one only from its start.
     splittable = entry.compress_type == ZIP_STORED and entry.file_size > len(span)
     last_start = entry.header_offset + (entry.file_size if splittable else 0)
@@ -135,19 +157,20 @@ def _inner_members(outer: ZipFile, entry: ZipInfo, span: range) -> Iterator[Memb
     subreddit = entry.filename.rpartition("/")[2].removesuffix(".zip")
     try:
         in_memory = not splittable and entry.file_size <= SPLIT_BYTES
-        inner = ZipFile(io.BytesIO(_read(outer, entry)) if in_memory else outer.open(entry))
+        inner = ZipFile(io.BytesIO(b"".join(_chunks(outer, entry))) if in_memory else outer.open(entry))
         for info in _files_in(inner):
             if not splittable or entry.header_offset + info.header_offset in span:
-                yield Member(entry.filename, info.filename, subreddit, False, _read(inner, info))
+                content = consume(entry.filename, info.filename, _chunks(inner, info))
+                yield Member(entry.filename, info.filename, subreddit, False, content)
     except _DAMAGE as error:
         yield Member(entry.filename, problem=repr(error))
 
 
-def _read(archive: ZipFile, info: ZipInfo) -> bytes:
-    if info.file_size > MAX_MEMBER_BYTES:
-        raise BadZipFile(f"{info.filename} is too large to be one value of a table")
+def _chunks(archive: ZipFile, info: ZipInfo) -> Iterator[bytes]:
     try:
-        return archive.read(info)
+        with archive.open(info) as file:
+            while chunk := file.read(_BATCH_BYTES):
+                yield chunk
     except OSError as error:
         # This is how bzip2 reports damage; any other OSError comes from the storage.
         if str(error) == "Invalid data stream":
@@ -155,7 +178,7 @@ def _read(archive: ZipFile, info: ZipInfo) -> bytes:
         raise
 
 
-def in_batches(rows: Iterable[dict], columns: StructType) -> Iterator[pa.RecordBatch]:
+def _in_batches(rows: Iterable[dict], columns: StructType) -> Iterator[pa.RecordBatch]:
     """Rows that have a ``content`` as Arrow batches of bounded size."""
     schema = to_arrow_schema(columns)
     batch, size = [], 0
@@ -168,14 +191,23 @@ def in_batches(rows: Iterable[dict], columns: StructType) -> Iterator[pa.RecordB
     yield pa.RecordBatch.from_pylist(batch, schema)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(batches: Iterator[pa.RecordBatch], max_content_bytes: int) -> Iterator[pa.RecordBatch]:
+    def describe(entry: str, member: str, chunks: Iterator[bytes]) -> dict:
+        kept, size, checksum = [], 0, hashlib.md5()
+        for chunk in chunks:
+            size += len(chunk)
+            checksum.update(chunk)
+            kept = [*kept, chunk] if size <= max_content_bytes else []
+        content = b"".join(kept) if size <= max_content_bytes else None
+        return {"content": content, "size_bytes": size, "content_md5": checksum.hexdigest()}
+
     rows = (
-        split | member._asdict()
+        split | member._asdict() | (member.content or {})
         for batch in batches
         for split in batch.to_pylist()
-        for member in members_of(split)
+        for member in members_of(split, describe)
     )
-    return in_batches(rows, _MEMBERS)
+    return _in_batches(rows, _MEMBERS)
 
 
 class Expansion(NamedTuple):
@@ -186,20 +218,21 @@ class Expansion(NamedTuple):
 
 
 def expand_archives(
-    archives: DataFrame, digest: Callable[[DataFrame], DataFrame] | None = None
+    archives: DataFrame,
+    digest: Callable[[DataFrame], DataFrame] | None = None,
+    max_content_bytes: int = MAX_CONTENT_BYTES,
 ) -> Expansion:
     """One row per contained file, with its ``content``, ``size_bytes`` and ``content_md5``.
 
     Inner zips give all their files, under the zip's name as subreddit. Only an archive without
-    inner zips gives its loose images, under their folder's name.
+    inner zips gives its loose images, under their folder's name. A file above ``max_content_bytes``
+    has its row, size and checksum like any other, but no ``content``; ``members_of`` streams it.
 
     A zip with any damage gives no rows, even if other tasks unpacked parts of it, so the rows are
     checkpointed before they are returned. A ``digest`` can replace ``content`` by what the caller
     needs from it beforehand, which keeps the bytes out of the checkpoint.
     """
-    members = map_batches(archives, _unpack, _MEMBERS).withColumns(
-        {"size_bytes": F.length("content").cast("long"), "content_md5": F.md5("content")}
-    )
+    members = map_batches(archives, lambda batches: _unpack(batches, max_content_bytes), _MEMBERS)
     members = checkpoint(digest(members) if digest else members)
     problems = members.where(F.isnotnull("problem")).select("archive_name", "entry", "problem")
     damaged = with_true_size(problems.toDF("bad_archive", "bad_entry", "problem"))
@@ -211,8 +244,3 @@ def expand_archives(
         F.col("bad_archive").alias("archive_name"), F.col("bad_entry").alias("entry")
     ).agg(F.min("problem").alias("problem"))
     return Expansion(files, unreadable)
-
-
-def without_content(members: DataFrame) -> DataFrame:
-    """The digest for callers that need only names, sizes and checksums."""
-    return members.drop("content")

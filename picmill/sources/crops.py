@@ -10,7 +10,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from picmill.schema import BINARY, INT, LONG, STAGE_A_RECORDS, STRING, struct
+from picmill.operators.records import newest_rows
+from picmill.schema import BINARY, INT, LONG, RECORD_KEY, STAGE_A_RECORDS, STRING, struct
+from picmill.sources.fetch import fetch_packed, packed_place
 from picmill.sources.tables import read_table, write_table
 
 CROP_STORE = struct(
@@ -45,3 +47,10 @@ def write_crops(records: DataFrame, location: str, append: bool = False) -> Data
 def read_crops(spark: SparkSession, location: str) -> DataFrame:
     """The stored crops as PNG ``content``. If a key was stored again, its highest ``run`` counts."""
     return read_table(spark, location, CROP_STORE).where(F.isnotnull("content")).drop("record")
+
+
+def fetch_stored_crops(location: str, records: DataFrame) -> DataFrame:
+    """Add each record's newest crop as ``content``, read where it lies; null if the store has none."""
+    places = read_table(records.sparkSession, location, CROP_STORE).select(*RECORD_KEY, "run", packed_place())
+    newest = newest_rows(places, RECORD_KEY, "run").drop("run")
+    return fetch_packed(location, records.join(newest, list(RECORD_KEY), "left"))

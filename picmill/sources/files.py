@@ -12,22 +12,15 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from picmill import storage
-from picmill.functions.paths import below, local_path, stays_inside
-from picmill.runtime import checkpoint, map_batches, save_scratch, spread
+from picmill.functions.paths import local_path
+from picmill.runtime import map_batches, save_scratch
 from picmill.schema import BINARY, CROP_FILES, IMAGE_FILES, LONG, STRING, TIMESTAMP, struct
-from picmill.sources.tables import with_true_size, write_table
+from picmill.sources.tables import write_table
+from picmill.storage import is_packed
 
 BINARY_FILES = struct(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
-_FILES_PER_BATCH = 32
-_FILES_PER_TASK = 2000
-
-
-def is_packed(location: str) -> bool:
-    """Whether ``location`` names a Parquet table of files rather than a real folder."""
-    return location.rstrip("/").endswith(".parquet")
 
 
 def tree_root(spark: SparkSession, location: str, packed_root: str | None) -> str:
@@ -73,35 +66,6 @@ def read_files(spark: SparkSession, location: str) -> DataFrame:
     return as_files(read_folder(spark, location))
 
 
-def fetch_files(location: str, wanted: DataFrame, tasks: int | None = None) -> DataFrame:
-    """The ``wanted`` rows whose ``path`` is a file of the tree, with its ``content``.
-
-    Real files are opened by path, so the others are neither listed nor read and no bytes are
-    shuffled. The result has at least ``tasks`` partitions, one per core by default.
-    """
-    spark = wanted.sparkSession
-    if is_packed(location):
-        files = read_files(spark, location).select("path", "content")
-        return spread(files.join(with_true_size(wanted), "path"), tasks, like=files)
-
-    def read_or_none(path: str) -> bytes | None:
-        try:
-            return storage.read_file(path)
-        except FileNotFoundError:
-            return None
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in pa.table(batch).to_batches(_FILES_PER_BATCH):
-                contents = pa.array(map(read_or_none, part["path"].to_pylist()), pa.binary())
-                yield part.append_column("content", contents).filter(contents.is_valid())
-
-    inside = checkpoint(wanted.where(stays_inside(below("path", storage.qualified(spark, location)))))
-    tasks = max(tasks or spark.sparkContext.defaultParallelism, inside.count() // _FILES_PER_TASK, 1)
-    schema = StructType([*wanted.schema, *struct(content=BINARY)])
-    return map_batches(inside.repartition(tasks), fetch, schema)
-
-
 def pack_folder(spark: SparkSession, folder: str, table: str) -> None:
     """Pack the files that ``read_files`` sees in a real folder into a Parquet table."""
     if not is_packed(table):

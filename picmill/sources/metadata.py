@@ -13,7 +13,7 @@ from picmill.functions import csv_text
 from picmill.functions.values import TEXT_TYPES, bind, parse_as
 from picmill.runtime import map_batches, spread
 from picmill.schema import METADATA_FILES
-from picmill.sources.files import is_packed, read_folder
+from picmill.sources.files import read_folder
 
 PIECE_BYTES = 32 * 2**20
 MAX_COLUMNS = 10_000
@@ -33,7 +33,7 @@ def read_metadata_files(
     """
     if not storage.exists(spark, location):
         raise FileNotFoundError(f"There is no metadata at {location}.")
-    if is_packed(location):
+    if storage.is_packed(location):
         files = spark.read.schema(METADATA_FILES).parquet(location)
         if kind is not None:
             files = files.where(F.col("kind") == kind)
@@ -107,11 +107,10 @@ def value_of(name: str) -> Column:
     return csv_text.field_named("column_names", "values", F.lit(name))
 
 
-def all_column_names(files: DataFrame) -> list[str]:
-    """The cleaned column names of all files, in their usual order."""
+def all_column_names(headers: DataFrame) -> list[str]:
+    """All names among the ``column_names`` of some files, in their usual order."""
     names = (
-        with_column_names(files)
-        .select(F.posexplode("column_names").alias("place", "name"))
+        headers.select(F.posexplode("column_names").alias("place", "name"))
         .groupBy("name")
         .agg(F.avg("place").alias("place"))
         .orderBy("place", "name")
@@ -171,7 +170,7 @@ def read_metadata(
     Without it, types are inferred from all values.
     """
     files = read_metadata_files(spark, location, kind)
-    names = all_column_names(files)
+    names = all_column_names(with_column_names(files))
     if types is None:
         types = dict(infer_column_types(files).select("column_name", "inferred_type").collect())
     return metadata_rows(files).select(*value_columns(names, types=types))
@@ -179,14 +178,15 @@ def read_metadata(
 
 def validate_metadata(files: DataFrame) -> DataFrame:
     """Check each file for what the join to images needs: 'error', 'warning' or 'ok'."""
+    return validate_lines(metadata_lines(files))
+
+
+def validate_lines(lines: DataFrame) -> DataFrame:
+    """``validate_metadata`` for files that are already parsed into ``metadata_lines``."""
     is_data = ~F.col("is_header")
-    counts = (
-        metadata_lines(files)
-        .groupBy("path", "column_names")
-        .agg(
-            F.count_if(is_data).alias("data_rows"),
-            F.count_if(is_data & value_of("filename").isNull()).alias("unnamed"),
-        )
+    counts = lines.groupBy("path", "column_names").agg(
+        F.count_if(is_data).alias("data_rows"),
+        F.count_if(is_data & value_of("filename").isNull()).alias("unnamed"),
     )
     has_filename = F.array_contains("column_names", "filename")
     doubtful = ~F.array_contains("column_names", "subreddit") | (F.col("unnamed") > 0)

@@ -49,7 +49,7 @@ def arrange_by(df: DataFrame, by: str = "subreddit", is_grouped: bool = False) -
     return df.withColumns(columns).hint("rebalance", by)
 
 
-def _require_replaceable(spark: SparkSession, location: str) -> None:
+def require_replaceable(spark: SparkSession, location: str) -> None:
     """Refuse a location that holds anything but an earlier output, lest a typo cost someone files."""
     found = storage.exists(spark, location) and storage.any_data_file(spark, location)
     if found and not found.rpartition("/")[2].startswith("part-"):
@@ -58,7 +58,7 @@ def _require_replaceable(spark: SparkSession, location: str) -> None:
 
 def write_table(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a Parquet table whole, whatever the session's overwrite mode."""
-    _require_replaceable(df.sparkSession, location)
+    require_replaceable(df.sparkSession, location)
     writer = df.write.option("partitionOverwriteMode", "static")
     writer.parquet(location, mode="overwrite", partitionBy=list(partition_by))
 
@@ -133,7 +133,7 @@ def save_partitioned(
 
 def write_csv(df: DataFrame, location: str) -> None:
     """Replace a CSV dataset with a header."""
-    _require_replaceable(df.sparkSession, location)
+    require_replaceable(df.sparkSession, location)
     df.write.csv(location, mode="overwrite", lineSep="\n", **_CSV_DIALECT)
 
 

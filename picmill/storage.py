@@ -15,6 +15,11 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def is_packed(location: str) -> bool:
+    """Whether ``location`` names a Parquet table of files rather than a real folder."""
+    return location.rstrip("/").endswith(".parquet")
+
+
 def _hadoop(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -38,6 +43,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    filesystem, path = _hadoop(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def completed_at(spark: SparkSession, table: str) -> int | None:
     """When the write of a table ran to its end, in epoch milliseconds; None if it never did."""
     filesystem, marker = _hadoop(spark, f"{table}/_SUCCESS")
@@ -102,7 +113,7 @@ def read_file(location: str) -> bytes:
         return source.read()
 
 
-def write_file(location: str, content: bytes) -> None:
+def write_file(location: str, chunks: Iterable[bytes]) -> None:
     """Write a file from inside a task so that it is never seen half written, even on a retry."""
     filesystem, path = resolve(location)
     if filesystem.type_name in ("s3", "gcs"):
@@ -112,6 +123,11 @@ def write_file(location: str, content: bytes) -> None:
         filesystem.create_dir(posixpath.dirname(path))
         draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.part"
     with filesystem.open_output_stream(draft, compression=None) as sink:
-        sink.write(content)
+        for chunk in chunks:
+            sink.write(chunk)
     if draft != path:
-        filesystem.move(draft, path)
+        try:
+            filesystem.move(draft, path)
+        except (OSError, ValueError):
+            filesystem.delete_file(draft)
+            raise

@@ -6,28 +6,30 @@ from pyspark.sql.types import StructType
 from picmill import storage
 from picmill.operators.catalog import scan_images
 from picmill.schema import IMAGE_FILES
-from picmill.sources.files import BINARY_FILES, as_files, is_packed
+from picmill.sources.files import BINARY_FILES, as_files
 from picmill.sources.tables import restore_group, stored_schema
 
+# A backlog is worked off in batches of this size for each core, so a stop loses little work.
+BATCH_BYTES_PER_CORE = 2**30
+
+
+def _batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
+    if files_per_batch:
+        return {"maxFilesPerTrigger": files_per_batch}
+    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+
 
 def stream_table(
     spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, or of one such file."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(**_batch_limit(spark, files_per_batch))
     if not storage.is_file(spark, location):
         return reader.parquet(location)
     # A stream takes a folder or a pattern, so a single file is named by a pattern.
     return reader.parquet(f"{location[:-1]}[{location[-1]}]")
 
 
-def over_all_cores(stream: DataFrame) -> DataFrame:
-    """Deal out batches that come in too few files to keep every core busy with costly work."""
-    return stream.repartition(stream.sparkSession.sparkContext.defaultParallelism, "path")
-
-
 def stream_partitioned(
     spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -37,11 +39,9 @@ def stream_partitioned(
 
 def stream_images(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
     """The images that arrive in a real or packed tree, with the columns of ``scan_images``."""
-    if is_packed(location):
+    if storage.is_packed(location):
         return scan_images(as_files(stream_table(spark, location, IMAGE_FILES, files_per_batch)))
     # By default a stream ignores files that are a week older than the newest; late images count.
-    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = files_per_batch
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"} | _batch_limit(spark, files_per_batch)
     files = spark.readStream.load(location, "binaryFile", BINARY_FILES, **options)
     return scan_images(as_files(files), storage.qualified(spark, location))

@@ -29,6 +29,20 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_plans(spark, action):
+    """The final plan of every Spark job that ``action`` runs, including those that write tables."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList().takeRight(100)
+        return [listed.apply(place) for place in range(listed.size())]
+
+    last = max((execution.executionId() for execution in executions()), default=-1)
+    action()
+    return [new.physicalPlanDescription() for new in executions() if new.executionId() > last]
+
+
 def _coarse(value):
     """A sort key that small numeric differences don't change."""
     if isinstance(value, list):

@@ -279,6 +279,12 @@ def _word_vectors():
     return [{"word": word, "vector": values} for word, values in words.items()]
 
 
+def _picture_vectors():
+    broken = [None, [], [0.0] * 512, vector(1, length=128), [NAN, *vector(1, length=511)]]
+    whole = [vector(n % 9, scale=1 + n, length=512) for n in range(13)]
+    return [{"path": _path(f"plain/{n}.png"), "embedding": values} for n, values in enumerate(broken + whole)]
+
+
 def _write(folder, tables):
     for name, schema in TABLES.items():
         table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))
@@ -301,6 +307,9 @@ def write_odd_dataset(folder):
         "object_classes": [{"class_index": n, "label": s} for n, s in enumerate(["person", "cat", "dog"])],
         "word_vectors": _word_vectors(),
         "search_queries": [{"query_id": n, "query_text": text} for n, text in enumerate(texts)],
+        "picture_vectors": _picture_vectors(),
+        "vision_weights": [{"input_index": n, "vector": vector(n, length=512)} for n in range(147)],
+        "sentiment_lexicon": [{"word": word, "valence": n} for word, n in (("CAT", 3), ("dog", None))],
     }
     return _write(folder, tables)
 

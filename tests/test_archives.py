@@ -1,11 +1,13 @@
 """Expanding, checking and ingesting zip deliveries. The damaged zips are made up for the tests."""
 
+import hashlib
 import os
 import zipfile
 
 import numpy as np
 import pytest
 
+from picmill.plans import image_tree
 from picmill.plans.image_tree import ingest_archives_job
 from picmill.queries import corpus
 from picmill.queries.dataset import IMAGE_ROOT
@@ -111,7 +113,7 @@ def test_ingest_writes_real_files_and_a_second_run_changes_nothing(spark, datase
         "unknown/top.jpeg": b"junk",
     }
     assert read_tree(tmp_path / "tree") == expected
-    assert sorted(os.listdir(tmp_path)) == ["tree", "zips"]
+    assert sorted(os.listdir(tmp_path)) == ["tree", "tree.journal", "zips"]
     assert first.facts["files_written"] == 6
     assert {row.subreddit for row in first.reports["skipped subreddits"].collect()} == {"cats", "owls"}
     unreadable = {(row.archive_name, row.entry) for row in first.reports["unreadable archives"].collect()}
@@ -128,17 +130,48 @@ def test_ingest_writes_real_files_and_a_second_run_changes_nothing(spark, datase
     assert read_tree(tmp_path / "tree") == expected
 
 
-def test_the_journal_lets_a_stopped_ingest_complete_its_subreddits(spark, tmp_path):
+def test_a_stopped_ingest_is_completed_by_its_rerun(spark, tmp_path):
     owls = zip_file(("1.png", meme(1)), ("more/2.png", meme(2)))
     deliveries = write_tree(tmp_path / "zips", {"d.zip": zip_file(("owls.zip", owls))})
-    tree, journal = tmp_path / "tree", str(tmp_path / "journal")
-    obstacle = tree / "owls/more/2.png"
-    obstacle.mkdir(parents=True)
-    with pytest.raises(Exception, match="2.png"):
-        ingest_archives_job(spark, deliveries, str(tree), journal=journal)
+    tree, write_planned = tmp_path / "tree", image_tree._write_planned
+
+    def stop_halfway(location, plan, folder):
+        write_planned(location, plan.where("member = '1.png'"), folder)
+        raise KeyboardInterrupt
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(image_tree, "_write_planned", stop_halfway)
+        ingest_archives_job(spark, deliveries, str(tree))
     assert list(read_tree(tree)) == ["owls/1.png"]
 
-    obstacle.rmdir()
-    ingest_archives_job(spark, deliveries, str(tree), journal=journal)
+    ingest_archives_job(spark, deliveries, str(tree))
     assert read_tree(tree) == {"owls/1.png": meme(1), "owls/more/2.png": meme(2)}
-    assert ingest_archives_job(spark, deliveries, str(tree), journal=journal).table.isEmpty()
+    assert ingest_archives_job(spark, deliveries, str(tree)).table.isEmpty()
+
+
+def test_unwritable_names_are_reported_and_the_rest_is_written(spark, tmp_path):
+    refused = ["x" * 300 + ".png", "y" * 300 + "/a.png", "1.png/below.png"]
+    owls = zip_file(("1.png", meme(1)), *((name, meme()) for name in refused), ("2.png", meme(2)))
+    deliveries = write_tree(tmp_path / "zips", {"d.zip": zip_file(("owls.zip", owls))})
+    result = ingest_archives_job(spark, deliveries, f"{tmp_path}/tree")
+    assert read_tree(tmp_path / "tree") == {"owls/1.png": meme(1), "owls/2.png": meme(2)}
+    assert result.facts["files_written"] == result.table.count() == 2
+    reported = {row.target for row in result.reports["unwritable files"].collect()}
+    assert reported == {f"owls/{name}" for name in refused}
+
+
+def test_a_member_above_a_gibibyte_is_listed_beside_its_siblings(spark, tmp_path):
+    checksum = hashlib.md5()
+    with zipfile.ZipFile(tmp_path / "owls", "w", zipfile.ZIP_DEFLATED, compresslevel=1) as inner:
+        inner.writestr("a.png", meme(1))
+        with inner.open("b.mp4", "w") as video:
+            for _ in range(1025):
+                video.write(bytes(2**20))
+                checksum.update(bytes(2**20))
+        inner.writestr("c.png", meme(2))
+    delivery = zip_file(("owls.zip", (tmp_path / "owls").read_bytes()))
+    deliveries = write_tree(tmp_path / "zips", {"d.zip": delivery})
+    files = archives.expand_archives(archives.read_archives(spark, deliveries)).files
+    first, video, last = files.orderBy("member").select("content", "size_bytes", "content_md5").collect()
+    assert (first.content, last.content) == (meme(1), meme(2))
+    assert video == (None, 1025 * 2**20, checksum.hexdigest())

@@ -154,6 +154,16 @@ def test_a_failing_crop_becomes_a_text_stage_error_that_embeds_its_name(images):
     assert failed == ("stage_b_error", "glyphs", "b.png", [5, 1])
 
 
+def test_a_failure_on_the_whole_image_shows_in_its_records(images):
+    records = stage_a(images, MarkDetector()).drop("crop")
+    no_crops = images.selectExpr("path AS crop_path", "content").limit(0)
+    models = TextModels(cursed(MarkReader(), RuntimeError("glyphs")), length_encoder())
+    enriched = text_features.add_text_features(records, images, [no_crops], models)
+    good, failed = enriched.orderBy("path").take(2)
+    assert (good.error, failed.error, failed.ocr_global_text) == (None, "glyphs", "")
+    assert "RuntimeError" in failed.traceback
+
+
 def test_the_single_pass_records_a_failure_and_goes_on(images):
     visual_models = VisualModels(Detection(cursed(MarkDetector(), ValueError("bad"))), MarkEmotions())
     records = text_features.all_features(images, visual_models, TextModels(MarkReader(), length_encoder()))

@@ -1,13 +1,16 @@
 """The queries on pixels agree with a pixel-by-pixel computation."""
 
+import json
 from datetime import timedelta
 
+import numpy as np
 import pytest
 
 from picmill.functions.status import UNFINISHED
 from picmill.functions.text import WHITE_SPACE
 from picmill.queries import extraction, pictures, streams
 from picmill.queries.corpus import CORPUS_INVENTORY_SQL
+from picmill.schema import COLORS
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, read_rows, rows_of, run_sql
 
@@ -189,11 +192,33 @@ def test_streamed_text_and_posts(spark, folder):
 def test_image_embeddings(spark, folder):
     result = {row["path"]: row for row in rows_of(extraction.image_embeddings(spark, folder))}
     assert len(result) == len(brute_force.images(folder))
+    weights = np.array(run_sql(folder, "FROM vision_weights ORDER BY input_index")["vector"].to_pylist())
     for image in brute_force.images(folder):
         row = result[image["path"]]
         assert row["extracted_text"] == brute_force.text_of(image["pixels"]).strip(WHITE_SPACE)
         if image["pixels"] is None:
             assert row["image_embedding"] is None and "unreadable" in row["error"]
         else:
-            layout = brute_force.color_layout(image["pixels"], 4)
-            assert row["image_embedding"] == pytest.approx(layout, abs=1e-6)
+            encoded = brute_force.color_layout(image["pixels"], 7) @ weights
+            assert row["image_embedding"] == pytest.approx(encoded / np.linalg.norm(encoded), abs=1e-6)
+
+
+def test_stage_json_export(spark, folder):
+    always = ("detection_id", "label", "conf", "bbox", "crop_path", "status")
+    sources = ("ocr_text", "ocr_global_text", "label", "filename")
+    records = embedded(folder, brute_force.extracted_records(folder), *sources)
+    rows = rows_of(extraction.stage_json_export_job(spark, folder))
+    paths = sorted(image["path"] for image in brute_force.images(folder))
+    keys = [(stage, path) for stage in ("stage_a", "stage_b") for path in paths]
+    assert sorted((row["stage"], row["path"]) for row in rows) == keys
+    for row in rows:
+        objects, own = json.loads(row["records_json"]), [r for r in records if r["path"] == row["path"]]
+        texts = ("ocr_text", "ocr_global_text", "embedding") if row["stage"] == "stage_b" else ()
+        assert row["records"] == len(objects) == len(own)
+        assert row["labels"] == [record["label"] for record in own if record["label"] is not None]
+        assert row["ocr_texts"] == [record["ocr_text"] for record in own if texts]
+        for found, record in zip(objects, own):
+            assert found["image_path"] == row["path"]
+            assert {name for name, value in found.items() if value is None} <= set(always) <= set(found)
+            for name in (*always, *COLORS, "dominant_emotion", "fer_error", *texts):
+                assert found.get(name) == pytest.approx(record[name], abs=1e-6)

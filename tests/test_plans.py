@@ -14,12 +14,14 @@ from picmill.queries import (
     dataset,
     detector_calls,
     embeddings,
+    extraction,
     metadata,
     reports,
     samples,
     stages,
+    streams,
 )
-from tests.support.compare import physical_plan
+from tests.support.compare import executed_plans, physical_plan
 from tests.support.pictures import meme, write_tree
 
 NATIVE_QUERIES = [
@@ -78,6 +80,47 @@ def test_pictures_are_examined_once_and_never_shuffled(spark, datasets):
     assert plan.count("examine_pictures") == 1 and " Exchange" not in plan
 
 
+@pytest.fixture
+def plans_at_scale(spark, datasets, monkeypatch):
+    """The plans of a query when nothing is small enough to broadcast or to spread."""
+    folder = datasets["small"]
+    monkeypatch.setattr(runtime, "_BYTES_PER_SCAN_TASK", 0)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with runtime.session_settings(spark, settings):
+        yield lambda query: "\n".join(executed_plans(spark, lambda: query(spark, folder).collect()))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        corpus.flatten_layout_job,
+        corpus.ingest_archives_job,
+        extraction.resume_visual_stage,
+        extraction.text_stage_job,
+        samples.annotated_images_job,
+        samples.fetch_record_crops,
+        streams.stream_ocr_posts,
+        streams.stream_visual_stage,
+    ],
+)
+def test_no_job_shuffles_the_bytes_of_files(plans_at_scale, query):
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans_at_scale(query))
+    assert shuffled and not re.search(r"\b(content|crop|image)#", " ".join(shuffled))
+
+
+@pytest.mark.parametrize(
+    ("query", "kind"),
+    [
+        (metadata.unmatched_images, "binary"),
+        (metadata.metadata_match_report, "binary"),
+        (metadata.ocr_metadata_job, "binary"),
+        (metadata.consolidate_metadata_job, "string"),
+    ],
+)
+def test_the_content_of_files_is_scanned_once(plans_at_scale, query, kind):
+    assert len(re.findall(rf"ReadSchema: .*\bcontent:{kind}", plans_at_scale(query))) == 1
+
+
 def test_counting_hot_keys_does_not_run_the_models_again(spark, datasets):
     texts = ocr.ocr_images(dataset.images(spark, datasets["small"]), MarkReader())
     joined = posts.join_metadata(texts, dataset.post_visits(spark, datasets["small"]))

@@ -25,6 +25,7 @@ def library(monkeypatch):
     module = MagicMock()
     for name in ("ultralytics", "fer", "easyocr", "sentence_transformers", "transformers", "PIL"):
         monkeypatch.setitem(sys.modules, name, module)
+    monkeypatch.setattr(pretrained, "has_gpu", lambda: True)
     return module
 
 
@@ -38,9 +39,16 @@ def test_yolo_gets_bgr_and_gives_named_boxes(library):
     assert predict.call_args.kwargs["device"] == "cuda:0"
 
 
-def test_emotions_are_renamed(library):
+def test_a_worker_without_a_gpu_detects_on_its_cpu_and_says_so(library, monkeypatch):
+    monkeypatch.setattr(pretrained, "has_gpu", lambda: False)
+    pretrained.YoloDetector().load()([canvas()])
+    assert pretrained.YoloDetector().device == library.YOLO().predict.call_args.kwargs["device"] == "cpu"
+
+
+def test_emotions_are_read_from_rgb_and_renamed(library):
     library.FER().detect_emotions.return_value = [{"emotions": {"happy": 0.75, "sad": 0.25}}]
     assert pretrained.FerEmotions().load()([canvas()]) == [[{"happiness": 0.75, "sadness": 0.25}]]
+    assert np.array_equal(library.FER().detect_emotions.call_args.args[0], canvas())
 
 
 def test_the_reader_gives_tokens_and_downloads_nothing(library):
@@ -69,7 +77,7 @@ def test_sentiment_covers_the_whole_text(library):
     assert score(["good", "good poor poor poor"]) == [1, -0.5]
 
 
-def test_stand_ins_are_never_a_silent_default(spark):
+def test_stand_ins_are_never_a_silent_default(spark, library):
     detection = ModelChoice().visual(spark).detection
     assert isinstance(detection.detector, pretrained.YoloDetector)
     assert (detection.detector.device, detection.fallback.device) == ("gpu", "cpu")
