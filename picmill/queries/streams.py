@@ -11,7 +11,6 @@ from picmill.runtime import fresh_folder
 from picmill.schema import (
     IMAGE_FIELDS,
     INDEXED_RECORDS,
-    POST_VISITS,
     STAGE_A_RECORDS,
     STAGE_B_JSON,
     TEXT_FIELDS,
@@ -19,8 +18,8 @@ from picmill.schema import (
 )
 from picmill.sources.tables import read_partitioned, read_table
 from picmill.streaming import extraction, monitoring
-from picmill.streaming.sinks import read_upserted, run
-from picmill.streaming.sources import over_all_cores, stream_images, stream_partitioned, stream_table
+from picmill.streaming.sinks import run
+from picmill.streaming.sources import stream_images, stream_partitioned, stream_table
 
 _SHOWN_RECORD_COLUMNS = (
     *IMAGE_FIELDS,
@@ -46,7 +45,7 @@ def stream_visual_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The visual features of images, extracted as they arrive."""
     output, crops, state = _folders(spark, "stage_a", "crops", "state")
     models = dataset.visual_models(spark, sf_dir)
-    run(extraction.visual_stage(over_all_cores(_images(spark, sf_dir)), models, output, crops, state))
+    run(extraction.visual_stage(_images(spark, sf_dir), models, output, crops, state))
     records = read_partitioned(spark, output, STAGE_A_RECORDS)
     return dataset.with_emotion_scores(records.select(*IMAGE_FIELDS, *VISUAL_FIELDS))
 
@@ -55,7 +54,7 @@ def stream_ocr_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The text of arriving images, paired with visits to their posts within 72 hours."""
     output, state = _folders(spark, "pairs", "state")
     visits = _stream(spark, sf_dir, "post_metadata")
-    run(extraction.ocr_posts(over_all_cores(_images(spark, sf_dir)), visits, MarkReader(), output, state))
+    run(extraction.ocr_posts(_images(spark, sf_dir), visits, MarkReader(), output, state))
     return read_table(spark, output, extraction.TEXT_POST_PAIRS)
 
 
@@ -63,7 +62,7 @@ def stream_normalize_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The final table, kept current as text stage output arrives."""
     output, quarantine, state = _folders(spark, "features", "quarantine", "state")
     stage_b = stream_partitioned(spark, location(sf_dir, "features_raw"), STAGE_B_JSON)
-    run(extraction.normalize_features(over_all_cores(stage_b), output, quarantine, state))
+    run(extraction.normalize_features(stage_b, output, quarantine, state))
     return read_partitioned(spark, output, INDEXED_RECORDS).select(*_SHOWN_RECORD_COLUMNS)
 
 
@@ -73,9 +72,8 @@ STREAMED_FEATURES_SQL = f"SELECT {', '.join(_SHOWN_RECORD_COLUMNS)} FROM ({NORMA
 def stream_image_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The running count of images and bytes per day and subreddit."""
     counts, state = _folders(spark, "arrivals", "state")
-    images = _images(spark, sf_dir)
-    run(monitoring.image_arrivals(images, counts, state))
-    return read_upserted(spark, counts, monitoring.daily_arrivals(images).schema)
+    run(monitoring.image_arrivals(_images(spark, sf_dir), counts, state))
+    return monitoring.ARRIVALS.read(spark, counts)
 
 
 DAILY_ARRIVALS_SQL = f"""
@@ -88,9 +86,8 @@ DAILY_ARRIVALS_SQL = f"""
 def stream_detector_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The running count of the detector's failures per day and device."""
     counts, state = _folders(spark, "health", "state")
-    calls = _stream(spark, sf_dir, "detector_calls")
-    run(monitoring.detector_health(calls, counts, state))
-    return read_upserted(spark, counts, monitoring.daily_detector_health(calls).schema)
+    run(monitoring.detector_health(_stream(spark, sf_dir, "detector_calls"), counts, state))
+    return monitoring.HEALTH.read(spark, counts)
 
 
 DAILY_DETECTOR_HEALTH_SQL = """
@@ -106,7 +103,7 @@ def stream_post_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current metadata of every post, from a stream of repeated, out-of-order visits."""
     posts, state = _folders(spark, "posts", "state")
     run(monitoring.current_posts(_stream(spark, sf_dir, "post_metadata"), posts, state))
-    return read_upserted(spark, posts, POST_VISITS)
+    return monitoring.POSTS.read(spark, posts)
 
 
 CURRENT_POSTS_SQL = """

@@ -55,13 +55,14 @@ def normalize_features(
 
 
 def pair_with_posts(
-    texts: DataFrame, visits: DataFrame, within: timedelta, lateness: str | None = None
+    texts: DataFrame, visits: DataFrame, within: timedelta, lateness: str | None = None, salts: int = 8
 ) -> DataFrame:
     """Pair image texts with the distinct post visits of their file name that lie ``within`` reach.
 
-    The join key includes a time slot, which spreads a very common file name over many tasks and
-    compares each row only with those near in time. All rows are remembered, so any late row counts.
-    A ``lateness`` such as '14 days' bounds that state, and ignores rows that are later still.
+    The join key includes a time slot, so each row is only compared with those near in time, and one
+    of ``salts`` numbers drawn from the image's path, so the images of one very common name go to
+    several tasks; each visit is repeated for every salt. All rows are remembered, so any late row
+    counts. A ``lateness`` such as '14 days' bounds that state, and ignores rows that are later still.
     """
     if lateness:
         texts = texts.withWatermark("modified_at", lateness)
@@ -78,6 +79,7 @@ def pair_with_posts(
         .select("post_id", "scraped_at", "filename", "score")
         .dropDuplicates(["post_id", "scraped_at"])
         .withColumn("post_slot", F.explode(F.sequence(slot(scraped - reach), slot(scraped + reach))))
+        .withColumn("post_salt", F.explode(F.lit(list(range(salts)))))
         .withColumnRenamed("filename", "post_filename")
     )
     # Spark expires state by a range on the timestamps themselves. Their arithmetic follows the
@@ -86,11 +88,13 @@ def pair_with_posts(
     is_pair = (
         (F.col("filename") == F.col("post_filename"))
         & (F.col("slot") == F.col("post_slot"))
+        & (F.col("salt") == F.col("post_salt"))
         & F.col("scraped_at").between(F.col("modified_at") - margin, F.col("modified_at") + margin)
         & (F.abs(scraped - saved) <= reach)
     )
     slotted = texts.select(*IMAGE_FIELDS, "extracted_text", "modified_at", slot(saved).alias("slot"))
-    return slotted.join(posts, is_pair).select(*TEXT_POST_PAIRS.names)
+    salted = slotted.withColumn("salt", F.pmod(F.hash("path"), salts))
+    return salted.join(posts, is_pair).select(*TEXT_POST_PAIRS.names)
 
 
 def ocr_posts(
@@ -101,7 +105,8 @@ def ocr_posts(
     state: str,
     within: timedelta = timedelta(hours=72),
     lateness: str | None = None,
+    salts: int = 8,
 ) -> Iterator[DataStreamWriter]:
     """Append the text of arriving images paired with their posts, whichever arrives first."""
     texts = ocr_images(images, reader)
-    yield append_sink(pair_with_posts(texts, visits, within, lateness), output, state)
+    yield append_sink(pair_with_posts(texts, visits, within, lateness, salts), output, state)

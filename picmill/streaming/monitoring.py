@@ -2,16 +2,30 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DateType
 
 from picmill.functions.status import OUT_OF_MEMORY_MESSAGE
 from picmill.functions.values import share_where, utc_date
-from picmill.streaming.sinks import upsert_sink
+from picmill.schema import DOUBLE, LONG, POST_VISITS, STRING, struct
+from picmill.streaming.sinks import UpsertTable
 
-_DAYS_PER_SHARD = 32
-_POST_IDS_PER_SHARD = 2**20
+_CALL_COUNTS = dict.fromkeys(("calls", "retries", "failures", "out_of_memory"), LONG)
+
+# Counts only grow, so the greater count is the newer row.
+ARRIVALS = UpsertTable(
+    struct(utc_date=DateType(), subreddit=STRING, images=LONG, total_bytes=LONG),
+    key=("utc_date", "subreddit"),
+    version="images",
+)
+HEALTH = UpsertTable(
+    struct(utc_date=DateType(), device=STRING, **_CALL_COUNTS, failure_share=DOUBLE),
+    key=("utc_date", "device"),
+    version="calls",
+)
+POSTS = UpsertTable(POST_VISITS, key=("post_id",), version="scraped_at")
 
 
 def daily_arrivals(images: DataFrame) -> DataFrame:
@@ -43,25 +57,18 @@ def daily_detector_health(calls: DataFrame, lateness: str | None = None) -> Data
     )
 
 
-def _period() -> Column:
-    return F.floor(F.unix_date("utc_date") / _DAYS_PER_SHARD)
-
-
 def image_arrivals(images: DataFrame, table: str, state: str) -> Iterator[DataStreamWriter]:
-    """Keep ``daily_arrivals`` current. Counts only grow, so the greater count is the newer."""
-    key = ["utc_date", "subreddit"]
-    yield upsert_sink(daily_arrivals(images), table, state, key, "images", _period())
+    """Keep ``daily_arrivals`` current; ``ARRIVALS`` reads the table."""
+    yield ARRIVALS.sink(daily_arrivals(images), table, state)
 
 
 def detector_health(
     calls: DataFrame, table: str, state: str, lateness: str | None = None
 ) -> Iterator[DataStreamWriter]:
-    """Keep ``daily_detector_health`` current."""
-    health = daily_detector_health(calls, lateness)
-    yield upsert_sink(health, table, state, ["utc_date", "device"], "calls", _period())
+    """Keep ``daily_detector_health`` current; ``HEALTH`` reads the table."""
+    yield HEALTH.sink(daily_detector_health(calls, lateness), table, state)
 
 
 def current_posts(visits: DataFrame, table: str, state: str) -> Iterator[DataStreamWriter]:
-    """Keep each post's latest visit. Ids rise with time, so a batch touches few shards."""
-    id_range = F.floor(F.col("post_id") / _POST_IDS_PER_SHARD)
-    yield upsert_sink(visits, table, state, ["post_id"], "scraped_at", id_range)
+    """Keep each post's latest visit; ``POSTS`` reads the table."""
+    yield POSTS.sink(visits, table, state)

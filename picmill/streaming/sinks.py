@@ -1,9 +1,9 @@
 """Exactly-once Parquet sinks for streams, and a way to run them."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -11,8 +11,6 @@ from picmill import storage
 from picmill.operators.records import newest_rows
 from picmill.sources.tables import arrange_by, read_table, write_table
 
-SHARDS = 1024
-
 
 def append_sink(
     rows: DataFrame, table: str, state: str, by: str | None = None
@@ -22,55 +20,44 @@ def append_sink(
     return writer.format("parquet").options(path=table, checkpointLocation=state)
 
 
-def upsert_sink(
-    rows: DataFrame, table: str, state: str, key: Sequence[str], version: str, locality: Column
-) -> DataStreamWriter:
-    """Keep each key's row with the greatest ``version`` in a plain Parquet table.
-
-    The table has up to ``SHARDS`` folders, and a batch rewrites only those that it touches.
-    ``locality`` is a whole number, derived from the key, that rows arriving together tend to share.
-    """
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("shard", F.pmod(locality, F.lit(SHARDS)).cast("int")).persist()
-        try:
-            upsert_batch(updates, batch_id, table, f"{state}/staged", key, version)
-        finally:
-            updates.unpersist()
-
-    writer = rows.writeStream.outputMode("update").foreachBatch(upsert)
-    return writer.option("checkpointLocation", f"{state}/progress")
-
-
-def upsert_batch(
-    updates: DataFrame, batch_id: int, table: str, staging: str, key: Sequence[str], version: str
-) -> None:
-    """Merge one batch into the shards that it touches.
+@dataclass(frozen=True)
+class UpsertTable:
+    """A Parquet table that keeps each ``key``'s row with the greatest ``version``.
 
-    The merged shards are staged whole before they replace the table's. If that step is cut short,
-    the repeated batch finds them staged and publishes them again, so no stored row is lost.
+    It is stored in levels like the digits of a binary counter: level ``n`` holds the merge of 2^n
+    batches. A batch is merged only with the levels that its number carries over, so a row is
+    rewritten a logarithmic number of times, however old the keys that a batch touches. Reading
+    resolves the levels. A level is only overwritten once a higher one holds its rows, so a batch
+    can be cut short and repeated at any point.
     """
-    spark = updates.sparkSession
-    touched = [row.shard for row in updates.select("shard").distinct().collect()]
-    if not touched:
-        return
-    staged = f"{staging}/batch={batch_id}"
-    if not (storage.completed_at(spark, staging) and storage.exists(spark, staged)):
-        rows = updates
-        if storage.exists(spark, table):
-            stored = read_table(spark, table, updates.schema)
-            rows = rows.unionByName(stored.where(F.col("shard").isin(touched)))
-        merged = newest_rows(rows, key, version).hint("rebalance", "shard")
-        write_table(merged.withColumn("batch", F.lit(batch_id)), staging, ["batch"])
-    writer = read_table(spark, staged, updates.schema).write
-    writer.option("partitionOverwriteMode", "dynamic").parquet(table, "overwrite", "shard")
-
 
-def read_upserted(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """The current rows of an upsert sink's table, which only exists once a row has arrived."""
-    if not storage.exists(spark, table):
-        return spark.createDataFrame([], schema)
-    return read_table(spark, table, schema).select(*schema.names)
+    schema: StructType
+    key: Sequence[str]
+    version: str
+
+    def sink(self, rows: DataFrame, table: str, state: str) -> DataStreamWriter:
+        """Upsert a stream into ``table``, restarting from ``state``."""
+        spark = rows.sparkSession
+        if storage.exists(spark, f"{table}/level=0") and not storage.exists(spark, f"{state}/offsets"):
+            raise ValueError(f"{table} was written with another state than {state}.")
+        writer = rows.writeStream.outputMode("update").option("checkpointLocation", state)
+        return writer.foreachBatch(lambda batch, batch_id: self.upsert(batch, batch_id, table))
+
+    def upsert(self, batch: DataFrame, batch_id: int, table: str) -> None:
+        """Store one batch; batches are numbered from 0 without gaps."""
+        level = (batch_id ^ (batch_id + 1)).bit_length() - 1
+        for lower in range(level):
+            batch = batch.unionByName(read_table(batch.sparkSession, f"{table}/level={lower}", self.schema))
+        write_table(self._resolved(batch), f"{table}/level={level}")
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The current rows. The table only exists once a row has arrived."""
+        if not storage.exists(spark, table):
+            return spark.createDataFrame([], self.schema)
+        return self._resolved(read_table(spark, table, self.schema))
+
+    def _resolved(self, rows: DataFrame) -> DataFrame:
+        return newest_rows(rows, self.key, self.version).select(*self.schema.names)
 
 
 def run(sinks: Iterable[DataStreamWriter], interval: str | None = None) -> None:
