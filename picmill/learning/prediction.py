@@ -16,7 +16,7 @@ from picmill.operators.skew import lookup
 from picmill.operators.virality import FEATURES
 from picmill.runtime import checkpoint
 from picmill.schema import DOUBLE, STRING, struct
-from picmill.sources.tables import read_table, write_table
+from picmill.sources.tables import read_table, require_replaceable, write_table
 
 # The inputs of a linear model, by the feature that they come from. Counts have long tails.
 _LINEAR_TERMS = {
@@ -58,9 +58,10 @@ class ViralityModel:
         names = (name.removeprefix("input_") for name in assembler.getInputCols() if name != "text")
         return dict(zip(names, values.toArray().tolist()))
 
-    def save(self, location: str) -> None:
-        """Store the model in a new place, so that ``load`` can score new images with it."""
-        self.pipeline.save(f"{location}/pipeline")
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Store the model, in place of an earlier one, so that ``load`` can score new images with it."""
+        require_replaceable(spark, f"{location}/pipeline")
+        self.pipeline.write().overwrite().save(f"{location}/pipeline")
         if self.communities is not None:
             write_table(self.communities, f"{location}/communities")
 

@@ -1,8 +1,6 @@
 """The sentiment of each image's recognised text, from -1 to 1.
 
-It comes from a pretrained scorer, or from a lexicon. Memes speak the slang of their community, so
-the lexicon is a few known words plus what the corpus teaches: a word leans the way of the faces it
-appears beside.
+It comes from a pretrained scorer or from a lexicon, and depends on nothing but the text itself.
 """
 
 from collections.abc import Iterator
@@ -12,59 +10,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from picmill.functions.text import has_text
-from picmill.functions.values import finite
 from picmill.models.base import Model, call_isolated, loaded
 from picmill.operators.skew import lookup
 from picmill.runtime import ship_package
 
-# Words and emoji whose leaning is known, and the words that reverse the next one.
-POSITIVE_WORDS = (
-    "amazing awesome beautiful best cool cute fun funny good great happy hilarious lol love nice "
-    "perfect thanks wholesome win yay 😀 😂 😊 😍 👍"
-).split()
-NEGATIVE_WORDS = (
-    "angry awful bad boring cringe cry disgusting dumb fail hate horrible lonely pain sad scared "
-    "stupid terrible ugly worst wrong 😞 😠 😡 😢 👎"
-).split()
+# The English words that reverse the next one.
 NEGATIONS = "ain't aren't can't didn't doesn't don't isn't never no not wasn't won't".split()
 
-_UNPLEASANT = ("anger", "disgust", "fear", "sadness")
+MAX_VALENCE = 5
 _NEUTRAL_BAND = 0.05
 
 
-def _terms() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}']+|\p{So}"), 0)
+def _terms(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}']+|\p{So}"), 0)
 
 
 def image_texts(records: DataFrame) -> DataFrame:
-    """Per image: its longest whole-image ``text``, and how pleasant its faces look as ``mood``."""
+    """Per image: its longest whole-image ``text``."""
     text = F.coalesce("ocr_global_text", F.lit(""))
-    mood = F.col("emotions.happiness") - sum(F.col(f"emotions.{name}") for name in _UNPLEASANT)
     return records.groupBy("path").agg(
         F.min("subreddit").alias("subreddit"),
         F.max(F.struct(F.length(text), text.alias("text")))["text"].alias("text"),
-        F.avg(finite(mood)).alias("mood"),
     )
 
 
-def learn_lexicon(images: DataFrame, smoothing: float = 20.0) -> DataFrame:
-    """``word`` and ``polarity``: 1 or -1 for a known word, else how far its images' mood is from usual.
-
-    ``smoothing`` imaginary images of the usual mood keep a rare word near zero.
-    """
-    with_faces = images.where(F.isnotnull("mood"))
-    usual = with_faces.agg(F.avg("mood")).scalar()
-    leaning = (F.col("total") - F.col("images") * usual) / (F.col("images") + smoothing)
-    known = dict.fromkeys(POSITIVE_WORDS, 1.0) | dict.fromkeys(NEGATIVE_WORDS, -1.0)
-    learned = (
-        with_faces.select(F.explode(F.array_distinct(_terms())).alias("word"), "mood")
-        .where(~F.col("word").isin(*known, *NEGATIONS))
-        .groupBy("word")
-        .agg(F.sum("mood").alias("total"), F.count("*").alias("images"))
-        .select("word", leaning.alias("polarity"))
-    )
-    seeds = pa.table({"word": list(known), "polarity": list(known.values())})
-    return learned.union(images.sparkSession.createDataFrame(seeds))
+def _polarities(lexicon: DataFrame) -> DataFrame:
+    """``word`` and ``polarity`` of the entries that are one term; equal terms share their mean."""
+    entries = lexicon.select(_terms("word").alias("terms"), "valence").dropna().where("size(terms) = 1")
+    polarity = (F.avg("valence") / MAX_VALENCE).alias("polarity")
+    return entries.groupBy(F.get("terms", 0).alias("word")).agg(polarity)
 
 
 def _with_tone(scored: DataFrame) -> DataFrame:
@@ -74,15 +48,18 @@ def _with_tone(scored: DataFrame) -> DataFrame:
 
 
 def lexicon_sentiment(images: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Each image's ``sentiment`` and ``tone`` from all its words; without text it is neutral."""
-    termed = images.select("path", "subreddit", _terms().alias("terms"))
+    """Each image's ``sentiment`` and ``tone`` from all its words; without text it is neutral.
+
+    ``lexicon`` gives a ``word`` its ``valence``, from -5 to 5. Case and punctuation do not matter.
+    """
+    termed = images.select("path", "subreddit", _terms("text").alias("terms"))
     negated = F.get("terms", F.col("place") - 1).isin(NEGATIONS)
     words = termed.select("*", F.posexplode_outer("terms").alias("place", "word")).select(
         "path", "subreddit", "word", F.when(negated, -1).otherwise(1).alias("sign")
     )
     total = F.zeroifnull(F.sum(F.col("sign") * F.col("polarity")))
     return _with_tone(
-        lookup(words, lexicon, "word", scatter_by=["path"])
+        lookup(words, _polarities(lexicon), "word", scatter_by=["path"])
         .groupBy("path", "subreddit")
         .agg(
             F.count("word").alias("words"),

@@ -42,7 +42,7 @@ def train_job(
     training, held_out = split_by_time(image_features(records, posts), cutoff)
     summary = prediction.summarise_training(training)
     model = fit(training, summary)
-    model.save(output)
+    model.save(records.sparkSession, output)
     scored = model.score(held_out).select("path", "viral", "probability")
     area = prediction.roc_areas(scored.withColumn("model", F.lit(output)), "model").get(output)
     facts = {"training_images": summary.images, "held_out_roc_area": area, "weights": model.weights()}

@@ -9,9 +9,9 @@ from picmill.operators import sentiment, virality
 from picmill.plans import virality as jobs
 from picmill.plans.final_tables import image_table_job
 from picmill.queries.communities import SHOWN_LABELS_SQL
-from picmill.queries.dataset import DIMENSION, feature_records, post_visits
+from picmill.queries.dataset import DIMENSION, feature_records, post_visits, table
 from picmill.queries.shared_sql import WORD
-from picmill.runtime import checkpoint, fresh_folder
+from picmill.runtime import fresh_folder
 
 # Images posted from this moment on are held out from training.
 CUTOFF = datetime(2024, 3, 11, tzinfo=UTC)
@@ -107,6 +107,6 @@ def virality_feature_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ocr_text_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The sentiment of each image's text, by a lexicon that the corpus's own faces extend."""
-    images = checkpoint(sentiment.image_texts(feature_records(spark, sf_dir)))
-    return sentiment.lexicon_sentiment(images, sentiment.learn_lexicon(images))
+    """The sentiment of each image's text, by the dataset's lexicon."""
+    images = sentiment.image_texts(feature_records(spark, sf_dir))
+    return sentiment.lexicon_sentiment(images, table(spark, sf_dir, "sentiment_lexicon"))

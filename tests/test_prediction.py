@@ -13,7 +13,9 @@ from picmill.operators.virality import FEATURES, image_features
 from picmill.plans.virality import compare_feature_sets_job, train_job
 from picmill.queries import dataset, virality
 from picmill.queries.virality import CUTOFF, IMAGE_FEATURES_SQL
+from picmill.schema import SENTIMENT_LEXICON
 from tests.support.compare import assert_same_rows, read_rows, rows_of, run_sql
+from tests.support.pictures import write_tree
 from tests.support.vectors import roc_area
 
 QUERIES = [
@@ -97,20 +99,38 @@ def test_training_without_both_outcomes_predicts_its_rate(spark, datasets, tmp_p
     assert {row.probability for row in result.table.collect()} == {expected}
 
 
-def captions(spark, *rows):
-    numbered = [(f"{number:03}", "cats", text, mood) for number, (text, mood) in enumerate(rows)]
-    return spark.createDataFrame(numbered, "path string, subreddit string, text string, mood double")
+def test_training_again_replaces_the_model_but_no_other_files(spark, datasets, tmp_path):
+    for _ in range(2):
+        train_job(*inputs(spark, datasets["empty"]), f"{tmp_path}/model", CUTOFF, fit_logistic)
+    write_tree(tmp_path, {"other/pipeline/notes.txt": b"mine"})
+    with pytest.raises(ValueError, match="notes.txt"):
+        ViralityModel.load(spark, f"{tmp_path}/model").save(spark, f"{tmp_path}/other")
 
 
-def test_lexicon_sentiment_uses_known_words_negation_and_what_faces_teach(spark):
-    judged = ["GREAT, love it!", "not funny", "x " * 5000 + "😭 awful", "", "zork", "blarg", "unheard"]
-    images = captions(spark, *((text, None) for text in judged), *[("zork", 0.8), ("blarg", -0.6)] * 20)
-    scored = sentiment.lexicon_sentiment(images, sentiment.learn_lexicon(images))
-    rows = scored.orderBy("path").take(len(judged))
-    tones = ["positive", "negative", "negative", "neutral", "positive", "negative", "neutral"]
-    assert [row.tone for row in rows] == tones
-    assert rows[0][2:5] == (3, 2, pytest.approx(math.tanh(2)))
-    assert rows[4].sentiment == pytest.approx(math.tanh(20 * (0.8 - 0.1) / 40))
+def captions(spark, *texts):
+    numbered = [(f"{number:03}", "cats", text) for number, text in enumerate(texts)]
+    return spark.createDataFrame(numbered, "path string, subreddit string, text string")
+
+
+def test_lexicon_sentiment_adds_up_valences_and_heeds_negation(spark):
+    entries = {"great": 5, "LOVE": 5, "love!": 3, "funny": 2, "😭": -4, "it": None, "un heard": 5}.items()
+    images = captions(spark, "GREAT, love it!", "not funny", "x " * 5000 + "😭", "", "heard")
+    scored = sentiment.lexicon_sentiment(images, spark.createDataFrame(entries, SENTIMENT_LEXICON))
+    rows = scored.orderBy("path").collect()
+    assert [row.tone for row in rows] == ["positive", "negative", "negative", "neutral", "neutral"]
+    assert rows[0][2:5] == (3, 2, pytest.approx(math.tanh(9 / 5)))
+
+
+def test_sentiment_depends_neither_on_faces_nor_on_other_images(spark, datasets):
+    records = dataset.feature_records(spark, datasets["small"])
+    some = records.where("hash(path) % 3 = 0").withColumn("emotions", F.lit(None))
+    lexicon = dataset.table(spark, datasets["small"], "sentiment_lexicon")
+    alone = sentiment.lexicon_sentiment(sentiment.image_texts(some), lexicon)
+    paths = {row.path for row in some.select("path").collect()}
+    among_all = rows_of(virality.ocr_text_sentiment(spark, datasets["small"]))
+    expected = [row for row in among_all if row["path"] in paths]
+    assert {row["tone"] for row in expected} == {"positive", "negative", "neutral"}
+    assert_same_rows(alone, expected)
 
 
 def test_model_sentiment_isolates_failures(spark):
@@ -119,7 +139,7 @@ def test_model_sentiment_isolates_failures(spark):
         def load(self):
             return lambda texts: [float(text) for text in texts]
 
-    images = captions(spark, ("0.5", None), ("no number", None), (" ", None))
+    images = captions(spark, "0.5", "no number", " ")
     rows = sentiment.model_sentiment(images, NumberScorer()).orderBy("path").collect()
     assert [(row.sentiment, row.tone) for row in rows] == [(0.5, "positive"), (None, None), (0, "neutral")]
 
