@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from picmill.arrays import to_matrix
 from picmill.learning.components import connected_components, least_connected
-from picmill.learning.neighbors import EXACT_LIMIT, assign_cells, meet_in_cells
+from picmill.learning.neighbors import assign_cells, meet_in_cells
 from picmill.learning.points import Collapsed
 from picmill.operators.skew import lookup
 from picmill.runtime import checkpoint
@@ -24,13 +24,12 @@ def density_clusters(
     min_cosine: float = 0.75,
     min_neighbors: int = 4,
     recall: float = 0.995,
-    exact_limit: int = EXACT_LIMIT,
 ) -> DataFrame:
     """Add ``is_core`` and ``cluster_path`` to images with ``path``, ``subreddit`` and unit ``vector``.
 
     An image with ``min_neighbors`` neighbours is core. A cluster is named by its least core path,
     other images join the cluster of a core neighbour, and the rest are noise with a
-    null name. In a large community some neighbours may be missed, but none is invented.
+    null name. Some neighbours may be missed, but none is invented.
     """
 
     def cosines(visitors: pa.Table, residents: pa.Table) -> np.ndarray:
@@ -53,7 +52,7 @@ def density_clusters(
 
     collapsed = Collapsed(images, within=["subreddit"])
     points = collapsed.points.withColumnRenamed("subreddit", "group")
-    points = assign_cells(points, 2 * min_neighbors, recall, min_cosine, exact_limit)
+    points = assign_cells(points, 2 * min_neighbors, recall, min_cosine)
     counts = meet_in_cells(points, points, count, struct(id=LONG, near=LONG))
     # Every point has counted itself once.
     flags = counts.groupBy("id").agg((F.sum("near") > min_neighbors).alias("is_core"))

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from picmill.arrays import from_matrix, to_matrix, unit_rows
-from picmill.learning.cells import probes_needed, train_centres, trial_searches, with_closest_cells
+from picmill.learning.cells import (
+    cells_holding,
+    probes_needed,
+    train_centres,
+    trial_searches,
+    with_closest_cells,
+)
 from picmill.learning.search import MAX_BROADCAST_QUERIES, best_matches, encode_queries, searchable
 from picmill.models.base import TextEncoder
 from picmill.operators.vector_math import map_vectors
@@ -21,9 +27,6 @@ _ENTRIES = struct(path=STRING, detection_id=INT, vector=VECTOR, cell=LONG, shelf
 _CELLS_PER_SHELF = 64
 _ENTRIES_PER_FILE = 50_000
 
-# Scoring this many records costs less than starting the tasks, so a search never scores fewer.
-_MIN_SCORED = 2000
-
 
 def _unit(rows: DataFrame) -> DataFrame:
     def scale(vectors: np.ndarray) -> np.ndarray:
@@ -75,23 +78,14 @@ def _blended(trials: pa.Table) -> pa.Table:
 
 
 def search_index(
-    spark: SparkSession,
-    location: str,
-    queries: DataFrame,
-    encoder: TextEncoder,
-    size: int = 5,
-    min_scored: int = _MIN_SCORED,
+    spark: SparkSession, location: str, queries: DataFrame, encoder: TextEncoder, size: int = 5
 ) -> DataFrame:
     """The best records for each ``query_text`` among the cells closest to it, with true cosines."""
     cells = read_table(spark, f"{location}/cells", _CELLS).toArrow().sort_by("cell")
     asking = _unit(encode_queries(queries, encoder)).withColumn("cells", F.array().cast("array<long>"))
     probes = 0
     if len(cells):
-        # Even the smallest cells must together hold a full page of results.
-        held = np.sort(cells["records"].to_numpy()).cumsum()
-        for_a_page = int(np.searchsorted(held, size)) + 1
-        for_min_scored = math.ceil(min_scored * len(cells) / held[-1])
-        probes = min(len(cells), max(cells["probes"][0].as_py(), for_a_page, for_min_scored))
+        probes = max(cells["probes"][0].as_py(), cells_holding(cells["records"].to_numpy(), size))
         asking = with_closest_cells(asking, to_matrix(cells["centre"], np.float32), probes)
 
     def in_cells(numbers: list[int]) -> Column:

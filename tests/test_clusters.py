@@ -10,9 +10,10 @@ from picmill.learning.components import connected_components
 from picmill.learning.density import density_clusters
 from picmill.learning.hierarchy import hierarchical_clusters
 from picmill.learning.themes import cluster_themes
-from picmill.plans.clusters import themes_job
+from picmill.plans.clusters import multimodal_clusters_job, themes_job
 from picmill.queries import dataset, embeddings
-from tests.support import brute_force
+from picmill.queries.shared_sql import VALID_EMBEDDING
+from picmill.runtime import session_settings
 from tests.support.compare import rows_of, run_sql
 from tests.support.vectors import as_images, blobs, image_matrix
 
@@ -123,11 +124,11 @@ def test_density_clusters_of_a_hot_community_with_copies_and_a_long_chain(spark,
     subreddits = ["small" if n % 9 == 0 and n < 2500 else None for n in range(len(matrix))]
     paths, images = as_images(spark, matrix, subreddits)
     monkeypatch.setattr(neighbors, "TILE_POINTS", 200)
-    check_density(density_clusters(images, exact_limit=1000), paths, matrix, subreddits, least_share=0.95)
+    check_density(density_clusters(images), paths, matrix, subreddits, least_share=0.95)
 
 
-@pytest.mark.parametrize("local_edges", [150, 10_000])
-def test_connected_components(spark, local_edges):
+@pytest.mark.parametrize("edges_per_step", [150, 10_000])
+def test_connected_components(spark, edges_per_step):
     chance = np.random.default_rng(0)
     chain = [(n, n + 1) for n in range(600)]
     star = [(700, n) for n in range(701, 1100)]
@@ -137,9 +138,9 @@ def test_connected_components(spark, local_edges):
     adjacent[tuple(edges.T)] = True
 
     table = spark.createDataFrame(chance.permutation(edges).tolist(), "node long, other long")
-    found = dict(connected_components(table, local_edges).collect())
-    pairs = {(found.get(node, node), label) for node, label in enumerate(flood(adjacent | adjacent.T))}
-    assert len(pairs) == len(dict(pairs)) == len({label for _, label in pairs})
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = dict(connected_components(table, edges_per_step).collect())
+    assert [found.get(node, node) for node in range(1500)] == flood(adjacent | adjacent.T).tolist()
 
 
 def test_the_hierarchy_finds_dense_and_sparse_clusters_side_by_side(spark):
@@ -152,12 +153,28 @@ def test_the_hierarchy_finds_dense_and_sparse_clusters_side_by_side(spark):
     assert [name for name, _ in commonest[4:]] == [None, None]
 
 
-def test_multimodal_clusters_account_for_every_readable_image(spark, folder):
-    counted = Counter()
+def test_a_sparse_group_of_under_two_percent_is_recovered_by_picture_and_text(spark, tmp_path):
+    matrix, labels = blobs([1500, 1500, 45], [0.05, 0.05, 0.4], dimension=32)
+    paths, images = as_images(spark, matrix)
+    # The two large groups have alike pictures, so only their texts tell them apart.
+    alike = blobs([3000, 45], [0.05, 0.4], dimension=24, seed=1)[0]
+    pictures = as_images(spark, alike)[1].withColumnRenamed("vector", "embedding")
+    records = images.withColumnRenamed("vector", "embedding")
+    result = multimodal_clusters_job(pictures, records, str(tmp_path), 24, 32)
+    (names,) = columns_in_order(result.table, paths, "cluster_path")
+    assert [set(names[labels == label]) for label in range(3)] == [{"000000"}, {"001500"}, {"003000"}]
+
+
+def test_multimodal_clusters_account_for_every_image_with_a_picture_vector(spark, folder):
+    counted, noise = Counter(), 0
     for row in rows_of(embeddings.multimodal_clusters(spark, folder)):
+        noise += row["images"] * (row["cluster_path"] is None)
         counted[row["subreddit"]] += row["images"]
         assert row["cluster_path"] is None or row["cluster_images"] >= 15
-    assert counted == Counter(i["subreddit"] for i in brute_force.images(folder) if i["pixels"])
+    valid = f"SELECT path FROM picture_vectors WHERE len(embedding) = 512 AND {VALID_EMBEDDING}"
+    least = f"SELECT min(subreddit) FROM feature_records WHERE path IN ({valid}) GROUP BY path"
+    assert counted == Counter(run_sql(folder, least)[0].to_pylist())
+    assert noise < counted.total() or counted.total() < 15
 
 
 def test_no_images_give_no_clusters(spark, datasets):

@@ -1,6 +1,6 @@
 """Exact and approximate search, against cosines of all pairs."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -69,11 +69,11 @@ def test_a_stored_index_answers_later_queries_from_some_of_its_cells(spark, data
     folder, location = datasets["small"], str(tmp_path)
     index.build_index(dataset.feature_records(spark, folder), location, DIMENSION)
     queries, encoder = dataset.table(spark, folder, "search_queries"), dataset.encoder(spark, folder)
-    assert search_hit_rate(index.search_index(spark, location, queries, encoder, min_scored=0), folder) >= 0.9
+    assert search_hit_rate(index.search_index(spark, location, queries, encoder), folder) >= 0.9
 
     cells = spark.read.parquet(f"{location}/cells")
     assert cells.first().probes < cells.count()
-    plan = physical_plan(index.search_index(spark, location, queries.limit(1), encoder, min_scored=0))
+    plan = physical_plan(index.search_index(spark, location, queries.limit(1), encoder))
     assert "PartitionFilters: [isnotnull(shelf" in plan and "(cell," in plan
 
 
@@ -113,7 +113,18 @@ def test_similar_images_through_cells_with_a_third_of_all_being_copies(spark, mo
     matrix = np.vstack([matrix, np.repeat(matrix[:1], 1000, axis=0)])
     paths, images = as_images(spark, matrix)
     monkeypatch.setattr(neighbors, "TILE_POINTS", 150)
-    assert neighbor_hit_rate(neighbors.similar_images(images, exact_limit=1000), paths, matrix) >= 0.9
+    assert neighbor_hit_rate(neighbors.similar_images(images), paths, matrix) >= 0.9
+
+
+def test_the_share_of_pairs_that_are_scored_falls_as_the_points_grow(spark):
+    shares = []
+    for clusters in (20, 320):
+        _, images = as_images(spark, blobs([50] * clusters, 0.3, dimension=32)[0])
+        points = images.selectExpr("path AS id", "vector", "0 AS group")
+        visits = neighbors.assign_cells(points, 6, 0.95).select("cells").toArrow()["cells"].to_pylist()
+        residents = Counter(cells[0] for cells in visits)
+        shares.append(sum(residents[cell] for cells in visits for cell in cells) / len(visits) ** 2)
+    assert shares[0] < 0.3 and shares[1] < 0.05
 
 
 def test_a_lone_image_has_no_neighbours(spark):
