@@ -19,11 +19,11 @@ from picmill.learning import density, index, neighbors, pca, prediction, tsne
 from picmill.learning.points import community_vectors, image_vectors
 from picmill.learning.search import batch_search, semantic_search
 from picmill.models.choice import ModelChoice
-from picmill.operators import catalog, ocr, reports, sentiment
+from picmill.operators import catalog, ocr, reports, sampling, sentiment
 from picmill.operators.virality import image_features
-from picmill.plans import clusters, extraction, final_tables, image_tree, metadata, reruns, virality
+from picmill.plans import clusters, extraction, final_tables, image_tree, metadata, reruns, review, virality
 from picmill.plans.result import JobResult, finished, log
-from picmill.runtime import build_session, checkpoint
+from picmill.runtime import build_session, fresh_folder
 from picmill.sources.files import list_tree, pack_folder, tree_root
 from picmill.sources.stages import load_best_available, read_stage
 from picmill.sources.tables import read_table, save_table
@@ -32,6 +32,7 @@ from picmill.streaming import monitoring, sinks
 from picmill.streaming.sources import stream_images, stream_partitioned, stream_table
 
 COMMANDS: dict[str, Callable] = {}
+PRINTED_ROWS = 200
 
 
 def command(function: Callable) -> Callable:
@@ -163,6 +164,12 @@ def extract(spark: SparkSession, models: ModelChoice, images: str, output: str,
     return {"summary": result.table}
 
 
+@command
+def export_json(spark: SparkSession, models: ModelChoice, images: str, output: str, crops: str):
+    """Run both stages and store each as one JSON list per image."""
+    return extraction.json_export_job(spark, images, output, crops, models.visual(spark), models.text(spark))
+
+
 @command
 def single_pass(spark: SparkSession, models: ModelChoice, images: str, output: str):
     """Extract all features in one pass, without checkpoint or crop store."""
@@ -192,7 +199,7 @@ def merge_rerun(spark: SparkSession, final: str, rerun: str, output: str):
 @command
 def embed_images(spark: SparkSession, models: ModelChoice, images: str, output: str):
     """Write each image's picture embedding beside its text."""
-    encoder = models.image_encoder()
+    encoder = models.image_encoder(spark)
     return extraction.image_embeddings_job(spark, images, output, encoder, models.reader())
 
 
@@ -218,6 +225,29 @@ def export_annotations(spark: SparkSession, features: str, output: str, size: in
     return final_tables.annotation_export_job(read_stage(spark, features), output, size)
 
 
+@command
+def fetch_crops(
+    spark: SparkSession,
+    features: str,
+    output: str,
+    crops: str | None = None,
+    crop_files: str | None = None,
+    sample: int = 0,
+):
+    """Write records beside the pixels of their crops: all of them, or a --sample of so many."""
+    records = read_stage(spark, features, ["detection_id", "label", "conf", "crop_path", "ocr_text"])
+    chosen = sampling.sample_crops(records, sample) if sample else records
+    return _saved("crops", review.record_crops(chosen, crops, crop_files), output)
+
+
+@command
+def draw_boxes(spark: SparkSession, features: str, images: str, output: str, sample: int = 0):
+    """Store pictures with their boxes drawn in: all of them, or a --sample of so many."""
+    records = read_stage(spark, features, ["detection_id", "label", "conf", "bbox"])
+    chosen = sampling.detections_of_sample(records, sample) if sample else records
+    return review.annotated_images_job(chosen, images, output)
+
+
 @command
 def split_embeddings(spark: SparkSession, features: str, output: str):
     """Store a feature table and its embeddings apart."""
@@ -290,20 +320,30 @@ def dense_groups(
 
 
 @command
-def multimodal_clusters(spark: SparkSession, models: ModelChoice, images: str, features: str, output: str):
-    """Cluster the images by picture and text together."""
-    pictures, records = catalog.read_images(spark, images), read_stage(spark, features)
-    encoder = models.image_encoder()
-    return clusters.multimodal_clusters_job(pictures, records, output, encoder, models.dimension)
+def multimodal_clusters(
+    spark: SparkSession,
+    pictures: str,
+    features: str,
+    output: str,
+    picture_dimension: int = 512,
+    dimension: int = 384,
+):
+    """Cluster the images by picture and text together; pictures is what embed-images wrote."""
+    vectors = spark.read.parquet(pictures).withColumnRenamed("image_embedding", "embedding")
+    records = read_stage(spark, features)
+    return clusters.multimodal_clusters_job(vectors, records, output, picture_dimension, dimension)
 
 
 @command
-def score_sentiment(spark: SparkSession, models: ModelChoice, features: str, output: str):
-    """Write the sentiment of each image's text; the stand-in is a lexicon."""
-    texts = checkpoint(sentiment.image_texts(read_stage(spark, features)))
-    if scorer := models.sentiment_scorer():
-        return _saved("sentiment", sentiment.model_sentiment(texts, scorer), output)
-    return _saved("sentiment", sentiment.lexicon_sentiment(texts, sentiment.learn_lexicon(texts)), output)
+def score_sentiment(
+    spark: SparkSession, models: ModelChoice, features: str, output: str, lexicon: str | None = None
+):
+    """Write the sentiment of each image's text, by a model or by a table of words and valences."""
+    texts = sentiment.image_texts(read_stage(spark, features))
+    if lexicon:
+        words = read_table(spark, lexicon, schema.SENTIMENT_LEXICON)
+        return _saved("sentiment", sentiment.lexicon_sentiment(texts, words), output)
+    return _saved("sentiment", sentiment.model_sentiment(texts, models.sentiment_scorer()), output)
 
 
 @command
@@ -437,13 +477,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _print(result: JobResult | dict[str, DataFrame] | None) -> None:
-    """Print facts and reports as JSON lines, fetching one partition of a report at a time."""
+    """Print facts and reports as JSON lines. A long report is stored whole, and only its start shown."""
     if isinstance(result, JobResult):
         print(json.dumps(result.facts, default=str))
         result = result.reports
     for title, rows in (result or {}).items():
-        for row in rows.toLocalIterator():
+        shown = rows.take(PRINTED_ROWS + 1)
+        for row in shown[:PRINTED_ROWS]:
             print(json.dumps({"report": title, **row.asDict(recursive=True)}, default=str))
+        if len(shown) > PRINTED_ROWS:
+            table = fresh_folder(rows.sparkSession, "report")
+            print(json.dumps({"report": title, "rows": save_table(rows, table).count(), "stored_in": table}))
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
