@@ -137,7 +137,8 @@ def _search_shard(shared: Broadcast, column: pa.Array, earlier: pa.ListArray) ->
     found = Spans(rows, words.starts[first] - base, words.ends[last] - base) + Spans.of(earlier)
 
     # Merging by words rather than bytes also joins spans that only punctuation keeps apart.
-    bounds = (np.searchsorted(words.starts, texts.offsets[found.rows] + b) for b in (found.starts, found.ends))
+    base = texts.offsets[found.rows]
+    bounds = (np.searchsorted(words.starts, base + bound) for bound in (found.starts, found.ends))
     runs = Spans(found.rows, *bounds).merged()
     base = texts.offsets[runs.rows]
     spans = Spans(runs.rows, words.starts[runs.starts] - base, words.ends[runs.ends - 1] - base)

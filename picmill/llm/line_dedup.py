@@ -120,7 +120,7 @@ def _narrow(corpus: DataFrame, originals: DataFrame) -> DataFrame:
 
 def _near_repeats(cores: DataFrame, max_edits: int) -> DataFrame:
     """The places of lines that share a deletion variant with an earlier line, and are close to it."""
-    variants = cores.select(F.struct(*_PLACE).alias("place"), "context", "core", F.col("core").alias("variant"))
+    variants = cores.withColumns({"place": F.struct(*_PLACE), "variant": F.col("core")})
     for _ in range(max_edits):
         # Odd steps delete a character; even ones mark the gap that a longer line's deletion leaves.
         steps = variants.withColumn("step", F.explode(F.sequence(F.lit(0), 2 * F.length("variant"))))

@@ -61,7 +61,8 @@ def score_likelihood(
     models = {"score": vocabulary.blended(piece_counts, adaptation), "vocabulary_score": vocabulary}
     solve = functools.partial(_score_words, broadcast(models))
     words = annotate(counts, solve, "score double, vocabulary_score double", ["word"], _WORD_BYTES)
-    words = checkpoint(words.withColumns({"n_known": F.sign("seen"), "base_score": F.expr("log10(seen + 1)")}))
+    from_counts = {"n_known": F.sign("seen"), "base_score": F.log10(F.col("seen") + 1)}
+    words = checkpoint(words.withColumns(from_counts))
 
     of_end = {name: float(model.log_probs[END]) / math.log(10) for name, model in models.items()}
     of_end |= {"n_known": float(ends > 0), "base_score": math.log10(ends + 1)}

@@ -52,7 +52,8 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = 100, max_anchor_uses: int
     sort = functools.partial(_first_windows, min_bytes=min_bytes)
     in_shards = map_groups(passages.where(F.isnotnull("owner")), ["owner"], sort, _RUNS, _PLACE)
     in_crowds = _first_crowded_windows(passages.where(F.isnull("owner")), min_bytes)
-    found = in_shards.union(in_crowds).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    listed = F.collect_list(F.struct("start", "end")).alias("runs")
+    found = in_shards.union(in_crowds).groupBy(*KEY).agg(listed)
 
     remove = functools.partial(_remove_repeats, min_bytes=min_bytes)
     schema = f"n_bytes long, n_removed long, spans {SPANS_TYPE}, kept binary"

@@ -98,7 +98,8 @@ class Tokenizer:
             counts = list(map(len, self.encode([part.decode(errors="replace") for part in new[batch]])))
             lengths[missing[batch]] = counts
             if len(self._memo) < _MEMO_PARTS:
-                self._memo.update(pair for pair in zip(new[batch], counts) if len(pair[0]) <= _MEMO_PART_BYTES)
+                pairs = zip(new[batch], counts)
+                self._memo.update(pair for pair in pairs if len(pair[0]) <= _MEMO_PART_BYTES)
         return lengths
 
 

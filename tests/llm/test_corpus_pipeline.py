@@ -36,15 +36,22 @@ def dataset(spark, tmp_path_factory):
         108: "",
     }
     documents(spark, texts.items()).write.parquet(f"{folder}/documents.parquet")
-    spark.range(100).selectExpr("id AS doc_id", "int(id < 20) AS toxic").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    labels = spark.range(100).selectExpr("id AS doc_id", "int(id < 20) AS toxic")
+    labels.write.parquet(f"{folder}/labels.parquet")
+    benchmark = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return folder
 
 
 def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, dataset, tmp_path):
     plan = corpus_pipeline.run(spark, dataset, str(tmp_path))
     before = {row["doc_id"]: row for row in support.by_id(queries.table(spark, dataset, "documents"))}
-    expected = [({*range(20), 100}, {}), ({101}, {103: text(103)}), ({104}, {}), ({106}, {105: f"{text(105)} [] end"})]
+    expected = [
+        ({*range(20), 100}, {}),
+        ({101}, {103: text(103)}),
+        ({104}, {}),
+        ({106}, {105: f"{text(105)} [] end"}),
+    ]
     for (name, _), (dropped, edited) in zip(corpus_pipeline.STAGES, expected):
         after = {row["doc_id"]: row for row in support.by_id(spark.read.parquet(f"{tmp_path}/{name}"))}
         changes = {i: before[i] | {"text": new, "n_chars": len(new)} for i, new in edited.items()}

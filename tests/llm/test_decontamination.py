@@ -35,7 +35,11 @@ def brute_force(text, items, window):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 5), max_size=150), st.lists(st.integers(1, 6), min_size=1, max_size=3), st.integers(1, 9))
+@given(
+    text=st.lists(st.integers(1, 5), max_size=150),
+    pattern=st.lists(st.integers(1, 6), min_size=1, max_size=3),
+    sample_rate=st.integers(1, 9),
+)
 def test_index_locates_every_occurrence(text, pattern, sample_rate):
     index = FMIndex(np.array(text, np.int32), sample_rate)
     _, positions = index.find(np.array([[PADDING] * (4 - len(pattern)) + pattern]))
@@ -60,7 +64,8 @@ def test_matches_brute_force_on_odd_rows(spark, block_bytes):
 
 def test_spans_merge_and_count_bytes(spark):
     items = benchmark(spark, [(1, "one two three"), (2, "four")])
-    (row,) = support.by_id(decontaminate(support.corpus(spark, ["É One, two THREE; four. Five four"]), items, 2))
+    docs = support.corpus(spark, ["É One, two THREE; four. Five four"])
+    (row,) = support.by_id(decontaminate(docs, items, window=2))
     assert row["spans"] == [{"start": 3, "end": 23}, {"start": 30, "end": 34}]
     assert row["clean_text"] == "É . Five "
 

@@ -13,7 +13,8 @@ SCHEMA = "vec_id long, label int, embedding array<double>"
 
 
 def verdicts(df):
-    return [(row["vec_id"], row["n_links"], row["component_id"], row["kept"]) for row in support.by_id(df, "vec_id")]
+    rows = support.by_id(df.select("vec_id", "n_links", "component_id", "kept"), "vec_id")
+    return [tuple(row.values()) for row in rows]
 
 
 def test_matches_all_pairs_with_copies_crowds_and_chains(spark):

@@ -5,7 +5,6 @@ import pytest
 from picmill.llm import queries
 from picmill.llm.line_dedup import dedup_lines
 from tests.llm import support
-from tests.support.compare import read_rows
 
 
 def is_within(a, b, edits):
@@ -65,6 +64,6 @@ def test_empty_table(spark):
 
 
 def test_query_matches_brute_force(spark, datasets):
-    texts = [row["text"] for row in sorted(read_rows(datasets["small"], "documents"), key=lambda r: r["doc_id"])]
+    texts = [row["text"] for row in support.by_id(queries.table(spark, datasets["small"], "documents"))]
     rows = support.by_id(queries.deduplicated_lines(spark, datasets["small"]))
     assert [row["text"] for row in rows] == brute_force(texts, 1, 12)

@@ -11,7 +11,6 @@ from picmill.llm import queries
 from picmill.llm.substring_dedup import dedup_substrings
 from picmill.llm.suffix_array import suffix_array
 from tests.llm import support
-from tests.support.compare import read_rows
 
 
 def brute_force(texts, size):
@@ -40,10 +39,8 @@ def test_suffix_array_sorts_all_suffixes(part, repeats):
 def test_matches_brute_force(spark, size, max_anchor_uses):
     draw = random.Random(size)
     common = support.prose(0, 200, "abcé")
-    texts = [
-        support.prose(i, draw.randint(0, 30)) + common[draw.randint(0, 300) : draw.randint(300, 700)] + str(i % 7)
-        for i in range(120)
-    ]
+    passages = (common[draw.randint(0, 300) : draw.randint(300, 700)] for _ in range(120))
+    texts = [f"{support.prose(i, draw.randint(0, 30))}{passage}{i % 7}" for i, passage in enumerate(passages)]
     texts += ["z" * size, "y" * (size + 1), "x" * 3000, "wv" * 900, common[:size], common[size:], *texts[:3]]
     texts += support.ODD_TEXTS + [support.prose(1, 400) * 2]
     with support.spread_out(spark):
@@ -67,7 +64,7 @@ def test_empty_table(spark):
 
 
 def test_query_matches_brute_force(spark, datasets):
-    texts = [row["text"] for row in sorted(read_rows(datasets["small"], "documents"), key=lambda r: r["doc_id"])]
+    texts = [row["text"] for row in support.by_id(queries.table(spark, datasets["small"], "documents"))]
     rows = support.by_id(queries.repeated_substrings(spark, datasets["small"]))
     expected = [(len(spans), hashlib.sha256(kept).hexdigest()) for spans, kept in brute_force(texts, 100)]
     assert [(row["n_spans"], row["kept_sha256"]) for row in rows] == expected

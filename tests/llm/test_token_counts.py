@@ -15,7 +15,7 @@ from tests.llm import support
 from tests.support.compare import physical_plan, read_rows
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", " ", "\u0085", " ", "▁", "́", "\x1c", "\x00"]
+FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\x1c", "\x00", *map(chr, (0x85, 0xA0, 0x301, 0x2003, 0x2581))]
 FRAGMENTS += ["the", "A", "'s", "'", "12", ".", "é", "中", "😀", "<|endoftext|>", "<s>"]
 
 
@@ -32,7 +32,10 @@ def both(name):
 
 @pytest.mark.parametrize("name", FILES)
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=6), st.integers(1, 60))
+@given(
+    texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=6),
+    step=st.integers(1, 60),
+)
 def test_cuts_never_change_a_count(name, texts, step):
     tokenizer, count = both(name)
     with pytest.MonkeyPatch.context() as patch:

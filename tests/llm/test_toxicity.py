@@ -29,7 +29,8 @@ def model(spark):
     texts += [f"{text(0, WORD, 'walrus')} {i}" for i in range(60)] + support.ODD_TEXTS
     marks = [(i, int(i % 6 < 2 or 360 <= i < 420)) for i in range(len(texts))]
     marks += [(None, 1), (2, None), (0, 0), (9999, 1)]
-    return train_toxicity_model(support.with_clashing_columns(support.corpus(spark, texts)), labels(spark, marks))
+    docs = support.with_clashing_columns(support.corpus(spark, texts))
+    return train_toxicity_model(docs, labels(spark, marks))
 
 
 def test_finds_words_their_unseen_forms_and_phrases(spark, model):
