@@ -1,12 +1,13 @@
 """Compares results with expected rows, in any order."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from picmill.queries.dataset import TABLES, location
+from picmill.queries.dataset import location
 
 
 def rows_of(df):
@@ -20,8 +21,9 @@ def read_rows(folder, table):
 def run_sql(folder, sql):
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            database.read_parquet(location(folder, name)).create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            if table.stem in sql:
+                database.read_parquet(str(table)).create_view(table.stem)
         return pa.table(database.sql(sql))
 
 
