@@ -4,8 +4,6 @@ import os
 import random
 from pathlib import Path
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import functions as F
 
 from picmill.runtime import session_settings
@@ -59,13 +57,6 @@ def by_id(df, key="doc_id"):
     return sorted(df.toArrow().to_pylist(), key=lambda row: (row[key] is not None, row[key]))
 
 
-def run_sql(folder, sql):
-    with duckdb.connect() as database:
-        for name in ("documents", "embeddings", "benchmark"):
-            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        return pa.table(database.sql(sql)).to_pylist()
-
-
 def least_reachable(ids, links):
     least = {node: node for node in ids}
     while stale := [(a, b) for a, b in links if least[a] != least[b]]:

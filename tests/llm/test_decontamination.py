@@ -9,7 +9,7 @@ from picmill.llm import queries
 from picmill.llm.decontamination import decontaminate
 from picmill.llm.fm_index import PADDING, FMIndex
 from tests.llm import support
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, run_sql
 
 
 def benchmark(spark, items):
@@ -76,6 +76,6 @@ def test_empty_tables(spark):
 
 
 def test_query_agrees_with_sql(spark, datasets):
-    expected = support.run_sql(datasets["small"], queries.BENCHMARK_CONTAMINATION_SQL)
+    expected = run_sql(datasets["small"], queries.BENCHMARK_CONTAMINATION_SQL).to_pylist()
     assert any(row["contaminated"] for row in expected)
     assert_same_rows(queries.benchmark_contamination(spark, datasets["small"]), expected)

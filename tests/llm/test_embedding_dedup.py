@@ -7,7 +7,7 @@ from picmill.llm import queries
 from picmill.llm.embedding_dedup import SignTables, dedup_embeddings
 from picmill.llm.tiles import TILE, cut_into_tiles
 from tests.llm import support
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, run_sql
 
 SCHEMA = "vec_id long, label int, embedding array<double>"
 
@@ -72,5 +72,5 @@ def test_a_huge_clan_is_tiled_only_against_outsiders(spark):
 
 
 def test_query_agrees_with_sql(spark, datasets):
-    expected = support.run_sql(datasets["medium"], queries.EMBEDDING_DUPLICATES_SQL)
+    expected = run_sql(datasets["medium"], queries.EMBEDDING_DUPLICATES_SQL).to_pylist()
     assert_same_rows(queries.embedding_duplicates(spark, datasets["medium"]), expected)

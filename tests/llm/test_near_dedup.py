@@ -8,7 +8,7 @@ from picmill.llm import queries
 from picmill.llm.minhash import CirculantMinHash
 from picmill.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from tests.llm import support
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, run_sql
 
 
 def shingles(text):
@@ -68,5 +68,5 @@ def test_empty_table(spark):
 
 
 def test_query_agrees_with_sql(spark, datasets):
-    expected = support.run_sql(datasets["small"], queries.NEAR_DUPLICATES_SQL)
+    expected = run_sql(datasets["small"], queries.NEAR_DUPLICATES_SQL).to_pylist()
     assert_same_rows(queries.near_duplicates(spark, datasets["small"]), expected)
