@@ -6,6 +6,8 @@ passes every filter and is left out only by the packing, since it has no tokens.
 repeated ids are treated as each stage's operator describes, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from picmill.llm.near_dedup import drop_near_duplicates
 from picmill.llm.packing import pack_sequences
 from picmill.llm.token_counts import count_tokens
 from picmill.llm.toxicity import score_toxicity
-from picmill.runtime import fresh_folder
+from picmill.runtime import build_session, fresh_folder
 from picmill.sources.tables import save_table
 
 
@@ -28,7 +30,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def _unwrapped(rows: DataFrame, docs: DataFrame, is_edited: Column | None = None) -> DataFrame:
-    """The columns of ``docs`` again. An edited text gets its new length, or goes if it is blank."""
+    """The columns of ``docs`` again. An edited text gets its new length, or goes if no word is left."""
     columns = {name: F.col("others").getField(name) for name in docs.columns} | {"text": F.col("text")}
     if is_edited is not None:
         rows = rows.where(~is_edited | F.col("text").rlike(r"[\p{L}\p{N}]"))
@@ -84,3 +86,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = save_table(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("dataset", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the table of each stage")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.dataset, options.output)
+
+
+if __name__ == "__main__":
+    main()
