@@ -1,8 +1,9 @@
 """Finds near-duplicate vectors by random-hyperplane hashing and exact cosines."""
 
 import functools
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -19,6 +20,7 @@ from picmill.llm.tiles import TILE, cut_into_tiles
 from picmill.runtime import checkpoint, map_batches
 
 _VECTORS_PER_BUCKET = 128
+_SKETCH_BITS = 256
 _FINGERPRINT = ["print_1", "print_2"]
 
 
@@ -36,12 +38,14 @@ def dedup_embeddings(
     compared. Every link is verified in double precision; a pair right at the threshold is missed
     with probability ``miss_rate``, a closer one less often.
 
-    Exact copies are hashed once. Tasks compare blocks of about ``block_size`` vectors and return
-    counts and spanning edges, never pairs.
+    Exact copies are hashed once. Buckets first meet as 32-byte sketches, so a vector only travels
+    to those where it may have a partner. Tasks compare blocks of about ``block_size`` vectors and
+    return counts and spanning edges, never pairs.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or holds a null
     or non-finite value. A row with a null id is kept, with a null component. Rows that share an id
-    all get the result of their greatest usable vector. An empty table gives an empty result.
+    all get the result of their greatest usable vector. A cosine equal to the threshold links. Other
+    columns pass through, and an empty table gives an empty result.
     """
     if not 0 < threshold < 1 or not 0 < miss_rate < 1:
         raise ValueError("The threshold and the miss rate must lie between 0 and 1.")
@@ -54,12 +58,15 @@ def dedup_embeddings(
     largest = distinct.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     tables = SignTables.sized_for(largest, threshold, miss_rate, seed)
     points = distinct.select("id", "space", "copies", "vector")
-    hashed_schema = f"{points.schema.toDDL()}, buckets array<long>"
-    points = checkpoint(map_batches(points, tables.add_buckets, hashed_schema))
+    hashed_schema = f"{points.schema.toDDL()}, buckets array<long>, sketch array<long>"
+    points = checkpoint(map_batches(points, tables.add_hashes, hashed_schema))
     points = checkpoint(points.join(_cliques(points, threshold, block_size), "id", "left"))
 
     members = points.select(F.explode("buckets").alias("bucket"), "id", F.lit(1).alias("size"), "clan")
-    tiles = cut_into_tiles(members, block_size).join(points.drop("space"), "id")
+    tiles = cut_into_tiles(members, block_size)
+    screen = functools.partial(_screen_tile, max_flips=tables.max_flips)
+    sketched = tiles.join(points.select("id", "clan", "sketch"), "id")
+    tiles = map_groups(sketched, TILE, screen, tiles.schema.toDDL()).join(points.drop("space", "sketch"), "id")
     compare = functools.partial(_link_tile, threshold=threshold)
     in_tiles = map_groups(tiles, TILE, compare, "id long, links long, root long")
     clans = points.groupBy("clan").agg(F.sum("copies").alias("size"), F.min("id").alias("root"))
@@ -88,35 +95,51 @@ def dedup_embeddings(
 
 @dataclass(frozen=True)
 class SignTables:
-    """Hash tables in which a vector's bucket is its side of each of ``bits`` random hyperplanes."""
+    """Hash tables in which a vector's bucket is its side of each of ``bits`` random hyperplanes.
+
+    Further hyperplanes give it a sketch, in which linked vectors differ by at most ``max_flips`` signs.
+    """
 
     tables: int
     bits: int
+    max_flips: int
     seed: int
 
     @classmethod
     def sized_for(cls, vectors: int, threshold: float, miss_rate: float, seed: int) -> Self:
         """Enough bits to keep buckets small, and enough tables to keep the miss rate at any size."""
         bits = math.ceil(math.log2(max(vectors / _VECTORS_PER_BUCKET, 16)))
-        collision = (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(math.ceil(math.log(miss_rate) / math.log1p(-collision)), bits, seed)
+        flip = math.acos(threshold) / math.pi
+        # The tables may cause nine tenths of the misses, and the sketches the rest.
+        tables = math.ceil(math.log(0.9 * miss_rate) / math.log1p(-((1 - flip) ** bits)))
+        chances = (
+            math.comb(_SKETCH_BITS, same) * (1 - flip) ** same * flip ** (_SKETCH_BITS - same)
+            for same in range(_SKETCH_BITS)
+        )
+        max_flips = sum(tail > 0.1 * miss_rate for tail in itertools.accumulate(chances))
+        return cls(tables, bits, max_flips, seed)
 
-    def codes(self, matrix: np.ndarray) -> np.ndarray:
-        """The sign pattern of each row in each table."""
-        shape = (matrix.shape[1], self.tables * self.bits)
+    def hashes(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's sign pattern in each table, and its sketch."""
+        shape = (matrix.shape[1], _SKETCH_BITS + self.tables * self.bits)
         signs = _directions(matrix) @ np.random.default_rng(self.seed).standard_normal(shape) > 0
-        return signs.reshape(-1, self.tables, self.bits) @ (1 << np.arange(self.bits, dtype=np.uint64))
+        by_table = signs[:, _SKETCH_BITS:].reshape(-1, self.tables, self.bits)
+        sketches = np.packbits(signs[:, :_SKETCH_BITS], axis=1).view(np.uint64)
+        return by_table @ (1 << np.arange(self.bits, dtype=np.uint64)), sketches
 
-    def add_buckets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add ``buckets``: for each table, a hash of the table, the ``space`` and the sign pattern."""
+    def add_hashes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the ``sketch``, and ``buckets``: a hash of each table, the ``space`` and the pattern."""
         for batch in batches:
             lengths = batch["vector"].value_lengths().to_numpy()
             codes = np.zeros((len(batch), self.tables), np.uint64)
-            for length in np.unique(lengths):
-                codes[lengths == length] = self.codes(to_matrix(batch["vector"].filter(lengths == length)))
+            sketches = np.zeros((len(batch), _SKETCH_BITS // 64), np.uint64)
+            for rows in (lengths == length for length in np.unique(lengths)):
+                codes[rows], sketches[rows] = self.hashes(to_matrix(batch["vector"].filter(rows)))
             spaces = batch["space"].to_numpy().view(np.uint64)[:, None]
             buckets = mix(chain(spaces, np.arange(self.tables, dtype=np.uint64))) ^ codes
-            yield batch.append_column("buckets", from_matrix(buckets.view(np.int64)))
+            for name, values in (("buckets", buckets), ("sketch", sketches)):
+                batch = batch.append_column(name, from_matrix(values.view(np.int64)))
+            yield batch
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -174,23 +197,39 @@ def _cliques(points: DataFrame, threshold: float, block_size: int) -> DataFrame:
     return candidates.join(checkpoint(centres), "clan").where(close).select("id", "clan")
 
 
+def _pairs(tile: pa.Table, test: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The rows, of no common clan, that ``test`` marks in its matrix of one block against the other."""
+    blocks, (low, high) = tile["block"].to_numpy(), (tile[name][0].as_py() for name in TILE[1:])
+    lows, highs = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    left, right = np.nonzero(np.triu(test(lows, highs), 1) if low == high else test(lows, highs))
+    pairs = np.stack([lows[left], highs[right]])
+    clans, has_clan = tile["clan"].fill_null(0).to_numpy()[pairs], tile["clan"].is_valid().to_numpy()[pairs]
+    return pairs[:, ~has_clan.all(axis=0) | (clans[0] != clans[1])]
+
+
+def _screen_tile(tile: pa.Table, max_flips: int) -> Columns:
+    """The rows of a tile whose sketch is close to that of a partner."""
+    words = to_matrix(tile["sketch"], np.int64).view(np.uint64).T
+
+    def are_close(lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        flips = (np.bitwise_count(word[lows, None] ^ word[highs]).astype(np.int16) for word in words)
+        return sum(flips) <= max_flips
+
+    rows = np.unique(_pairs(tile, are_close))
+    return {name: tile[name].to_numpy()[rows] for name in ("id", "block", *TILE)}
+
+
 def _link_tile(tile: pa.Table, threshold: float) -> Columns:
     """For the vectors of a tile that have links: how many, and a vector that they connect to."""
-    ids, copies, blocks = (tile[name].to_numpy() for name in ("id", "copies", "block"))
-    bucket, low_block, high_block = (tile[name][0].as_py() for name in TILE)
-    lows, highs = np.flatnonzero(blocks == low_block), np.flatnonzero(blocks == high_block)
+    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
     directions = _directions(to_matrix(tile["vector"]))
-    linked = directions[lows] @ directions[highs].T >= threshold
-    left, right = np.nonzero(np.triu(linked, 1) if low_block == high_block else linked)
-    left, right = lows[left], highs[right]
+    left, right = _pairs(tile, lambda lows, highs: directions[lows] @ directions[highs].T >= threshold)
 
-    # A pair counts once: by its clan if it has one, else in the first bucket that it shares.
-    clans, has_clan = tile["clan"].fill_null(0).to_numpy(), tile["clan"].is_valid().to_numpy()
+    # A pair counts only in the first bucket that it shares.
     buckets = to_matrix(tile["buckets"], np.int64)
-    counted = has_clan[left] & has_clan[right] & (clans[left] == clans[right])
-    for earlier in buckets.T[: np.argmax(buckets[0] == bucket)]:
-        counted |= earlier[left] == earlier[right]
-    left, right = left[~counted], right[~counted]
+    for earlier in buckets.T[: np.argmax(buckets[0] == tile["bucket"][0].as_py())]:
+        is_new = earlier[left] != earlier[right]
+        left, right = left[is_new], right[is_new]
 
     links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
     roots = ids[least_connected(len(ids), left, right)]

@@ -62,7 +62,9 @@ def test_tables_keep_the_miss_rate_at_any_size(vectors):
     tables = SignTables.sized_for(vectors, 0.93, 0.01, seed=0)
     first, other = np.linalg.qr(np.random.default_rng(2).standard_normal((2000, 64, 2)))[0].transpose(2, 0, 1)
     second = 0.93 * first + math.sqrt(1 - 0.93**2) * other
-    assert (tables.codes(first) == tables.codes(second)).any(axis=1).mean() > 0.98
+    codes, sketches = (mine ^ theirs for mine, theirs in zip(tables.hashes(first), tables.hashes(second)))
+    found = (codes == 0).any(axis=1) & (np.bitwise_count(sketches).sum(axis=1) <= tables.max_flips)
+    assert found.mean() > 0.98 and tables.max_flips < 64
 
 
 def test_a_huge_clan_is_tiled_only_against_outsiders(spark):
