@@ -9,7 +9,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from picmill.arrays import from_matrix, to_matrix, unit_rows
@@ -88,7 +88,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter gets ``und``, score 0 and is rejected, as is every text
     under a model that learned no language. A tie goes to the language that sorts first. Repeated
-    rows get equal results, and an empty table gives an empty result.
+    rows get equal results, other columns pass through, and an empty table gives an empty result.
     """
     function = functools.partial(_classify, docs.sparkSession.sparkContext.broadcast(model))
     schema = "lang_pred string, score double, rejected boolean"
@@ -167,11 +167,10 @@ def _document_frequencies(batch: pa.RecordBatch) -> Columns:
 
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
-    """The ``size`` distinct texts of least hash of each language. Only those texts are shuffled."""
+    """Per language, the text of least hash in each of ``size`` slots. Only those texts are shuffled."""
     drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = drawn.select("lang", "draw").distinct().withColumn("place", place)
-    chosen = checkpoint(ranked.where(F.col("place") <= size))
+    slots = drawn.groupBy("lang", F.pmod("draw", size)).agg(F.min("draw").alias("draw"))
+    chosen = checkpoint(slots.select("lang", "draw"))
     return drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
 
 
