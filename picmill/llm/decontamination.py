@@ -42,7 +42,7 @@ def decontaminate(
 
     A null or empty text has no words and stays as it is; ``doc_id`` is not used, so repeated rows
     get equal results. An item without words matches nothing, one with a null id hits words but is
-    not listed, and an id is listed once. Either table may be empty.
+    not listed, and an id is listed once. Other columns pass through, and either table may be empty.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")

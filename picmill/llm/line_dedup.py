@@ -34,7 +34,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 12) -> Dat
 
     A null text stays null and has no lines; a text that loses all lines becomes empty. A row with a
     null id takes no part and stays as it is. Rows that repeat both id and text get one result, and
-    different texts of one id are ordered by their hash. An empty table gives an empty result.
+    different texts of one id are ordered by their hash. Lines of any length are compared whole.
+    Other columns pass through, and an empty table gives an empty result.
     """
     if max_edits < 0 or min_chars < 2:
         raise ValueError("max_edits must be at least 0, and min_chars at least 2.")

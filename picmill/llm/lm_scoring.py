@@ -44,7 +44,8 @@ def score_likelihood(
 
     A null or empty text is its end token alone. A null ``is_training`` is false. ``doc_id`` is not
     used: every row counts and is scored, repeated or not. Without training rows ``score`` equals
-    ``vocabulary_score`` and ``base_score`` is 0. An empty table gives an empty result.
+    ``vocabulary_score`` and ``base_score`` is 0. Texts and words of any length are scored whole.
+    Other columns pass through, and an empty table gives an empty result.
     """
     if not 0 <= adaptation < 1:
         raise ValueError("The adaptation must be at least 0 and below 1.")

@@ -39,7 +39,8 @@ def find_near_duplicates(
 
     A text that is null or has no word has an empty set and links with nothing. A row with a null id
     is kept, with a null component. Rows that share an id are one document, linked by any of their
-    texts. An empty table gives an empty result.
+    texts. A similarity equal to the threshold links, and texts of any length are compared whole.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     if not 0 < threshold <= 1 or not 0 < miss_rate < 1 or shingle_words < 1:
         raise ValueError("The threshold and the miss rate must be shares, and shingles need a word.")
@@ -78,7 +79,7 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows that ``find_near_duplicates`` keeps, given the same options."""
+    """The rows that ``find_near_duplicates`` keeps, with all their columns, given the same options."""
     name = spare_name(docs, "dropped_id")
     dropped = find_near_duplicates(docs, **options).where("NOT kept").select(F.col("doc_id").alias(name))
     return docs.join(checkpoint(dropped), F.col("doc_id") == F.col(name), "left_anti")

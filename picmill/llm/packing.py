@@ -36,7 +36,8 @@ def pack_sequences(
     Ties go to the lesser id, so the plan does not depend on partitioning or on retries.
 
     A row with a null id or without a positive length has nothing to place. Rows that share an id
-    are one document, of the greatest of their lengths. An empty table gives an empty plan.
+    are one document, of the greatest of their lengths. Other columns are ignored, and an empty table
+    gives an empty plan.
     """
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
         raise ValueError("Packing needs positive sequence lengths with positive costs.")

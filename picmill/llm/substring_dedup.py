@@ -38,7 +38,8 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = 100, max_anchor_uses: int
 
     A null text is empty, and one under ``min_bytes`` stays whole. A row with a null id takes no part
     and stays whole. Rows that repeat both id and text get one result, and different texts of one id
-    are ordered by their hash. An empty table gives an empty result.
+    are ordered by their hash. Texts of any length are searched whole. Other columns pass through,
+    and an empty table gives an empty result.
     """
     if not 0 < min_bytes <= 2**_STEP_BITS:
         raise ValueError(f"min_bytes must be from 1 to {2**_STEP_BITS}.")

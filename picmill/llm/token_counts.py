@@ -124,8 +124,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     parts are encoded in batches of equal bytes, so a very long text needs no more memory than many
     short ones. A tokenizer whose tokens change under such cuts gets whole texts instead.
 
-    A null text is empty and counts 0. ``doc_id`` is not used, so repeated rows get equal results. An
-    empty table gives an empty result.
+    A null text is empty and counts 0. ``doc_id`` is not used, so repeated rows get equal results.
+    Other columns pass through, and an empty table gives an empty result.
     """
     function = functools.partial(_count, docs.sparkSession.sparkContext.broadcast(tokenizer))
     return annotate(docs, function, "n_bytes long, n_tokens long", batch_bytes=_STEP_BYTES)
