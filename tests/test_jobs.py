@@ -219,6 +219,6 @@ def test_the_report_gives_zero_for_columns_that_an_early_stage_lacks(spark, data
 
 
 def test_tasks_take_percent_signs_in_paths_literally(tmp_path):
-    storage.write_file(f"file://{tmp_path}/a%20b/c.gz", b"plain")
+    storage.write_file(f"file://{tmp_path}/a%20b/c.gz", [b"pla", b"in"])
     assert read_tree(tmp_path) == {"a%20b/c.gz": b"plain"}
     assert storage.read_file(f"file:{tmp_path}/a%20b/c.gz") == b"plain"
