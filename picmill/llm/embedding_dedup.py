@@ -66,7 +66,8 @@ def dedup_embeddings(
     tiles = cut_into_tiles(members, block_size)
     screen = functools.partial(_screen_tile, max_flips=tables.max_flips)
     sketched = tiles.join(points.select("id", "clan", "sketch"), "id")
-    tiles = map_groups(sketched, TILE, screen, tiles.schema.toDDL()).join(points.drop("space", "sketch"), "id")
+    promising = map_groups(sketched, TILE, screen, tiles.schema.toDDL())
+    tiles = promising.join(points.drop("space", "sketch"), "id")
     compare = functools.partial(_link_tile, threshold=threshold)
     in_tiles = map_groups(tiles, TILE, compare, "id long, links long, root long")
     clans = points.groupBy("clan").agg(F.sum("copies").alias("size"), F.min("id").alias("root"))
