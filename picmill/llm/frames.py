@@ -2,8 +2,13 @@
 
 A corpus is a DataFrame with the integer ``doc_id`` and the string ``text``. Operators pass other
 columns through, whatever their names; a result column replaces an input column of the same name.
+
+Steps that run Python lower the session's Arrow batch size to ``ARROW_BATCH_BYTES``. Spark's default
+lets a batch of texts grow to 64 MiB, of which every task keeps several copies outside the heap.
 """
 
+import contextlib
+import ctypes
 import itertools
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
@@ -23,6 +28,8 @@ Columns = Mapping[str, np.ndarray | pa.Array]
 # The hash of the text tells apart, and orders, rows that share an id.
 KEY = ("doc_id", "text_hash")
 BATCH_BYTES = 2**20
+ARROW_BATCH_BYTES = 7 * 2**20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FILTER_BITS = 2**26
 
 
@@ -38,6 +45,21 @@ def _by_bytes(texts: pa.Array, size: int) -> list[slice]:
     return balanced_slices(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64), size)
 
 
+def _in_small_batches(df: DataFrame) -> DataFrame:
+    """Set the Arrow batch size, unless the session names its own."""
+    settings = df.sparkSession.conf
+    settings.set(_ARROW_BATCH_SETTING, settings.get(_ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES)))
+    return df
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system; a reused worker would else keep its peak from earlier jobs."""
+    pa.default_memory_pool().release_unused()
+    # Only glibc holds on to freed memory like this, and only glibc has the call.
+    with contextlib.suppress(OSError, AttributeError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 def spare_name(df: DataFrame, name: str) -> str:
     """``name``, prefixed with underscores until no column of ``df`` has it."""
     taken = {column.lower() for column in df.columns}
@@ -98,6 +120,7 @@ def annotate(
     arrow_schema = _arrow_schema(schema)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         for batch in batches:
             for rows in _by_bytes(batch.field(0), batch_bytes):
                 yield _to_batch(function(*batch[rows].flatten()), arrow_schema).to_struct_array()
@@ -108,7 +131,7 @@ def annotate(
     arguments = F.named_struct(*(part for i, c in enumerate(inputs) for part in (F.lit(f"_{i}"), c)))
     name = spare_name(docs, "result")
     fields = {field: F.col(name)[field] for field in arrow_schema.names}
-    return docs.withColumn(name, once(arguments)).withColumns(fields).drop(name)
+    return _in_small_batches(docs).withColumn(name, once(arguments)).withColumns(fields).drop(name)
 
 
 def map_texts(
@@ -122,11 +145,12 @@ def map_texts(
     arrow_schema = _arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             for rows in _by_bytes(batch[column], batch_bytes):
                 yield _to_batch(function(batch[rows]), arrow_schema)
 
-    return map_batches(df, apply, schema)
+    return map_batches(_in_small_batches(df), apply, schema)
 
 
 def map_groups(
@@ -149,10 +173,12 @@ def map_groups(
                 yield [column[start] for column in columns], batch[start:end]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         groups = itertools.groupby(parts(batches), lambda part: part[0])
         results = (function(pa.Table.from_batches([rows for _, rows in group])) for _, group in groups)
         while some := list(itertools.islice(results, 256)):
             joined = {name: np.concatenate([result[name] for result in some]) for name in some[0]}
             yield _to_batch(joined, arrow_schema)
 
-    return map_batches(df.repartition(*keys).sortWithinPartitions(*keys, *order_by), apply, schema)
+    grouped = df.repartition(*keys).sortWithinPartitions(*keys, *order_by)
+    return map_batches(_in_small_batches(grouped), apply, schema)

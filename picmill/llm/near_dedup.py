@@ -62,7 +62,8 @@ def find_near_duplicates(
     compare = functools.partial(_link_tile, shingle_words=shingle_words, threshold=threshold)
 
     def verify(tiles: DataFrame) -> DataFrame:
-        return map_groups(tiles.join(texts, "id"), TILE, compare, "node long, other long")
+        # Without the checkpoint, each task would start a second Python worker for the components.
+        return checkpoint(map_groups(tiles.join(texts, "id"), TILE, compare, "node long, other long"))
 
     blocks = members.groupBy("bucket").agg(F.ceil(F.sum("size") / block_shingles).alias("blocks"))
     crowded = checkpoint(blocks.where("blocks > 1"))

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from picmill.llm.frames import Columns, annotate, map_texts, most_frequent
+from picmill.llm.frames import Columns, annotate, map_texts, most_frequent, release_memory
 from picmill.llm.texts import ALPHANUMERIC, Texts, Words, chain, count_distinct, mix, offsets_of, ranges
 from picmill.runtime import checkpoint
 
@@ -258,29 +258,32 @@ def _estimate(sample: DataFrame, stems: pd.Index, shares: dict[str, float], limi
 
 def _collect_model(stems: pd.Index, tokens: DataFrame, bigrams: DataFrame, limit: int) -> ToxicityModel:
     """The probability tables of the most frequent tokens and bigrams, from their masses."""
+    release_memory()
     totals = list(tokens.agg(*(F.sum(f"full_{name}") for name in CLASSES)).first())
 
-    def per_class(table: pa.Table, kind: str) -> np.ndarray:
-        """The columns of a kind as a matrix, with a last row of zeros."""
-        return np.column_stack([np.append(table[f"{kind}_{name}"].to_numpy(), 0) for name in CLASSES])
+    def collect(df: DataFrame, keys: list[str], kinds: list[str]) -> list[np.ndarray]:
+        """The keys, and for each kind a matrix with one column per class and a last row of zeros."""
+        masses = (F.col(f"{kind}_{name}").cast("float") for kind in kinds for name in CLASSES)
+        table = df.select(*keys, *masses).toArrow()
+        matrices = [np.zeros((len(table) + 1, len(CLASSES)), np.float32) for _ in kinds]
+        for kind, matrix in zip(kinds, matrices):
+            for name, column in zip(CLASSES, matrix.T):
+                column[:-1] = table[f"{kind}_{name}"]
+        return [*(table[key].to_numpy().view(np.uint64) for key in keys), *matrices]
 
-    kept = [f"kept_{name}" for name in CLASSES]
-    known = most_frequent(tokens, "uses", limit)
-    known = known.select("token", *kept, *(f"after_{name}" for name in CLASSES)).toArrow()
-    index = pd.Index(known["token"].to_numpy().view(np.uint64))
-    unigram = per_class(known, "kept") / totals
-    unigram += (1 - unigram.sum(axis=0)) / len(unigram)
+    known, unigram, after = collect(most_frequent(tokens, "uses", limit), ["token"], ["kept", "after"])
+    unigram /= totals
+    unigram += (1 - unigram.sum(axis=0, dtype=np.float64)) / len(unigram)
 
     pairs = most_frequent(bigrams.where("shared > 1"), "shared", limit)
-    pairs = pairs.select("previous", "token", *kept).toArrow()
-    previous, following = (pairs[name].to_numpy().view(np.uint64) for name in ("previous", "token"))
-    histories = np.append(index.get_indexer(previous), -1)
-    seen = per_class(known, "after")[histories]
-    direct = np.divide(per_class(pairs, "kept"), seen, out=np.zeros_like(seen), where=seen > 0)
-    backoff = np.ones_like(unigram)
-    np.subtract.at(backoff, histories, direct)
-    unigram, backoff, direct = (table.astype(np.float32) for table in (unigram, backoff, direct))
-    return ToxicityModel(stems, index, unigram, backoff, pd.Index(chain(previous, following)), direct)
+    previous, following, direct = collect(pairs, ["previous", "token"], ["kept"])
+    release_memory()
+    histories = np.append(pd.Index(known).get_indexer(previous), -1)
+    direct /= np.where(after > 0, after, np.inf)[histories]
+    taken = np.column_stack([np.bincount(histories % len(after), mass, len(after)) for mass in direct.T])
+    backoff = np.maximum(1 - taken, np.finfo(np.float32).eps, dtype=np.float32)
+    keys = pd.Index(chain(previous, following))
+    return ToxicityModel(stems, pd.Index(known), unigram, backoff, keys, direct)
 
 
 def _best_threshold(ratios: np.ndarray, labels: np.ndarray) -> float:
