@@ -2,6 +2,7 @@
 
 import functools
 import itertools
+import json
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -16,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from picmill.llm.frames import Columns, annotate
-from picmill.llm.texts import Texts, Words, balanced_slices
+from picmill.llm.texts import NON_SPACE, Texts, Words, balanced_slices
 
 # Texts are cut into parts this many bytes at a time, and the tokenizer gets smaller batches still.
 _STEP_BYTES = 2**22
@@ -25,7 +26,7 @@ _ENCODE_BYTES = 2**16
 _MEMO_PARTS, _MEMO_PART_BYTES = 2**19, 48
 
 # Made-up text with the constructions on which tokenizers differ, to try whether cuts change tokens.
-_PROBE = "It's  a test, 12 345 of the <|endoftext|> x <s> naïve   words .\n  New\tline ( ) 中 文  "
+_PROBE = "It's  a test, 12 345 of the <|endoftext|> x <s> naïve   words .\n  New\tline\n( ) 中 文  "
 
 
 @dataclass
@@ -60,29 +61,35 @@ class Tokenizer:
         return lambda texts: [row.ids for row in model.encode_batch_fast(texts, add_special_tokens=False)]
 
     @functools.cached_property
-    def can_split(self) -> bool:
-        """Whether the tokenizer itself splits at the boundaries that ``_safe_cuts`` finds."""
-        probe = Texts.of(pa.array([_PROBE]))
-        bounds = (pair for parts in self._parts(probe, _safe_cuts) for pair in zip(parts.starts, parts.ends))
-        pieces = [probe.data[start:end].tobytes().decode() for start, end in bounds]
-        return list(itertools.chain(*self.encode(pieces))) == self.encode([_PROBE])[0]
+    def cut_bytes(self) -> bytes:
+        """The characters before which the tokenizer itself splits; empty if any cut changes tokens."""
+        added = [] if self.is_sentencepiece else json.loads(self.content)["added_tokens"]
+        text = _PROBE + "".join(f"a {token['content']} " for token in added)
+        probe = Texts.of(pa.array([text]))
+        for choice in (b" \n,.", b" \n", b" "):
+            bounds = (pair for parts in self._parts(probe, choice) for pair in zip(parts.starts, parts.ends))
+            pieces = [probe.data[start:end].tobytes().decode() for start, end in bounds]
+            if list(itertools.chain(*self.encode(pieces))) == self.encode([text])[0]:
+                return choice
+        return b""
 
     def lengths(self, texts: Texts) -> np.ndarray:
         """The number of tokens of each text. Parts that repeat, as most words do, are encoded once."""
         totals = np.zeros(len(texts))
-        for parts in self._parts(texts, _safe_cuts if self.can_split else _no_cuts):
+        for parts in self._parts(texts, self.cut_bytes):
             codes, distinct = parts.encode()
-            totals += np.bincount(parts.rows, self._part_lengths(distinct.to_pylist())[codes], len(texts))
+            lengths = self._part_lengths(distinct.to_numpy(zero_copy_only=False).tolist())
+            totals += np.bincount(parts.rows, lengths[codes], len(texts))
         return totals.astype(np.int64)
 
-    def _parts(self, texts: Texts, find_cuts: Callable[[Texts, int, int], np.ndarray]) -> Iterator[Words]:
+    def _parts(self, texts: Texts, cut_bytes: bytes) -> Iterator[Words]:
         """The parts of the texts, in batches of equal bytes however long a single text is."""
         # SentencePiece puts a space before each input, which stands in for the one at the cut.
         skipped = int(self.is_sentencepiece)
         start = 0
         for low in range(0, len(texts.data), _STEP_BYTES):
             high = min(low + _STEP_BYTES, len(texts.data))
-            cuts = find_cuts(texts, low, high)
+            cuts = _safe_cuts(texts, low, high, cut_bytes)
             text_ends = np.unique(texts.offsets[(texts.offsets > low) & (texts.offsets <= high)])
             places = np.searchsorted(cuts, text_ends)
             ends = np.insert(cuts, places, text_ends)
@@ -103,24 +110,25 @@ class Tokenizer:
         return lengths
 
 
-def _safe_cuts(texts: Texts, low: int, high: int) -> np.ndarray:
-    """The spaces from ``low`` to ``high`` that follow a visible character and do not end a text."""
-    spaces = np.flatnonzero(texts.data[low:high] == ord(" ")) + low
-    last, lead = (texts.data.take(spaces - back, mode="clip") for back in (1, 2))
-    # Printable ASCII, or two bytes for a character from U+00C0 to U+07FF, where no white space lies.
-    spaces = spaces[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]
-    return spaces[~np.isin(spaces, np.append(texts.offsets, texts.offsets - 1), kind="table")]
-
+def _safe_cuts(texts: Texts, low: int, high: int, cut_bytes: bytes) -> np.ndarray:
+    """The ``cut_bytes`` from ``low`` to ``high`` that lie inside a text and end a word.
 
-def _no_cuts(texts: Texts, low: int, high: int) -> np.ndarray:
-    return np.zeros(0, np.int64)
+    White space ends a word after any visible character, punctuation only after an ASCII letter.
+    """
+    cuts = np.flatnonzero(np.isin(np.arange(256), list(cut_bytes))[texts.data[low:high]]) + low
+    own, last, lead = (texts.data.take(cuts - back, mode="clip") for back in range(3))
+    # Printable ASCII, or two bytes for a character from U+00C0 to U+07FF, where no white space lies.
+    after_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    after_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+    cuts = cuts[np.where(NON_SPACE[own], after_letter, after_visible)]
+    return cuts[~np.isin(cuts, np.append(texts.offsets, texts.offsets - 1), kind="table")]
 
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``n_bytes`` (UTF-8) and ``n_tokens`` of every whole ``text``, without shuffling.
 
     No begin or end token is added, and special strings inside a text count as the library counts
-    them by default. Texts are split before spaces at which the tokenizer would split anyway, and the
+    them by default. Texts are split at word ends where the tokenizer would split anyway, and the
     parts are encoded in batches of equal bytes, so a very long text needs no more memory than many
     short ones. A tokenizer whose tokens change under such cuts gets whole texts instead.
 

@@ -16,7 +16,7 @@ from tests.support.compare import physical_plan, read_rows
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\x1c", "\x00", *map(chr, (0x85, 0xA0, 0x301, 0x2003, 0x2581))]
-FRAGMENTS += ["the", "A", "'s", "'", "12", ".", "é", "中", "😀", "<|endoftext|>", "<s>"]
+FRAGMENTS += ["the", "A", "'s", "'", "12", ".", ",", "é", "中", "😀", "<|endoftext|>", "<s>"]
 
 
 @functools.cache
@@ -41,13 +41,13 @@ def test_cuts_never_change_a_count(name, texts, step):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(token_counts, "_STEP_BYTES", step)
         found = tokenizer.lengths(Texts.of(pa.array(texts, pa.string())))
-    assert tokenizer.can_split and found.tolist() == list(map(count, texts))
+    assert tokenizer.cut_bytes and found.tolist() == list(map(count, texts))
 
 
 def test_a_tokenizer_that_cuts_would_change_gets_whole_texts():
     settings = json.loads(both(FILES[0])[0].content) | {"normalizer": {"type": "Prepend", "prepend": "#"}}
     tokenizer = Tokenizer(json.dumps(settings).encode(), is_sentencepiece=False)
-    assert not tokenizer.can_split
+    assert not tokenizer.cut_bytes
     assert tokenizer.lengths(Texts.of(pa.array(["one two three"]))).tolist() == [4]
 
 
