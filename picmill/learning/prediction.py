@@ -31,7 +31,6 @@ _LINEAR_TERMS = {
 }
 _COMMUNITY_RATES = struct(subreddit=STRING, community_rate=DOUBLE)
 _MIN_COMMUNITY_IMAGES = 20
-_ROC_STEPS = 100_000
 
 
 @dataclass(frozen=True)
@@ -159,13 +158,18 @@ def fit_boosted(training: DataFrame, summary: Row, trees: int = 12, seed: int =
 def roc_areas(scored: DataFrame, by: str) -> dict[str, float | None]:
     """For each value of ``by``, the area under the ROC curve of ``probability`` against ``viral``.
 
-    Probabilities are counted in a fixed number of steps, so no task ranks all images.
+    The area is exact: the share of pairs of a viral and another image in which the viral one has
+    the higher probability, a tie counting half. It is null without both outcomes. Each task ranks
+    one slice of the distinct probabilities, and the slices' totals settle the pairs between slices.
     """
-    step = F.floor(F.col("probability") * _ROC_STEPS).alias("step")
-    hits, misses = F.col("hits"), F.col("misses")
-    counts = scored.groupBy(by, step).agg(
+    hits, misses = F.col("hits").cast("double"), F.col("misses")
+    counts = scored.groupBy(by, "probability").agg(
         F.count_if("viral").alias("hits"), F.count_if(~F.col("viral")).alias("misses")
     )
-    beaten = F.sum(misses).over(Window.partitionBy(by).orderBy("step")) - misses / 2
-    area = F.try_divide(F.sum(hits * F.col("beaten")), F.sum(hits).cast("double") * F.sum(misses))
-    return dict(counts.withColumn("beaten", beaten).groupBy(by).agg(area).collect())
+    sliced = counts.repartitionByRange(by, "probability").withColumn("slice", F.spark_partition_id())
+    in_slice = F.sum(misses).over(Window.partitionBy(by, "slice").orderBy("probability")) - misses / 2
+    totals = (F.sum(name).alias(name) for name in ("hits", "misses", "wins"))
+    slices = sliced.withColumn("wins", hits * in_slice).groupBy(by, "slice").agg(*totals)
+    in_lower_slices = F.sum(misses).over(Window.partitionBy(by).orderBy("slice")) - misses
+    slices = slices.withColumn("wins", F.col("wins") + hits * in_lower_slices)
+    return dict(slices.groupBy(by).agg(F.try_divide(F.sum("wins"), F.sum(hits) * F.sum(misses))).collect())

@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from picmill.learning.prediction import ViralityModel, fit_boosted, fit_logistic
+from picmill.learning.prediction import ViralityModel, fit_boosted, fit_logistic, roc_areas
 from picmill.operators import sentiment
 from picmill.operators.virality import FEATURES, image_features
 from picmill.plans.virality import compare_feature_sets_job, train_job
 from picmill.queries import dataset, virality
 from picmill.queries.virality import CUTOFF, IMAGE_FEATURES_SQL
+from picmill.runtime import session_settings
 from picmill.schema import SENTIMENT_LEXICON
 from tests.support.compare import assert_same_rows, read_rows, rows_of, run_sql
 from tests.support.pictures import write_tree
@@ -48,7 +49,7 @@ def test_a_model_predicts_later_images_and_survives_saving(spark, datasets, tmp_
     area = checked_area(rows, folder)
     assert area >= least_area
     assert abs(np.mean([row["probability"] - row["viral"] for row in rows])) <= 0.06
-    assert result.facts["held_out_roc_area"] == pytest.approx(area, abs=1e-3)
+    assert result.facts["held_out_roc_area"] == pytest.approx(area, abs=1e-12)
     assert set(FEATURES) <= set(result.facts["weights"]) and result.facts["weights"]["brightness"] > 0
 
     model = ViralityModel.load(spark, str(tmp_path))
@@ -66,7 +67,20 @@ def test_feature_sets(spark, datasets):
     for name, least_area in {"visual": 0.65, "text": 0.55, "both": 0.69}.items():
         area = checked_area([row for row in rows if row["feature_set"] == name], folder)
         assert area >= least_area
-        assert result.facts["held_out_roc_areas"][name] == pytest.approx(area, abs=1e-3)
+        assert result.facts["held_out_roc_areas"][name] == pytest.approx(area, abs=1e-12)
+
+
+def test_the_roc_area_is_exact_for_close_and_tied_probabilities_in_many_slices(spark):
+    random = np.random.default_rng(0)
+    steps = random.integers(0, 60, 400)
+    outcomes, probabilities = (random.random(400) < steps / 60).tolist(), (0.5 + steps * 1e-12).tolist()
+    rows = [("close", *row) for row in zip(outcomes, probabilities)]
+    rows += [("tied", True, 0.3), ("tied", False, 0.3), ("all viral", True, 0.9)]
+    scored = spark.createDataFrame(rows, "model string, viral boolean, probability double")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        areas = roc_areas(scored, "model")
+    exact = pytest.approx(roc_area(outcomes, probabilities), abs=1e-12)
+    assert areas == {"close": exact, "tied": 0.5, "all viral": None}
 
 
 def test_held_out_outcomes_do_not_influence_the_fit(spark, datasets, tmp_path):
