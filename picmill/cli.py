@@ -99,7 +99,7 @@ def union_metadata(spark: SparkSession, folder: str, target: str, kind: str | No
 @command
 def spot_check(spark: SparkSession, models: ModelChoice, images: str, size: int = 5, seed: int = 42):
     """Show the recognised text of a few randomly chosen images."""
-    return {"sample": ocr.spot_check(catalog.read_images(spark, images), models.reader(), size, seed)}
+    return {"sample": ocr.spot_check(catalog.sample_images(spark, images, size, seed), models.reader())}
 
 
 @command

@@ -1,12 +1,15 @@
 """Which files of a tree are images, where they belong, and how many there are."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from picmill.functions import paths
+from picmill.operators.sampling import preview, sample_rows
 from picmill.operators.skew import lookup
+from picmill.runtime import checkpoint
+from picmill.sources.fetch import fetch_files, fetch_packed, packed_place
 from picmill.sources.files import read_files, tree_root
 from picmill.storage import is_packed
 
@@ -47,6 +50,24 @@ def read_images(spark: SparkSession, location: str, any_case: bool = False) -> D
     return scan_images(read_files(spark, location), root, any_case)
 
 
+def first_images(spark: SparkSession, location: str, size: int) -> DataFrame:
+    """The first ``size`` rows of ``read_images`` in the order of their paths."""
+    return _read_chosen(spark, location, lambda listing: preview(listing, size, ["path"]))
+
+
+def sample_images(spark: SparkSession, location: str, size: int, seed: int) -> DataFrame:
+    """A sample of ``size`` rows of ``read_images`` that depends only on ``seed`` and the paths."""
+    return _read_chosen(spark, location, lambda listing: sample_rows(listing, size, seed, ["path"]))
+
+
+def _read_chosen(spark: SparkSession, location: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """List the tree once, without moving any bytes, and then read the chosen images where they lie."""
+    listing = read_images(spark, location).drop("content")
+    if is_packed(location):
+        return fetch_packed(location, checkpoint(choose(listing.select(*listing.columns, packed_place()))))
+    return fetch_files(location, checkpoint(choose(listing)))
+
+
 def images_per_subreddit(files: DataFrame, root: str) -> DataFrame:
     """The images lying directly in each folder under ``root``, and one row with their total."""
     relative = paths.below("path", root)

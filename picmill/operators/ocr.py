@@ -7,7 +7,6 @@ from picmill.functions.text import has_text, join_tokens, strip
 from picmill.functions.values import share_where
 from picmill.models.base import Model
 from picmill.operators import pixels
-from picmill.operators.sampling import fetch_by_path, sample_rows
 from picmill.schema import VECTOR
 
 
@@ -67,9 +66,8 @@ def ocr_failure_rate(images: DataFrame, reader: Model) -> DataFrame:
     )
 
 
-def spot_check(images: DataFrame, reader: Model, size: int = 5, seed: int = 42) -> DataFrame:
-    """Path keys and tokens of a repeatable sample. The reader sees only the sampled images."""
-    sampled = fetch_by_path(images, sample_rows(images.select("path"), size, seed, ["path"]), size)
+def spot_check(sampled: DataFrame, reader: Model) -> DataFrame:
+    """Path keys and tokens of a few images, such as those of ``catalog.sample_images``."""
     return read_text(sampled, reader).select(
         "path",
         "subreddit",

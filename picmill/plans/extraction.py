@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from picmill import storage
 from picmill.models.base import Detection, Model, TextModels, VisualModels
 from picmill.operators import ocr, reports, text_features, visual
-from picmill.operators.catalog import corpus_size, read_images
+from picmill.operators.catalog import corpus_size, first_images, read_images
 from picmill.operators.records import pack_records
-from picmill.operators.sampling import fetch_by_path, preview
 from picmill.operators.visual import DEFAULT_CROP_ROOT
 from picmill.plans.final_tables import normalize_features_job, write_split_embeddings
 from picmill.plans.result import JobResult, finished, log
@@ -226,8 +225,7 @@ def trial_job(
     """Try the models on the first ``size`` images and write features and embeddings apart."""
     features, embeddings = f"{output}/features", f"{output}/embeddings"
     storage.require_apart(spark, [images], [features, embeddings])
-    tree = read_images(spark, images)
-    chosen = fetch_by_path(tree, preview(tree.select("path"), size, ["path"]), size)
+    chosen = first_images(spark, images, size)
     records = checkpoint(text_features.all_features(chosen, visual_models, text_models))
     if records.isEmpty():
         return finished("trial", records, rows=0)

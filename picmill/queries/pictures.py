@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from picmill.models.base import Detection
 from picmill.models.stand_ins import MarkDetector, MarkEmotions, MarkReader
-from picmill.operators import detections, ocr, visual
+from picmill.operators import catalog, detections, ocr, visual
 from picmill.operators.records import real_detections
 from picmill.plans.extraction import crop_job
 from picmill.queries import dataset
@@ -83,4 +83,5 @@ def ocr_failure_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ocr_spot_check_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recognised text and path keys of five sampled images, to look at before a full run."""
-    return ocr.spot_check(dataset.images(spark, sf_dir), MarkReader())
+    sampled = catalog.sample_images(spark, dataset.location(sf_dir, "image_files"), size=5, seed=42)
+    return ocr.spot_check(sampled, MarkReader())

@@ -16,6 +16,7 @@ from picmill.queries import (
     embeddings,
     extraction,
     metadata,
+    pictures,
     reports,
     samples,
     stages,
@@ -70,6 +71,15 @@ def test_listing_a_real_tree_opens_no_file(spark, tmp_path):
     assert scanned_columns(images.drop("content")) == {"path", "length", "modificationTime"}
 
 
+def test_chosen_images_of_a_real_tree_come_with_their_own_bytes(spark, tmp_path):
+    names = ["cats/a b.png", "cats/a%20b.png", "cats/c+d.png", "dogs/e.png"]
+    tree = write_tree(tmp_path, {name: name.encode() for name in names})
+    every = sorted(catalog.read_images(spark, tree).collect())
+    assert len(every) == len(names)
+    assert sorted(catalog.first_images(spark, tree, 3).collect()) == every[:3]
+    assert sorted(catalog.sample_images(spark, tree, 9, seed=1).collect()) == every
+
+
 def test_pictures_are_examined_once_and_never_shuffled(spark, datasets):
     images, models = dataset.images(spark, datasets["small"]), dataset.visual_models(spark, datasets["small"])
     plan = physical_plan(visual.visual_records(images, models).where("status = 'ok'"))
@@ -115,6 +125,8 @@ def test_no_job_shuffles_the_bytes_of_files(plans_at_scale, query):
         (metadata.metadata_match_report, "binary"),
         (metadata.ocr_metadata_job, "binary"),
         (metadata.consolidate_metadata_job, "string"),
+        (pictures.ocr_spot_check_job, "binary"),
+        (extraction.trial_extraction_job, "binary"),
     ],
 )
 def test_the_content_of_files_is_scanned_once(plans_at_scale, query, kind):
