@@ -33,9 +33,9 @@ def find_near_duplicates(
     pair right at the threshold with probability ``miss_rate``. ``component_id`` is the least id that
     links reach, and only that document is ``kept``.
 
-    Exact copies are compared once. Tasks compare blocks of about ``block_shingles`` shingles and
-    return spanning edges, never all pairs. A bucket of several blocks is first linked inside each
-    block; then whatever has not joined its largest component is compared with all the rest.
+    Exact copies and repeated rows are compared once. Tasks compare blocks of about ``block_shingles``
+    shingles and return spanning edges, never all pairs. A bucket of several blocks is first linked
+    inside each block; then whatever has not joined its largest component is compared with the rest.
 
     A text that is null or has no word has an empty set and links with nothing. A row with a null id
     is kept, with a null component. Rows that share an id are one document, linked by any of their
@@ -58,7 +58,9 @@ def find_near_duplicates(
     size = F.greatest("n_shingles", F.lit(block_shingles // _TEXTS_PER_BLOCK))
     members = checkpoint(_buckets(distinct.select(F.col("doc_id").alias("id"), size.alias("size"), "bands")))
     wanted = members.select(F.col("id").alias("doc_id"))
-    texts = checkpoint(possibly_among(corpus, wanted).join(wanted, "doc_id", "left_semi").toDF("id", "text"))
+    candidates = possibly_among(corpus, wanted).join(wanted, "doc_id", "left_semi")
+    # A block counts a repeated row once, so it must also receive it only once.
+    texts = checkpoint(candidates.distinct().toDF("id", "text"))
     compare = functools.partial(_link_tile, shingle_words=shingle_words, threshold=threshold)
 
     def verify(tiles: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from picmill.llm import queries
+from picmill.llm import near_dedup, queries
 from picmill.llm.minhash import CirculantMinHash
 from picmill.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from tests.llm import support
@@ -63,6 +63,21 @@ def test_odd_ids_and_very_long_texts(spark):
     support.assert_clashing_columns_kept(rows)
 
 
+def test_a_row_that_repeats_many_times_enters_its_tile_once(spark, monkeypatch):
+    link_tile = near_dedup._link_tile
+
+    def link_pair(tile, **options):
+        if len(tile) > 2:
+            raise MemoryError(f"A tile of two documents holds {len(tile)} rows.")
+        return link_tile(tile, **options)
+
+    monkeypatch.setattr(near_dedup, "_link_tile", link_pair)
+    text = support.prose(1, 60)
+    docs = support.corpus(spark, [(1, text)] * 500 + [(2, f"{text} more")])
+    found = [(row["doc_id"], row["component_id"]) for row in support.by_id(find_near_duplicates(docs))]
+    assert found == [(1, 1)] * 500 + [(2, 1)]
+
+
 def test_empty_table(spark):
     assert find_near_duplicates(support.corpus(spark, [])).collect() == []
 
