@@ -280,6 +280,9 @@ def _collect_model(stems: pd.Index, tokens: DataFrame, bigrams: DataFrame, limit
     release_memory()
     histories = np.append(pd.Index(known).get_indexer(previous), -1)
     direct /= np.where(after > 0, after, np.inf)[histories]
+    # A class that never saw a history shares the other's continuations. A new word after an insult
+    # would otherwise be likelier in ordinary text, and cancel the insult.
+    direct = np.where((after == 0)[histories], direct[:, ::-1], direct)
     taken = np.column_stack([np.bincount(histories % len(after), mass, len(after)) for mass in direct.T])
     backoff = np.maximum(1 - taken, np.finfo(np.float32).eps, dtype=np.float32)
     keys = pd.Index(chain(previous, following))
