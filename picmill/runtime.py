@@ -76,10 +76,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def save_scratch(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a table in the shared folder and read it back; Spark then knows its size."""
+    """Write ``df`` as a table in the shared folder and read it back; Spark then knows its size.
+
+    The table is removed when the application exits.
+    """
     location = fresh_folder(df.sparkSession, "scratch")
+    storage.make_temporary(df.sparkSession, location)
     with session_settings(df.sparkSession, _RELEASE_SHUFFLES):
-        df.write.parquet(location)
+        df.write.parquet(location, mode="append")
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 

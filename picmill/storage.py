@@ -74,6 +74,15 @@ def any_data_file(spark: SparkSession, table: str) -> str | None:
     return search(root)
 
 
+def make_temporary(spark: SparkSession, location: str) -> None:
+    """Make a new folder that is removed when the application exits; an existing one is refused."""
+    filesystem, path = _hadoop(spark, location)
+    if filesystem.exists(path):
+        raise FileExistsError(f"{location} exists already.")
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+
+
 def require_apart(
     spark: SparkSession, inputs: Iterable[str | None], outputs: Iterable[str]
 ) -> None:

@@ -1,11 +1,12 @@
 """Properties of physical plans that decide whether a query scales."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from picmill import runtime
+from picmill import runtime, storage
 from picmill.models.stand_ins import MarkReader
 from picmill.operators import catalog, ocr, posts, text_features, visual
 from picmill.queries import (
@@ -162,6 +163,18 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert runtime.fresh_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir") + "/test-")
 
 
+def test_a_scratch_table_goes_at_exit_and_a_folder_that_existed_stays(spark, tmp_path):
+    table = runtime.save_scratch(spark.range(3))
+    scratch = Path(table.inputFiles()[0].removeprefix("file://")).parent
+    with pytest.raises(FileExistsError):
+        storage.make_temporary(spark, str(tmp_path))
+    assert table.count() == 3 and scratch.exists()
+
+    # This is what Hadoop does when the application exits.
+    spark._jvm.org.apache.hadoop.fs.FileSystem.closeAll()
+    assert not scratch.exists() and scratch.parent.exists() and tmp_path.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
