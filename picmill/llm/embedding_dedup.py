@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 
 from picmill.arrays import from_matrix, to_matrix, unit_rows
 from picmill.learning.components import connected_components, least_connected
-from picmill.llm.frames import Columns, map_groups, spare_name
-from picmill.llm.texts import chain, mix
+from picmill.llm.frames import Columns, map_groups, possibly_among, spare_name
 from picmill.llm.tiles import TILE, cut_into_tiles
-from picmill.runtime import checkpoint, map_batches
+from picmill.runtime import checkpoint, map_batches, save_scratch
 
 _VECTORS_PER_BUCKET = 128
 _SKETCH_BITS = 256
 _FINGERPRINT = ["print_1", "print_2"]
+# What exact copies have in common. They make one point, which has the least of their ids.
+_IDENTITY = [*_FINGERPRINT, "space"]
+_POINT = ["id", *_IDENTITY]
+_HASHED = "id long, print_1 long, print_2 long, space long, patterns array<long>, sketch array<long>"
+_BUCKETS = "transform(patterns, (pattern, place) -> xxhash64(space, place, pattern))"
+_PLACE = ("id", "block", *TILE)
 
 
 def dedup_embeddings(
@@ -38,41 +43,26 @@ def dedup_embeddings(
     compared. Every link is verified in double precision; a pair right at the threshold is missed
     with probability ``miss_rate``, a closer one less often.
 
-    Exact copies are hashed once. Buckets first meet as 32-byte sketches, so a vector only travels
-    to those where it may have a partner. Tasks compare blocks of about ``block_size`` vectors and
-    return counts and spanning edges, never pairs.
+    Vectors are hashed where they are read, and exact copies become one point. Buckets first meet as
+    32-byte sketches, so a vector is only shuffled if it may have a partner. Tasks compare blocks of
+    about ``block_size`` vectors and return counts and spanning edges, never pairs.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or holds a null
     or non-finite value. A row with a null id is kept, with a null component. Rows that share an id
-    all get the result of their greatest usable vector. A cosine equal to the threshold links. Other
-    columns pass through, and an empty table gives an empty result.
+    all get the result of one of their usable vectors, chosen by hash. A cosine equal to the
+    threshold links. Other columns pass through, and an empty table gives an empty result.
     """
     if not 0 < threshold < 1 or not 0 < miss_rate < 1:
         raise ValueError("The threshold and the miss rate must lie between 0 and 1.")
-    usable = checkpoint(_usable(vectors))
-    distinct = checkpoint(
-        usable.groupBy(*_FINGERPRINT, "space").agg(
-            F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
-        )
-    )
+    usable = _usable(vectors)
+    greatest = F.max(F.struct(*_IDENTITY)).alias("identity")
+    identities = checkpoint(usable.groupBy("id").agg(greatest).select("id", "identity.*"))
+    copies = identities.groupBy(_IDENTITY)
+    distinct = checkpoint(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     largest = distinct.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     tables = SignTables.sized_for(largest, threshold, miss_rate, seed)
-    points = distinct.select("id", "space", "copies", "vector")
-    hashed_schema = f"{points.schema.toDDL()}, buckets array<long>, sketch array<long>"
-    points = checkpoint(map_batches(points, tables.add_hashes, hashed_schema))
-    points = checkpoint(points.join(_cliques(points, threshold, block_size), "id", "left"))
-
-    members = points.select(F.explode("buckets").alias("bucket"), "id", F.lit(1).alias("size"), "clan")
-    tiles = cut_into_tiles(members, block_size)
-    screen = functools.partial(_screen_tile, max_flips=tables.max_flips)
-    sketched = tiles.join(points.select("id", "clan", "sketch"), "id")
-    promising = map_groups(sketched, TILE, screen, tiles.schema.toDDL())
-    tiles = promising.join(points.drop("space", "sketch"), "id")
-    compare = functools.partial(_link_tile, threshold=threshold)
-    in_tiles = map_groups(tiles, TILE, compare, "id long, links long, root long")
-    clans = points.groupBy("clan").agg(F.sum("copies").alias("size"), F.min("id").alias("root"))
-    in_clans = points.join(checkpoint(clans), "clan").selectExpr("id", "size - copies AS links", "root")
-    found = checkpoint(in_tiles.union(in_clans))
+    points = checkpoint(_one_row_each(map_batches(usable, tables.hash_batches, _HASHED), distinct))
+    found = _links(points, usable, threshold, tables.max_flips, block_size)
 
     components = connected_components(found.selectExpr("id AS node", "root AS other"))
     verdicts = (
@@ -82,9 +72,10 @@ def dedup_embeddings(
         .withColumn("links", F.expr("copies - 1 + coalesce(links, 0)"))
         .withColumn("component", F.coalesce("component", "id"))
     )
+    linked = checkpoint(verdicts.where("links > 0").drop("id", "copies"))
     name = spare_name(vectors, "verdict")
     verdict = F.struct("links", "component").alias(name)
-    by_id = usable.join(checkpoint(verdicts), _FINGERPRINT).select("vec_id", verdict)
+    by_id = checkpoint(identities.join(linked, _FINGERPRINT).select(F.col("id").alias("vec_id"), verdict))
     component = F.coalesce(F.col(name)["component"], F.col("vec_id").cast("long"))
     added = {
         "n_links": F.coalesce(F.col(name)["links"], F.lit(0)),
@@ -128,62 +119,105 @@ class SignTables:
         sketches = np.packbits(signs[:, :_SKETCH_BITS], axis=1).view(np.uint64)
         return by_table @ (1 << np.arange(self.bits, dtype=np.uint64)), sketches
 
-    def add_hashes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add the ``sketch``, and ``buckets``: a hash of each table, the ``space`` and the pattern."""
+    def hash_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace each ``vector`` by its sign ``patterns``, one per table, and its ``sketch``."""
         for batch in batches:
             lengths = batch["vector"].value_lengths().to_numpy()
-            codes = np.zeros((len(batch), self.tables), np.uint64)
+            patterns = np.zeros((len(batch), self.tables), np.uint64)
             sketches = np.zeros((len(batch), _SKETCH_BITS // 64), np.uint64)
             for rows in (lengths == length for length in np.unique(lengths)):
-                codes[rows], sketches[rows] = self.hashes(to_matrix(batch["vector"].filter(rows)))
-            spaces = batch["space"].to_numpy().view(np.uint64)[:, None]
-            buckets = mix(chain(spaces, np.arange(self.tables, dtype=np.uint64))) ^ codes
-            for name, values in (("buckets", buckets), ("sketch", sketches)):
-                batch = batch.append_column(name, from_matrix(values.view(np.int64)))
-            yield batch
+                patterns[rows], sketches[rows] = self.hashes(to_matrix(batch["vector"].filter(rows)))
+            hashed = batch.select(_POINT)
+            for name, values in (("patterns", patterns), ("sketch", sketches)):
+                hashed = hashed.append_column(name, from_matrix(values.view(np.int64)))
+            yield hashed
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """One vector per id that can link, with a fingerprint and the ``space`` in which it is compared."""
+    """The vectors that can link, with a fingerprint and the ``space`` in which they are compared."""
     finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
-    rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding").where(
-        f"vec_id IS NOT NULL AND label IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)"
+    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), "label", "embedding").where(
+        f"id IS NOT NULL AND label IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)"
     )
-    single = rows.groupBy("vec_id").agg(F.max(F.struct("embedding", "label")).alias("row"))
-    return single.selectExpr(
-        "vec_id",
-        "row.embedding AS vector",
-        "xxhash64(row.label, size(row.embedding)) AS space",
-        *(f"xxhash64('{name}', row) AS {name}" for name in _FINGERPRINT),
+    return rows.selectExpr(
+        "id",
+        "embedding AS vector",
+        "xxhash64(label, size(embedding)) AS space",
+        *(f"xxhash64('{name}', embedding, label) AS {name}" for name in _FINGERPRINT),
     )
 
 
+def _one_row_each(rows: DataFrame, points: DataFrame) -> DataFrame:
+    """Join ``points`` to their own row among ``rows``, however often that is repeated."""
+    return rows.dropDuplicates(_POINT).join(points, _POINT)
+
+
+def _with_vectors(wanted: DataFrame, points: DataFrame, usable: DataFrame) -> DataFrame:
+    """Add to each ``id`` its point, its ``buckets`` and its ``vector``, which is read again."""
+    fetched = _one_row_each(possibly_among(usable, wanted, "id"), points)
+    slim = fetched.withColumn("buckets", F.expr(_BUCKETS)).drop(*_IDENTITY, "patterns", "sketch")
+    return wanted.join(slim, "id")
+
+
+def _members(points: DataFrame, *columns: str) -> DataFrame:
+    """``bucket``, ``id`` and ``columns`` for every point in every table."""
+    return points.selectExpr(f"explode({_BUCKETS}) AS bucket", "id", *columns)
+
+
+def _links(
+    points: DataFrame, usable: DataFrame, threshold: float, max_flips: int, block_size: int
+) -> DataFrame:
+    """Rows that give an ``id`` some of its ``links`` and a ``root`` that those connect it to."""
+    # As a table, the crowded buckets have a known size, and Spark broadcasts them if they are few.
+    crowds = save_scratch(_members(points).groupBy("bucket").count().where(F.col("count") > block_size))
+    points = _with_clans(points, crowds, usable, threshold)
+    screen = functools.partial(_screen_tile, max_flips=max_flips)
+    places = ", ".join(f"{name} long" for name in _PLACE)
+    promising = checkpoint(map_groups(_sketched_tiles(points, crowds, block_size), TILE, screen, places))
+
+    compare = functools.partial(_link_tile, threshold=threshold)
+    tiles = _with_vectors(promising, points, usable)
+    in_tiles = map_groups(tiles, TILE, compare, "id long, links long, root long")
+    clans = points.groupBy("clan").agg(F.sum("copies").alias("size"), F.min("id").alias("root"))
+    in_clans = points.join(checkpoint(clans), "clan").selectExpr("id", "size - copies AS links", "root")
+    return checkpoint(in_tiles.union(in_clans))
+
+
+def _sketched_tiles(points: DataFrame, crowds: DataFrame, block_size: int) -> DataFrame:
+    """``_PLACE``, ``clan`` and ``sketch`` of all members. A bucket that is not crowded is one tile."""
+    only_block = dict.fromkeys(("block", *TILE[1:]), F.lit(0).cast("long"))
+    whole = _members(points, "clan", "sketch").join(crowds, "bucket", "left_anti").withColumns(only_block)
+    if crowds.isEmpty():
+        return whole
+    crowded = _members(points, "clan", "1 AS size").join(crowds, "bucket", "left_semi")
+    cut = cut_into_tiles(crowded, block_size).join(points.select("id", "clan", "sketch"), "id")
+    return whole.unionByName(cut)
+
+
 def _directions(matrix: np.ndarray) -> np.ndarray:
     """Rows at unit length, scaled first so that no square overflows."""
     return unit_rows(matrix / np.abs(matrix).max(axis=1, keepdims=True))
 
 
-def _cliques(points: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """``id`` and ``clan`` of the vectors that lie close to the centre of a crowded bucket.
+def _with_clans(points: DataFrame, crowds: DataFrame, usable: DataFrame, threshold: float) -> DataFrame:
+    """Add ``clan``: the crowded bucket whose centre a point lies close to, if there is one.
 
     Vectors within half the linking angle of one centre are all linked with each other, by the
     triangle inequality, so a huge group of near copies is counted without comparing its pairs.
     """
-    members = points.select("id", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").count().where(F.col("count") > block_size)
-    crowds = checkpoint(sizes.select("bucket", F.struct("count", "bucket").alias("crowd")))
     if crowds.isEmpty():
-        return points.select("id", F.col("id").alias("clan")).limit(0)
+        return points.withColumn("clan", F.lit(None).cast("long"))
 
     # A group fills different buckets in every table; all of them defer to the fullest.
-    crowded = checkpoint(members.join(crowds, "bucket"))
+    ranked = crowds.select("bucket", F.struct("count", "bucket").alias("crowd"))
+    crowded = checkpoint(_members(points).join(ranked, "bucket"))
     fullest = F.max("crowd").alias("crowd")
     seen = crowded.drop("crowd").join(crowded.groupBy("id").agg(fullest), "id")
     deferred = crowded.drop("crowd").join(checkpoint(seen.groupBy("bucket").agg(fullest)), "bucket")
-    chosen = deferred.groupBy("id").agg(F.max("crowd")["bucket"].alias("clan"))
+    chosen = checkpoint(deferred.groupBy("id").agg(F.max("crowd")["bucket"].alias("clan")))
     length = "aggregate(vector, 0D, (length, x) -> hypot(length, x))"
     candidates = checkpoint(
-        points.join(chosen, "id").selectExpr(
+        _with_vectors(chosen, points, usable).selectExpr(
             "id", "clan", "vector", f"{length} AS length", "array_contains(buckets, clan) AS is_inside"
         )
     )
@@ -195,7 +229,8 @@ def _cliques(points: DataFrame, threshold: float, block_size: int) -> DataFrame:
     product = F.expr("aggregate(zip_with(vector, centre, (x, y) -> x / length * y), 0D, (a, b) -> a + b)")
     # The margin leaves vectors on the rim, where rounding could decide, to the exact comparison.
     close = F.try_divide(product, F.col("scale")) >= math.cos(math.acos(threshold) / 2) + 1e-9
-    return candidates.join(checkpoint(centres), "clan").where(close).select("id", "clan")
+    clans = candidates.join(checkpoint(centres), "clan").where(close).select("id", "clan")
+    return checkpoint(points.join(clans, "id", "left"))
 
 
 def _pairs(tile: pa.Table, test: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -210,6 +245,8 @@ def _pairs(tile: pa.Table, test: Callable[[np.ndarray, np.ndarray], np.ndarray])
 
 def _screen_tile(tile: pa.Table, max_flips: int) -> Columns:
     """The rows of a tile whose sketch is close to that of a partner."""
+    if len(tile) == 1:
+        return dict.fromkeys(_PLACE, np.zeros(0, np.int64))
     words = to_matrix(tile["sketch"], np.int64).view(np.uint64).T
 
     def are_close(lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
@@ -217,7 +254,7 @@ def _screen_tile(tile: pa.Table, max_flips: int) -> Columns:
         return sum(flips) <= max_flips
 
     rows = np.unique(_pairs(tile, are_close))
-    return {name: tile[name].to_numpy()[rows] for name in ("id", "block", *TILE)}
+    return {name: tile[name].to_numpy()[rows] for name in _PLACE}
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> Columns:

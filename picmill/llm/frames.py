@@ -82,14 +82,14 @@ def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     return docs.join(findings, same, "left").drop(doc_id, text_hash)
 
 
-def possibly_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is in ``wanted``, and a few others, without shuffling ``docs``.
+def possibly_among(docs: DataFrame, wanted: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows whose integer ``key`` is in ``wanted``, and a few others, without shuffling ``docs``.
 
     This spares a join the texts that it would not match. The ids are hashed into a bitmap of 8 MiB,
     which is all that is broadcast; the more ids there are, the more other rows pass.
     """
     word, bits = spare_name(docs, "word"), spare_name(docs, "bits")
-    position = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), _FILTER_BITS)
+    position = F.pmod(F.xxhash64(F.col(key).cast("long")), _FILTER_BITS)
     own_word = F.shiftright(position, 6)
     own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), (position % 64).cast("int"))
     bitmap = wanted.groupBy(own_word.alias(word)).agg(F.bit_or(own_bit).alias(bits))

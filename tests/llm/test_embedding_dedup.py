@@ -53,6 +53,12 @@ def test_odd_rows(spark):
     support.assert_clashing_columns_kept(support.by_id(result, "vec_id"))
 
 
+def test_different_vectors_of_one_id_count_as_one(spark):
+    rows = [(1, 0, [1.0, 0.0]), (1, 0, [1.0, 0.01]), (1, 0, None), (2, 0, [1.0, 0.02]), (3, 1, [1.0, 0.0])]
+    found = verdicts(dedup_embeddings(spark.createDataFrame(rows, SCHEMA)))
+    assert found == [(1, 1, 1, True)] * 3 + [(2, 1, 1, False), (3, 0, 3, True)]
+
+
 def test_empty_table(spark):
     assert dedup_embeddings(spark.createDataFrame([], SCHEMA)).count() == 0
 
