@@ -5,20 +5,28 @@ over the tiles only counts neighbours; a second reduces each tile's links betwee
 spanning forest, whose connected components are the clusters.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from picmill.arrays import to_matrix
-from picmill.learning.components import connected_components, least_connected
-from picmill.learning.neighbors import assign_cells, meet_in_cells
+from picmill.learning.components import EDGES_PER_STEP, connected_components, least_connected, stars
+from picmill.learning.neighbors import Tiles, assign_cells, in_runs, meet_in_cells
 from picmill.learning.points import Collapsed
+from picmill.operators.side_tables import save_side_table
 from picmill.operators.skew import lookup
 from picmill.runtime import checkpoint
 from picmill.schema import BOOLEAN, LONG, struct
 
 
+def _links(nodes: np.ndarray, others: np.ndarray, is_core: bool) -> pa.Table:
+    links = pa.table({"node": nodes, "other": others, "is_core": np.full(len(nodes), is_core)})
+    return links.filter(pa.array(nodes != others))
+
+
 def density_clusters(
     images: DataFrame,
     min_cosine: float = 0.75,
@@ -32,34 +40,51 @@ def density_clusters(
     null name. Some neighbours may be missed, but none is invented.
     """
 
-    def cosines(visitors: pa.Table, residents: pa.Table) -> np.ndarray:
-        return to_matrix(visitors["vector"]) @ to_matrix(residents["vector"]).T
+    def cosines(vectors: np.ndarray, residents: pa.RecordBatch) -> np.ndarray:
+        return vectors @ to_matrix(residents["vector"]).T
 
-    def count(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        near = (cosines(visitors, residents) >= min_cosine) @ residents["weight"].to_numpy()
-        return pa.table({"id": visitors["id"], "near": near})
+    def count(visitors: pa.Table, tiles: Tiles) -> Iterator[pa.Table]:
+        vectors, near = to_matrix(visitors["vector"]), np.zeros(len(visitors), np.int64)
+        for rows, residents in tiles:
+            # Further neighbours change nothing for a point that is core already.
+            rows = rows[near[rows] <= min_neighbors]
+            near[rows] += (cosines(vectors[rows], residents) >= min_cosine) @ residents["weight"].to_numpy()
+        # Every point has counted itself once.
+        yield visitors.append_column("is_core", pa.array(near > min_neighbors))
 
-    def link(visitors: pa.Table, cores: pa.Table) -> pa.Table:
-        scores = cosines(visitors, cores)
-        is_near, is_core = scores >= min_cosine, visitors["is_core"].to_numpy()
-        ids = np.concatenate([cores["id"].to_numpy(), visitors["id"].to_numpy()])
-        rows, columns = np.nonzero(is_near & is_core[:, None])
-        others = ids[least_connected(len(ids), rows + len(cores), columns)]
-        border = np.flatnonzero(~is_core & is_near.any(axis=1))
-        others[border + len(cores)] = ids[scores[border].argmax(axis=1)]
-        links = {"node": ids, "other": others, "is_core": np.append([True] * len(cores), is_core)}
-        return pa.table(links).filter(pa.array(ids != others))
+    def link(visitors: pa.Table, tiles: Tiles) -> Iterator[pa.Table]:
+        vectors = to_matrix(visitors["vector"])
+        own_ids, is_core = visitors["id"].to_numpy(), visitors["is_core"].to_numpy()
+        forests, held = [], 0
+        for rows, residents in tiles:
+            cores = residents.filter(residents["is_core"])
+            if not len(cores):
+                continue
+            scores = cosines(vectors[rows], cores)
+            is_near = scores >= min_cosine
+            ids = np.concatenate([cores["id"].to_numpy(), own_ids[rows]])
+            border = np.flatnonzero(~is_core[rows] & is_near.any(axis=1))
+            if len(border):
+                yield _links(ids[border + len(cores)], ids[scores[border].argmax(axis=1)], is_core=False)
+            left, right = np.nonzero(is_near & is_core[rows, None])
+            others = ids[least_connected(len(ids), left + len(cores), right)]
+            forests.append(np.stack([ids, others])[:, ids != others])
+            held += forests[-1].shape[1]
+            if held > EDGES_PER_STEP:
+                yield _links(*stars(*np.hstack(forests)), is_core=True)
+                forests, held = [], 0
+        if held:
+            yield _links(*stars(*np.hstack(forests)), is_core=True)
 
     collapsed = Collapsed(images, within=["subreddit"])
     points = collapsed.points.withColumnRenamed("subreddit", "group")
     points = assign_cells(points, 2 * min_neighbors, recall, min_cosine)
-    counts = meet_in_cells(points, points, count, struct(id=LONG, near=LONG))
-    # Every point has counted itself once.
-    flags = counts.groupBy("id").agg((F.sum("near") > min_neighbors).alias("is_core"))
-    points = checkpoint(points.join(flags, "id"))
+    flag_schema = struct(**{field.name: field.dataType for field in points.schema}, is_core=BOOLEAN)
+    points = save_side_table(meet_in_cells(points, ["vector", "weight"], count, flag_schema))
 
     link_schema = struct(node=LONG, other=LONG, is_core=BOOLEAN)
-    links = checkpoint(meet_in_cells(points, points.where("is_core"), link, link_schema))
+    visitors = in_runs(points, points.count()).select("id", "vector", "cells", "is_core")
+    links = checkpoint(meet_in_cells(visitors, ["id", "vector", "is_core"], link, link_schema))
     hosts = links.where(~F.col("is_core")).groupBy(F.col("node").alias("id"))
     hosted = points.join(hosts.agg(F.min("other").alias("host")), "id", "left").select(
         "fingerprint", "least_path", "is_core", F.coalesce("host", "id").alias("node")
