@@ -127,5 +127,13 @@ def test_the_share_of_pairs_that_are_scored_falls_as_the_points_grow(spark):
     assert shares[0] < 0.3 and shares[1] < 0.05
 
 
+def test_similar_images_emit_no_row_per_visited_cell(spark):
+    matrix, _ = blobs([300], 50.0)
+    paths, images = as_images(spark, matrix)
+    result = neighbors.similar_images(images)
+    assert "explode(cells" not in physical_plan(result)
+    assert neighbor_hit_rate(result, paths, matrix) >= 0.9
+
+
 def test_a_lone_image_has_no_neighbours(spark):
     assert neighbors.similar_images(as_images(spark, np.eye(1, 4))[1]).isEmpty()
