@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from picmill.learning import neighbors
+from picmill.learning import density, neighbors
 from picmill.learning.components import connected_components
 from picmill.learning.density import density_clusters
 from picmill.learning.hierarchy import hierarchical_clusters
@@ -13,8 +13,8 @@ from picmill.learning.themes import cluster_themes
 from picmill.plans.clusters import multimodal_clusters_job, themes_job
 from picmill.queries import dataset, embeddings
 from picmill.queries.shared_sql import VALID_EMBEDDING
-from picmill.runtime import session_settings
-from tests.support.compare import rows_of, run_sql
+from picmill.runtime import checkpoint, session_settings
+from tests.support.compare import physical_plan, rows_of, run_sql
 from tests.support.vectors import as_images, blobs, image_matrix
 
 
@@ -127,6 +127,19 @@ def test_density_clusters_of_a_hot_community_with_copies_and_a_long_chain(spark,
     check_density(density_clusters(images), paths, matrix, subreddits, least_share=0.95)
 
 
+def test_density_clusters_span_runs_without_a_row_per_visited_cell(spark, monkeypatch):
+    matrix, _ = blobs([150, 100, 60], [0.4, 0.7, 50], dimension=32)
+    subreddits = ["small" if n % 3 == 0 else None for n in range(len(matrix))]
+    paths, images = as_images(spark, matrix, subreddits)
+    plans = []
+    monkeypatch.setattr(density, "checkpoint", lambda df: plans.append(physical_plan(df)) or checkpoint(df))
+    monkeypatch.setattr(density, "EDGES_PER_STEP", 100)
+    monkeypatch.setattr(neighbors, "RUN_POINTS", 40)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
+        check_density(density_clusters(images), paths, matrix, subreddits, least_share=1)
+    assert plans and not any("explode(cells" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("edges_per_step", [150, 10_000])
 def test_connected_components(spark, edges_per_step):
     chance = np.random.default_rng(0)
