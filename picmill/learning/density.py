@@ -2,10 +2,12 @@
 
 A dense group has quadratically many pairs of neighbours, so they are never listed. A first pass
 over the tiles only counts neighbours; a second reduces each tile's links between core points to a
-spanning forest, whose connected components are the clusters.
+spanning forest, whose connected components are the clusters. Both passes read the same stored
+vectors; only a flag per point is written between them.
 """
 
-from collections.abc import Iterator
+import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +16,41 @@ from pyspark.sql import functions as F
 
 from picmill.arrays import to_matrix
 from picmill.learning.components import EDGES_PER_STEP, connected_components, least_connected, stars
-from picmill.learning.neighbors import Tiles, assign_cells, in_runs, meet_in_cells
+from picmill.learning.neighbors import Tiles, assign_cells, meet_in_cells
 from picmill.learning.points import Collapsed
-from picmill.operators.side_tables import save_side_table
+from picmill.operators.side_tables import SideTable, save_side_table
 from picmill.operators.skew import lookup
 from picmill.runtime import checkpoint
 from picmill.schema import BOOLEAN, LONG, struct
 
+# A task holds the ids of the core points of this many cells at a time.
+FLAG_CELLS = 256
+
 
 def _links(nodes: np.ndarray, others: np.ndarray, is_core: bool) -> pa.Table:
     links = pa.table({"node": nodes, "other": others, "is_core": np.full(len(nodes), is_core)})
     return links.filter(pa.array(nodes != others))
 
 
+def _core_finder(flags: SideTable, cells: np.ndarray, limit: int) -> Callable:
+    """A function that tells which points are core, if their ``home`` is among the sorted ``cells``."""
+
+    @functools.lru_cache(maxsize=1)
+    def core_ids(part: int) -> np.ndarray:
+        batches = flags.rows(cells[part * limit : (part + 1) * limit])
+        found = [batch["id"].filter(batch["is_core"]) for batch in batches]
+        return np.sort(pa.chunked_array(found, pa.int64()).to_numpy())
+
+    def are_core(points: pa.Table | pa.RecordBatch) -> np.ndarray:
+        ids, parts = points["id"].to_numpy(), cells.searchsorted(points["home"].to_numpy()) // limit
+        is_core = np.zeros(len(ids), bool)
+        for known in map(core_ids, np.unique(parts)):
+            is_core |= known.searchsorted(ids) < known.searchsorted(ids, "right")
+        return is_core
+
+    return are_core
+
+
 def density_clusters(
     images: DataFrame,
     min_cosine: float = 0.75,
@@ -54,10 +78,12 @@ def density_clusters(
 
     def link(visitors: pa.Table, tiles: Tiles) -> Iterator[pa.Table]:
         vectors = to_matrix(visitors["vector"])
-        own_ids, is_core = visitors["id"].to_numpy(), visitors["is_core"].to_numpy()
+        visited = np.unique(visitors["cells"].combine_chunks().flatten().to_numpy())
+        are_core = _core_finder(stored_flags, visited, flag_cells)
+        own_ids, is_core = visitors["id"].to_numpy(), are_core(visitors)
         forests, held = [], 0
         for rows, residents in tiles:
-            cores = residents.filter(residents["is_core"])
+            cores = residents.filter(pa.array(are_core(residents)))
             if not len(cores):
                 continue
             scores = cosines(vectors[rows], cores)
@@ -79,14 +105,16 @@ def density_clusters(
     collapsed = Collapsed(images, within=["subreddit"])
     points = collapsed.points.withColumnRenamed("subreddit", "group")
     points = assign_cells(points, 2 * min_neighbors, recall, min_cosine)
-    flag_schema = struct(**{field.name: field.dataType for field in points.schema}, is_core=BOOLEAN)
-    points = save_side_table(meet_in_cells(points, ["vector", "weight"], count, flag_schema))
+    kept = points.select("home", "id", "fingerprint", "least_path").schema
+    flag_schema = struct(**{field.name: field.dataType for field in kept}, is_core=BOOLEAN)
+    flags = save_side_table(meet_in_cells(points, ["vector", "weight"], count, flag_schema))
+    stored_flags, flag_cells = SideTable(flags, "home", ["id", "is_core"]), FLAG_CELLS
 
     link_schema = struct(node=LONG, other=LONG, is_core=BOOLEAN)
-    visitors = in_runs(points, points.count()).select("id", "vector", "cells", "is_core")
-    links = checkpoint(meet_in_cells(visitors, ["id", "vector", "is_core"], link, link_schema))
+    visitors = points.select("id", "vector", "home", "cells")
+    links = checkpoint(meet_in_cells(visitors, ["id", "vector"], link, link_schema))
     hosts = links.where(~F.col("is_core")).groupBy(F.col("node").alias("id"))
-    hosted = points.join(hosts.agg(F.min("other").alias("host")), "id", "left").select(
+    hosted = flags.join(hosts.agg(F.min("other").alias("host")), "id", "left").select(
         "fingerprint", "least_path", "is_core", F.coalesce("host", "id").alias("node")
     )
     placed = lookup(hosted, connected_components(links.where("is_core")), "node")

@@ -10,10 +10,11 @@ from picmill.learning.components import connected_components
 from picmill.learning.density import density_clusters
 from picmill.learning.hierarchy import hierarchical_clusters
 from picmill.learning.themes import cluster_themes
+from picmill.operators import side_tables
 from picmill.plans.clusters import multimodal_clusters_job, themes_job
 from picmill.queries import dataset, embeddings
 from picmill.queries.shared_sql import VALID_EMBEDDING
-from picmill.runtime import checkpoint, session_settings
+from picmill.runtime import checkpoint, save_scratch, session_settings
 from tests.support.compare import physical_plan, rows_of, run_sql
 from tests.support.vectors import as_images, blobs, image_matrix
 
@@ -140,6 +141,22 @@ def test_density_clusters_span_runs_without_a_row_per_visited_cell(spark, monkey
     assert plans and not any("explode(cells" in plan for plan in plans)
 
 
+def test_density_clusters_write_their_vectors_once_and_no_lists_of_cells(spark, monkeypatch):
+    matrix, _ = blobs([150, 100, 60], [0.4, 0.7, 50], dimension=32)
+    subreddits = ["lone", *("small" if n % 3 == 0 else None for n in range(1, len(matrix)))]
+    paths, images = as_images(spark, matrix, subreddits)
+    lists = []
+
+    def save(df, options):
+        lists.extend(name for name, kind in df.dtypes if kind.startswith("array"))
+        return save_scratch(df, options)
+
+    monkeypatch.setattr(side_tables, "save_scratch", save)
+    monkeypatch.setattr(density, "FLAG_CELLS", 2, raising=False)
+    check_density(density_clusters(images), paths, matrix, subreddits, least_share=1)
+    assert lists == ["vector"]
+
+
 @pytest.mark.parametrize("edges_per_step", [150, 10_000])
 def test_connected_components(spark, edges_per_step):
     chance = np.random.default_rng(0)
