Drop repeats of periodic text before the sort in substring dedup

Symptom: repeated_substrings (op7) spilled 221 MB to disk on 0.51 GB of documents, 435 MB per input GB.
Evidence: All of it came from the stage that expands passages around frequent anchors into one row per window and sorts them; a task held up to 471 MB, and periodic text brought the same few windows once per byte.
Fix: A window that also starts shortly before in its own passage cannot be the first of its kind, so a filter drops it ahead of the sort. The look-back is one window long, and results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1430 -> 1295 s, shuffle 3.85 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 147 -> 125 s, peak JVM execution memory of a task 471 -> 310 MB; at 6 GB of input CPU 11512 -> 9736 s, shuffle 45.81 -> 47.13 GB, spill 8.85 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 157 -> 144 s, peak JVM execution memory of a task 1653 -> 705 MB; with hot keys, at 0.6 GB of input CPU 665 -> 710 s, shuffle 1.21 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 75 -> 74 s, peak JVM execution memory of a task 404 -> 138 MB.

@@ -160,7 +160,12 @@ def _first_crowded_windows(passages: DataFrame, min_bytes: int) -> DataFrame:
     """``_first_windows`` for frequent anchors. A group of equal windows needs no sorting."""
     shifts = passages.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("bytes") - min_bytes)))
     window = F.substring("bytes", F.col("shift") + 1, min_bytes)
-    windows = shifts.withColumns({"bytes": window, "start": F.col("start") + F.col("shift")})
+    # Periodic text repeats a few windows over and over. One that also starts shortly before cannot be
+    # first, so it is dropped here; grouping would hold every copy in the task's sort.
+    back = F.least("shift", F.lit(min_bytes))
+    before = F.substring("bytes", F.col("shift") - back + 1, back + min_bytes - 1)
+    unseen = shifts.where(~F.contains(before, window))
+    windows = unseen.withColumns({"bytes": window, "start": F.col("start") + F.col("shift")})
     return _earliest(windows, "bytes").select(*_PLACE, (F.col("start") + 1).alias("end"))
 
 

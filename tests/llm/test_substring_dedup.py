@@ -1,13 +1,14 @@
 import hashlib
 import random
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from picmill.llm import queries
+from picmill.llm import queries, substring_dedup
 from picmill.llm.substring_dedup import dedup_substrings
 from picmill.llm.suffix_array import suffix_array
 from tests.llm import support
@@ -27,6 +28,13 @@ def brute_force(texts, size):
         yield spans, bytes(byte for byte, gone in zip(data, removed) if not gone)
 
 
+def crowded_windows(docs):
+    """The windows of repeated anchors, as they enter the sort that groups them."""
+    with mock.patch.object(substring_dedup, "_earliest", wraps=substring_dedup._earliest) as earliest:
+        dedup_substrings(docs, max_anchor_uses=1)
+    return earliest.call_args.args[0]
+
+
 @settings(deadline=None, max_examples=500)
 @given(st.one_of(st.binary(max_size=60), st.text("ab", max_size=80).map(str.encode)), st.integers(1, 3))
 def test_suffix_array_sorts_all_suffixes(part, repeats):
@@ -59,6 +67,24 @@ def test_odd_ids_and_a_very_long_text(spark):
     support.assert_clashing_columns_kept(rows)
 
 
+def test_periodic_text_is_not_sorted_once_per_position(spark):
+    windows = crowded_windows(support.corpus(spark, ["abcde" * 250]))
+    assert sorted(row["start"] for row in windows.collect()) == [0, 1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("size", [1, 7, 100])
+def test_odd_rows_with_frequent_anchors(spark, size):
+    # Made up for the test: periods around the window's size, cuts inside characters, and zero bytes.
+    units = ["é", "中文", "😀😁", "\x00", "a\x00"]
+    units += [support.prose(period, 60)[:period] for period in (50, 51, 99, 100, 101)]
+    texts = [f"{edge}{unit * (400 // len(unit))}{edge}{unit * 3}" for unit in units for edge in ("", "è")]
+    texts += support.ODD_TEXTS
+    numbered = [(None, texts[0]), *enumerate(texts), *enumerate(texts)]
+    rows = support.by_id(dedup_substrings(support.corpus(spark, numbered), size, max_anchor_uses=1))
+    twice = [result for result in brute_force(texts, size) for _ in range(2)]
+    assert [(row["spans"], row["kept"]) for row in rows] == [([], texts[0].encode()), *twice]
+
+
 def test_empty_table(spark):
     assert dedup_substrings(support.corpus(spark, [])).collect() == []
 
