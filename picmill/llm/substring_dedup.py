Spread crowded passages over all tasks before expanding them

Symptom: In repeated_substrings (op7), the tasks that sort windows of frequent anchors still grew with the input, from 59 MB on 0.10 GB to 135 MB on 0.51 GB, so a larger corpus could spill again.
Evidence: Adaptive execution sized that stage by its 26 MB of passages and merged 51 partitions into 7 tasks, which then expanded them into 206 MB of shuffled windows.
Fix: The distinct passages are dealt by their bytes over the session's full number of shuffle partitions before they expand, so a hot anchor spreads too. Results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1430 -> 1295 s, shuffle 3.85 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 147 -> 125 s, peak JVM execution memory of a task 471 -> 310 MB; at 6 GB of input CPU 11512 -> 9736 s, shuffle 45.81 -> 47.13 GB, spill 8.85 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 157 -> 144 s, peak JVM execution memory of a task 1653 -> 705 MB; with hot keys, at 0.6 GB of input CPU 665 -> 710 s, shuffle 1.21 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 75 -> 74 s, peak JVM execution memory of a task 404 -> 138 MB.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from picmill.llm.frames import KEY, Columns, annotate, attach, keyed, map_groups, map_texts, spare_name
 from picmill.llm.suffix_array import suffix_array
 from picmill.llm.texts import SPANS_TYPE, Spans, Texts, gram_hashes, offsets_of, ranges, run_starts
-from picmill.runtime import checkpoint
+from picmill.runtime import checkpoint, shuffle_partitions
 
 _PLACE = (*KEY, "start")
 _RUNS = "doc_id long, text_hash long, start int, end int"
@@ -158,7 +158,10 @@ def _first_windows(shard: pa.Table, min_bytes: int) -> Columns:
 
 def _first_crowded_windows(passages: DataFrame, min_bytes: int) -> DataFrame:
     """``_first_windows`` for frequent anchors. A group of equal windows needs no sorting."""
-    shifts = passages.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("bytes") - min_bytes)))
+    # Adaptive execution would size tasks by the passages, whose windows are many times larger, so the
+    # number of tasks is named. The passages are distinct and spread evenly, however hot their anchor.
+    dealt = passages.repartition(shuffle_partitions(passages.sparkSession), "bytes")
+    shifts = dealt.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("bytes") - min_bytes)))
     window = F.substring("bytes", F.col("shift") + 1, min_bytes)
     # Periodic text repeats a few windows over and over. One that also starts shortly before cannot be
     # first, so it is dropped here; grouping would hold every copy in the task's sort.

@@ -99,6 +99,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
         return df.select("*").checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before adaptive execution merges small ones."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def rebalance(df: DataFrame, tasks: int | None) -> DataFrame:
     """Deal rows evenly to ``tasks`` partitions; do nothing if that is unset or not positive."""
     return df.repartition(tasks) if tasks and tasks > 0 else df

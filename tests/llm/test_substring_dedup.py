@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from picmill.llm import queries, substring_dedup
 from picmill.llm.substring_dedup import dedup_substrings
 from picmill.llm.suffix_array import suffix_array
+from picmill.runtime import session_settings
 from tests.llm import support
 
 
@@ -72,6 +74,17 @@ def test_periodic_text_is_not_sorted_once_per_position(spark):
     assert sorted(row["start"] for row in windows.collect()) == [0, 1, 2, 3, 4]
 
 
+@pytest.mark.parametrize("tasks", [4, 12])
+def test_windows_of_a_common_line_are_sorted_by_all_tasks(spark, tasks):
+    line = support.prose(0, 60)[:110]
+    texts = [f"{support.prose(i, 10)}{line}{support.prose(i + 500, 10)}" for i in range(1, 500)]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        windows = crowded_windows(support.corpus(spark, texts))
+        held = [row["count"] for row in windows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(held) == tasks
+    assert max(held) < 1.5 * sum(held) / tasks
+
+
 @pytest.mark.parametrize("size", [1, 7, 100])
 def test_odd_rows_with_frequent_anchors(spark, size):
     # Made up for the test: periods around the window's size, cuts inside characters, and zero bytes.
